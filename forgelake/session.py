@@ -38,15 +38,22 @@ def build_session(master: str | None = None, app_name: str = "forgelake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Jobs that need to cut
-    lineage or keep streaming state write below this folder so that the data
-    survives the loss of any executor.
+    Reads ``spark.checkpoint.dir`` from the session.  Jobs that cut lineage
+    or keep streaming state write below this folder so that the data
+    survives the loss of any executor.  Only when the setting is absent is a
+    folder below the table warehouse (shared by every node that writes
+    tables) used instead.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
