@@ -85,7 +85,7 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return parsed.select(
         *[F.col(c) for c in lines.columns],
         reason.alias("reason"),
-        id_text.cast("long").alias("event_id"),
+        F.when(id_ok, id_text.try_cast("long")).alias("event_id"),
         F.coalesce(J.vget(v, "$.repo.id", "bigint"), F.lit(0).cast("long")).alias("repo_id"),
         J.vget(v, "$.repo.name").alias("repo_name"),
         J.vget(v, "$.actor.id", "bigint").alias("actor_id"),

@@ -130,3 +130,116 @@ def pull_request_payloads(events: DataFrame) -> DataFrame:
         *[pr.getField(c).alias(c) for c in ("comments", "review_comments", "commits", "additions",
                                             "deletions", "changed_files")],
     )
+
+
+# --------------------------------------------------------------------------- registry of all event types
+
+REPO = f"struct<id:bigint,name:string,full_name:string,private:boolean,fork:boolean,default_branch:string,owner:{USER}>"
+ORG = "struct<id:bigint,login:string>"
+TEAM = "struct<id:bigint,name:string,slug:string,permission:string,privacy:string>"
+CHANGE = "struct<title:struct<from:string>,body:struct<from:string>>"
+CHECK_SUITE = "struct<id:bigint,head_branch:string,head_sha:string,status:string,conclusion:string>"
+CHECK_RUN = (f"struct<id:bigint,head_sha:string,external_id:string,status:string,conclusion:string,"
+             f"started_at:string,completed_at:string,name:string,check_suite:{CHECK_SUITE}>")
+DEPLOYMENT = (f"struct<id:bigint,sha:string,ref:string,task:string,environment:string,description:string,"
+              f"creator:{USER},created_at:string,updated_at:string>")
+DEPLOYMENT_STATUS = f"struct<id:bigint,state:string,creator:{USER},description:string,created_at:string,updated_at:string>"
+KEY = "struct<id:bigint,key:string,title:string,read_only:boolean>"
+HOOK = "struct<id:bigint,events:array<string>,active:boolean,created_at:string,updated_at:string>"
+PROJECT = f"struct<id:bigint,name:string,body:string,number:bigint,state:string,creator:{USER}>"
+PROJECT_CARD = "struct<id:bigint,note:string,archived:boolean,column_id:bigint,project_id:bigint>"
+PROJECT_COLUMN = "struct<id:bigint,name:string>"
+PUSH_COMMIT = ("struct<sha:string,id:string,message:string,distinct:boolean,timestamp:string,"
+               "author:struct<name:string,email:string>,committer:struct<name:string,email:string>,"
+               "added:array<string>,removed:array<string>,modified:array<string>>")
+PLAN = "struct<id:bigint,name:string,monthly_price_in_cents:bigint,yearly_price_in_cents:bigint>"
+PURCHASE = f"struct<billing_cycle:string,unit_count:bigint,on_free_trial:boolean,plan:{PLAN}>"
+
+# Own payload fields of every event type (nested entities cut to the fields
+# an analysis reads).  Unknown types are kept as generic JSON instead.
+EVENT_PAYLOADS = {
+    "CheckRunEvent": f"struct<action:string,check_run:{CHECK_RUN},requested_action:struct<identifier:string>>",
+    "CheckSuiteEvent": f"struct<action:string,check_suite:{CHECK_SUITE}>",
+    "CommitCommentEvent": f"struct<action:string,comment:struct<id:bigint,commit_id:string,user:{USER},body:string,path:string,position:bigint,created_at:string,updated_at:string>>",
+    "CreateEvent": PAYLOADS["CreateEvent"],
+    "DeleteEvent": PAYLOADS["DeleteEvent"],
+    "DeployKeyEvent": f"struct<action:string,key:{KEY}>",
+    "DeploymentEvent": f"struct<deployment:{DEPLOYMENT}>",
+    "DeploymentStatusEvent": f"struct<deployment:{DEPLOYMENT},deployment_status:{DEPLOYMENT_STATUS}>",
+    "ForkEvent": PAYLOADS["ForkEvent"],
+    "GitHubAppAuthorizationEvent": "struct<action:string>",
+    "GollumEvent": "struct<pages:array<struct<page_name:string,title:string,summary:string,action:string,sha:string>>>",
+    "InstallationEvent": f"struct<action:string,repositories:array<{REPO}>>",
+    "InstallationRepositoriesEvent": (f"struct<action:string,repositories_added:array<{REPO}>,"
+                                      f"repositories_removed:array<{REPO}>,repository_selection:string>"),
+    "IssueCommentEvent": f"struct<action:string,issue:{ISSUE},comment:{COMMENT},changes:{CHANGE}>",
+    "IssuesEvent": f"struct<action:string,issue:{ISSUE},assignee:{USER},label:{LABEL},changes:{CHANGE}>",
+    "LabelEvent": f"struct<action:string,label:{LABEL},changes:{CHANGE}>",
+    "MarketplacePurchaseEvent": (f"struct<action:string,effective_date:string,marketplace_purchase:{PURCHASE},"
+                                 f"previous_marketplace_purchase:{PURCHASE}>"),
+    "MemberEvent": PAYLOADS["MemberEvent"],
+    "MembershipEvent": f"struct<action:string,scope:string,member:{USER},team:{TEAM}>",
+    "MetaEvent": f"struct<action:string,hook_id:bigint,hook:{HOOK}>",
+    "MilestoneEvent": f"struct<action:string,milestone:{MILESTONE},changes:{CHANGE}>",
+    "OrganizationEvent": (f"struct<action:string,invitation:struct<id:bigint,login:string,email:string,role:string>,"
+                          f"membership:struct<state:string,role:string,user:{USER},organization:{ORG}>>"),
+    "OrgBlockEvent": f"struct<action:string,blocked_user:{USER}>",
+    "PageBuildEvent": f"struct<id:bigint,build:struct<status:string,commit:string,duration:bigint,pusher:{USER},created_at:string,updated_at:string>>",
+    "PingEvent": f"struct<zen:string,hook_id:bigint,hook:{HOOK}>",
+    "ProjectEvent": f"struct<action:string,project:{PROJECT},changes:struct<name:struct<from:string>,body:struct<from:string>>>",
+    "ProjectCardEvent": f"struct<action:string,after_id:bigint,project_card:{PROJECT_CARD},changes:struct<note:struct<from:string>>>",
+    "ProjectColumnEvent": f"struct<action:string,after_id:bigint,project_column:{PROJECT_COLUMN},changes:struct<name:struct<from:string>>>",
+    "PublicEvent": "struct<>",
+    "PullRequestEvent": (f"struct<action:string,number:bigint,pull_request:{PULL_REQUEST},assignee:{USER},"
+                         f"requested_reviewer:{USER},label:{LABEL},changes:{CHANGE}>"),
+    "PullRequestReviewEvent": PAYLOADS["PullRequestReviewEvent"],
+    "PullRequestReviewCommentEvent": f"struct<action:string,comment:{COMMENT},pull_request:{PULL_REQUEST},changes:{CHANGE}>",
+    "PushEvent": (f"struct<push_id:bigint,head:string,ref:string,size:bigint,commits:array<{PUSH_COMMIT}>,before:string,"
+                  f"distinct_size:bigint,after:string,created:boolean,deleted:boolean,forced:boolean,base_ref:string,"
+                  f"compare:string,head_commit:{PUSH_COMMIT},pusher:struct<name:string,email:string>>"),
+    "ReleaseEvent": PAYLOADS["ReleaseEvent"],
+    "RepositoryEvent": "struct<action:string>",
+    "RepositoryVulnerabilityAlertEvent": "struct<action:string,alert:struct<id:bigint,affected_range:string,affected_package_name:string,fixed_in:string>>",
+    "StarEvent": "struct<action:string,starred_at:string>",
+    "StatusEvent": ("struct<sha:string,state:string,description:string,target_url:string,"
+                    "branches:array<struct<name:string>>,id:bigint,name:string,context:string,"
+                    "created_at:string,updated_at:string>"),
+    "TeamEvent": f"struct<action:string,team:{TEAM},changes:struct<name:struct<from:string>>>",
+    "TeamAddEvent": f"struct<team:{TEAM}>",
+    "WatchEvent": PAYLOADS["WatchEvent"],
+}
+
+# Fields every webhook body carries besides the event's own.
+WEBHOOK_COMMON = f"repository:{REPO},organization:{ORG},sender:{USER},installation:struct<id:bigint>"
+
+
+def typed_schema(event_type: str, webhook: bool = False) -> str:
+    """Payload schema of an event type; webhook bodies add the common fields."""
+    ddl = EVENT_PAYLOADS[event_type]
+    if not webhook:
+        return ddl
+    inner = ddl[len("struct<"):-1]
+    return f"struct<{inner + ',' if inner else ''}{WEBHOOK_COMMON}>"
+
+
+def typed_payloads(events: DataFrame, event_type: str) -> DataFrame:
+    """Events of one type with their payload decoded into its own typed struct."""
+    return (with_payload(events.filter(F.col("type") == event_type), typed_schema(event_type))
+            .select("event_id", "repo_id", "created_at", F.col("p").alias("payload")))
+
+
+def typed_deliveries(store: DataFrame, event_type: str) -> DataFrame:
+    """Accepted webhook deliveries of one event type with the body decoded."""
+    return (store.filter(F.col("event_type") == event_type)
+            .select("delivery_id", "received_at", "repo_id",
+                    F.from_json("payload", typed_schema(event_type, webhook=True)).alias("payload")))
+
+
+def decoded_json(type_col: Column, text: Column, webhook: bool) -> Column:
+    """Typed decode of ``text`` by the event type in ``type_col``, re-encoded as
+    JSON (fields outside the type's schema dropped); NULL for unknown types."""
+    expr = None
+    for t in EVENT_PAYLOADS:
+        branch = F.to_json(F.from_json(text, typed_schema(t, webhook)))
+        expr = F.when(type_col == t, branch) if expr is None else expr.when(type_col == t, branch)
+    return expr

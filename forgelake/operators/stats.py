@@ -247,3 +247,20 @@ def top_starred_repos(events: DataFrame, k: int = 10) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("stars"), F.max_by("repo_name", "event_id").alias("repo_name")))
     ranked = top_per_group(stars, ["day"], [F.col("stars").desc(), F.col("repo_id").asc()], k)
     return ranked.select("day", "repo_id", "repo_name", "stars", F.col("rank").cast("int").alias("rank"))
+
+
+def one_row(parts: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Combine single-row aggregates into one row.
+
+    Each part is turned into (metric, value) rows and the union is pivoted
+    on the known metric names, so the combination is a tiny aggregation
+    rather than a join.
+    """
+    long = None
+    for part in parts:
+        stacked = part.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value")) for c in part.columns
+        ])).alias("m")).select("m.*")
+        long = stacked if long is None else long.unionByName(stacked)
+    wide = long.groupBy().pivot("metric", columns).agg(F.first("value"))
+    return wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns])
