@@ -14,7 +14,9 @@ from forgelake.operators import payloads as P
 from forgelake.operators.ordering import numbered
 from forgelake.operators.state import event_order
 
-NEWEST_FIRST = [F.col("created_at").desc_nulls_last(), F.col("event_id").desc()]
+def newest_first() -> list[Column]:
+    """Feed order: latest time first, then the higher event id."""
+    return [F.col("created_at").desc_nulls_last(), F.col("event_id").desc()]
 
 
 # --------------------------------------------------------------------------- feeds
@@ -31,7 +33,7 @@ def event_feed(events: DataFrame, repo_id: int | None = None, org_id: int | None
         cond = cond & (F.col("actor_id") == actor_id)
     if public_only:
         cond = cond & (F.col("public") == F.lit(True))
-    return numbered(events.filter(cond), NEWEST_FIRST)
+    return numbered(events.filter(cond), newest_first())
 
 
 def org_dashboard(events: DataFrame, links: DataFrame, user_id: int, org_id: int) -> DataFrame:
@@ -44,7 +46,7 @@ def org_dashboard(events: DataFrame, links: DataFrame, user_id: int, org_id: int
                            & (F.col("target_org_id") == org_id))
               .select(F.col("target_org_id").alias("org_id")).distinct())
     org_events = events.filter(F.col("org_id") == org_id).join(member, "org_id", "left_semi")
-    return numbered(org_events, NEWEST_FIRST)
+    return numbered(org_events, newest_first())
 
 
 def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFrame:
@@ -61,7 +63,7 @@ def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFram
     tagged = public.join(followed, "actor_id", "left").join(watched, "repo_id", "left")
     via = (F.when(F.col("_f") & F.col("_w"), "both").when(F.col("_f"), "follow").when(F.col("_w"), "watch"))
     received = tagged.withColumn("via", via).filter(F.col("via").isNotNull())
-    return numbered(received, NEWEST_FIRST)
+    return numbered(received, newest_first())
 
 
 # --------------------------------------------------------------------------- repositories

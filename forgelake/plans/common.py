@@ -9,8 +9,23 @@ from forgelake.operators import envelope as E
 from forgelake.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than that.
+
+    Decoding JSON is CPU-bound.  A large log arrives as many files and
+    already gives one task per split; a small one may be a single file with
+    a single row group, which would decode on one core.  Only then are the
+    rows redistributed round-robin, so the extra exchange never applies to a
+    wide input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def archive_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "archive_lines")
+    return spread(read_table(spark, base, "archive_lines"))
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
