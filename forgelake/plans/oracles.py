@@ -27,7 +27,14 @@ def statement(name: str) -> str:
     if "commit_rows" in used and "stored_events" not in used:
         used.insert(0, "stored_events")
     ctes = [f"{s} AS (\n{_read(s)}\n)" for s in SHARED_STEPS if s in used]
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    if not ctes:
+        return body
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    if rest.upper().startswith("WITH "):
+        return "\n".join(comments) + "\nWITH " + ",\n".join(ctes) + ",\n" + rest[5:]
+    return "\n".join(comments) + "\nWITH " + ",\n".join(ctes) + "\n" + rest
 
 
 def available() -> list[str]:
