@@ -89,3 +89,19 @@ def bind(df: DataFrame, **exprs: Column) -> DataFrame:
 def parse_fields(text, ddl: str) -> Column:
     """Narrow typed parse of JSON text (fields not named are skipped)."""
     return F.from_json(_col(text), ddl)
+
+
+def json_field(text, path: str) -> Column:
+    """Value at a JSON path as text (strings unquoted); NULL when absent or a JSON null."""
+    return F.get_json_object(_col(text), path)
+
+
+def json_element(text, path: str, index) -> Column:
+    """Element ``index`` (a column or int, zero-based) of the array at ``path``, as text."""
+    idx = index if isinstance(index, Column) else F.lit(index)
+    return F.get_json_object(_col(text), F.concat(F.lit(path + "["), idx.cast("string"), F.lit("]")))
+
+
+def json_length(text, path: str) -> Column:
+    """Length of the array at ``path``; NULL for anything that is not an array."""
+    return F.json_array_length(F.get_json_object(_col(text), path))

@@ -71,3 +71,8 @@ def utc_week_start(ts) -> Column:
 def epoch_seconds_ts(c) -> Column:
     """Seconds after 1970-01-01T00:00Z as a timestamp."""
     return F.timestamp_seconds(_col(c))
+
+
+def day_of(ts) -> Column:
+    """The UTC day of an instant, as a date."""
+    return utc_date(ts)

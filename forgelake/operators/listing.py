@@ -92,8 +92,9 @@ def owner_of(full_name: Column) -> Column:
     return F.substring_index(full_name, "/", 1)
 
 
-def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all") -> DataFrame:
-    """An owner's repositories ('all', 'sources' or 'forks') by full name."""
+def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all", sort: str = "full_name") -> DataFrame:
+    """An owner's repositories ('all', 'sources' or 'forks'), by full name
+    (ascending) or by last push ('pushed', latest first)."""
     df = repos
     if owner is not None:
         df = df.filter(simple_lower(owner_of(F.col("full_name"))) == owner.lower())
@@ -101,6 +102,8 @@ def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all") ->
         df = df.filter(~F.col("is_fork"))
     elif kind == "forks":
         df = df.filter(F.col("is_fork"))
+    if sort == "pushed":
+        return numbered(df, [F.col("pushed_at").desc_nulls_last(), F.col("repo_id").asc()])
     return numbered(df, [F.col("full_name").asc_nulls_last(), F.col("repo_id").asc()])
 
 
@@ -108,14 +111,18 @@ def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all") ->
 
 def list_issues(issues: DataFrame, repo_id: int, state: str | None = "open", milestone: str | int | None = None,
                 assignee: str | None = None, since: Column | None = None, sort: str = "created",
-                direction: str = "desc") -> DataFrame:
+                direction: str = "desc", labels: list[str] | None = None) -> DataFrame:
     """A repository's issues with filters.
 
     ``milestone`` and ``assignee`` take a value, 'none' (unset) or '*' (any
     set value); ``state`` is 'open', 'closed' or None for all; ``since``
-    keeps issues updated at or after it.  Sorts: created, updated, comments.
+    keeps issues updated at or after it; every name in ``labels`` must be
+    on the issue.  Sorts: created, updated, comments.
     """
     df = issues.filter(F.col("repo_id") == repo_id)
+    if labels:
+        wanted = F.array(*[F.lit(x) for x in labels])
+        df = df.filter(F.size(F.array_except(wanted, F.col("label_names"))) == 0)
     if state is not None and state != "all":
         df = df.filter(F.col("state") == state)
     for col, value in (("milestone_id", milestone), ("assignee_login", assignee)):
@@ -136,8 +143,12 @@ def list_issues(issues: DataFrame, repo_id: int, state: str | None = "open", mil
 
 
 def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: str | None = None,
-               head: str | None = None) -> DataFrame:
-    """A repository's pull requests, newest first, by state and base branch."""
+               head: str | None = None, sort: str = "created") -> DataFrame:
+    """A repository's pull requests by state and branches.
+
+    Sorts: 'created' (newest first), 'updated' (latest first), 'popularity'
+    (most comments first) and 'long-running' (oldest open first).
+    """
     df = pulls.filter(F.col("repo_id") == repo_id)
     if state is not None and state != "all":
         df = df.filter(F.col("state") == state)
@@ -145,7 +156,13 @@ def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: s
         df = df.filter(F.col("base_ref") == base)
     if head is not None:
         df = df.filter(F.col("head_ref") == head)
-    return numbered(df, [F.col("created_at").desc_nulls_last(), F.col("pr_id").desc()])
+    orders = {
+        "created": [F.col("created_at").desc_nulls_last(), F.col("pr_id").desc()],
+        "updated": [F.col("updated_at").desc_nulls_last(), F.col("pr_id").desc()],
+        "popularity": [F.col("comments").desc_nulls_last(), F.col("pr_id").desc()],
+        "long-running": [F.col("created_at").asc_nulls_last(), F.col("pr_id").asc()],
+    }
+    return numbered(df, orders[sort])
 
 
 def list_comments(comments: DataFrame, repo_id: int, issue_id: int = 0, since: Column | None = None) -> DataFrame:

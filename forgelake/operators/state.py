@@ -216,6 +216,37 @@ def current_refs(events: DataFrame) -> DataFrame:
             .select("repo_id", "ref", "head_sha", "updated_at"))
 
 
+def matching_refs(refs: DataFrame, ref: str) -> DataFrame:
+    """Refs of each repository named ``ref``: an exact name wins, otherwise
+    every ref that starts with it."""
+    from pyspark.sql import Window as _W
+
+    cand = refs.filter(F.col("ref").startswith(ref)).withColumn("_exact", F.col("ref") == F.lit(ref))
+    w = _W.partitionBy("repo_id")
+    return (cand.withColumn("_any_exact", F.max("_exact").over(w))
+            .filter(F.col("_exact") | ~F.col("_any_exact")).drop("_exact", "_any_exact"))
+
+
+def entity_state(events: DataFrame, types: list[str], path: str, deleted_action: str | None = "deleted") -> DataFrame:
+    """Latest snapshot of any entity carried in payloads, generically.
+
+    ``path`` names the payload field holding the entity (for instance
+    'release', 'label', 'milestone', 'deployment', 'project_card').  One row
+    per entity id: repo_id, the action of its latest event, its snapshot as
+    JSON text and the event time.  Entities whose latest action is
+    ``deleted_action`` drop out.
+    """
+    df = P.of_types(events, f"struct<action:string,{path}:string>", *types)
+    snaps = (df.select("event_id", "repo_id", "created_at", F.col("p.action").alias("action"),
+                       F.col(f"p.{path}").alias("snapshot"))
+             .withColumn("entity_id", F.get_json_object("snapshot", "$.id").try_cast("long"))
+             .filter(F.col("entity_id").isNotNull()))
+    latest = latest_by_key(snaps, ["entity_id"], event_order(), ["repo_id", "action", "snapshot", "created_at"])
+    if deleted_action is not None:
+        latest = latest.filter(~F.coalesce(F.col("action") == deleted_action, F.lit(False)))
+    return latest
+
+
 # --------------------------------------------------------------------------- membership edges
 
 def current_edges(changes: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import simple_lower
-from forgelake.functions.time import utc_date
+from forgelake.functions.time import utc_date, utc_week_start
 from forgelake.operators.ordering import top_per_group
 
 KINDS = ("view", "clone")
@@ -17,19 +17,21 @@ def in_window(hits: DataFrame, start: Column, end: Column) -> DataFrame:
     return hits.filter((F.col("ts") >= start) & (F.col("ts") < end))
 
 
-def traffic_counts(hits: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Per (repo_id, kind): one row per UTC day with hits and one overall row.
+def traffic_counts(hits: DataFrame, start: Column, end: Column, per: str = "day") -> DataFrame:
+    """Per (repo_id, kind): one row per UTC day (or Sunday-start week with
+    ``per='week'``) with hits and one overall row.
 
     Both levels come from one ``GROUPING SETS`` aggregation; uniques are
-    exact distinct visitors and do not add up across days.
+    exact distinct visitors and do not add up across buckets.
     """
+    bucket = utc_date("ts") if per == "day" else utc_week_start("ts")
     df = (in_window(hits, start, end).filter(F.col("kind").isin(*KINDS))
-          .withColumn("day", utc_date("ts")))
+          .withColumn("day", bucket))
     agg = (df.groupingSets([["repo_id", "kind", "day"], ["repo_id", "kind"]], "repo_id", "kind", "day")
            .agg(F.count(F.lit(1)).alias("count"), F.count_distinct("visitor").alias("uniques"),
                 F.grouping("day").alias("_total")))
     return agg.select("repo_id", "kind",
-                      F.when(F.col("_total") == 1, "total").otherwise("day").alias("level"),
+                      F.when(F.col("_total") == 1, "total").otherwise(per).alias("level"),
                       F.col("day").alias("bucket"), "count", "uniques")
 
 

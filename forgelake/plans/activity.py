@@ -271,3 +271,13 @@ def compare_commits(spark: SparkSession, base: str) -> DataFrame:
     """Ahead/behind counts and status of requested commit pairs."""
     return G.compare_commits(read_table(spark, base, "compare_requests"), read_table(spark, base, "commit_parents"),
                              read_table(spark, base, "commit_changes"))
+
+
+def release_state(spark: SparkSession, base: str) -> DataFrame:
+    """Latest snapshot of every release seen in release events."""
+    return S.entity_state(common.events(spark, base), ["ReleaseEvent"], "release").select(
+        F.col("entity_id").alias("release_id"), "repo_id", "action",
+        F.get_json_object("snapshot", "$.tag_name").alias("tag_name"),
+        F.get_json_object("snapshot", "$.draft").cast("boolean").alias("draft"),
+        F.get_json_object("snapshot", "$.prerelease").cast("boolean").alias("prerelease"),
+        F.col("created_at").alias("seen_at"))

@@ -178,3 +178,8 @@ def live_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     query.awaitTermination()
     store = BatchStore(spark, f"{root}/store")
     return store.read("events").select("event_id", "repo_id", "type", "created_at", "data")
+
+
+def round_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Commit rows of the whole id range per shard, and the total (shard NULL)."""
+    return L.round_counts(common.commits(spark, base), None, None, SHARDS)
