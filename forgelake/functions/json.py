@@ -99,7 +99,8 @@ def json_field(text, path: str) -> Column:
 def json_element(text, path: str, index) -> Column:
     """Element ``index`` (a column or int, zero-based) of the array at ``path``, as text."""
     idx = index if isinstance(index, Column) else F.lit(index)
-    return F.get_json_object(_col(text), F.concat(F.lit(path + "["), idx.cast("string"), F.lit("]")))
+    return F.call_function("get_json_object", _col(text),
+                           F.concat(F.lit(path + "["), idx.cast("string"), F.lit("]")))
 
 
 def json_length(text, path: str) -> Column:
