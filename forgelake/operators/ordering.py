@@ -70,3 +70,31 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, n
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def numbered_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "seq") -> DataFrame:
+    """Add ``name``: the 1-based place of each row within its ``keys`` group by ``order``.
+
+    Unlike a window partitioned by the keys, a group of any size is spread
+    over many tasks: the rows are range-sorted by (keys, order), which splits
+    a hot group across partitions; each row's index within its run in a
+    partition comes from the per-(partition, group) first row, and the run's
+    offset is the number of rows of the same group in earlier partitions.
+    The join back is keyed on (partition, group), which a hot group spreads
+    over as many keys as it spans partitions.  ``order`` must be total
+    within a group.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = (df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    runs = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # Keys may be NULL (an event without a number is its own group), so match null-safely.
+    joined = (tagged.alias("t")
+              .join(runs.alias("r"), [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ["_pid", *keys]])
+              .select("t.*", "r._first", "r._off"))
+    return (joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long"))
+            .drop("_pid", "_mid", "_n", "_first", "_off"))

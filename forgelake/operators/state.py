@@ -366,5 +366,7 @@ def issue_timeline(events: DataFrame) -> DataFrame:
               .otherwise(F.col("p.pull_request.number")))
     entries = df.select("event_id", "repo_id", number.alias("number"), kind.alias("kind"),
                         F.col("p.action").alias("action"), "actor_login", "created_at")
-    w = Window.partitionBy("repo_id", "number").orderBy(F.col("created_at").asc_nulls_first(), "event_id")
-    return entries.withColumn("seq", F.row_number().over(w).cast("long"))
+    from forgelake.operators.ordering import numbered_within
+
+    return numbered_within(entries, ["repo_id", "number"], [F.col("created_at").asc_nulls_first(),
+                                                            F.col("event_id").asc()], "seq")

@@ -50,3 +50,16 @@ def test_text_matches_offsets(spark):
     out = L.text_matches(df, "id", "title", "fix").orderBy("id", "start").collect()
     assert [(r["id"], r["start"], r["stop"], r["fragment"]) for r in out] == [
         (1, 0, 3, "Fix"), (1, 8, 11, "fix"), (1, 22, 25, "FIX"), (3, 1, 4, "fix")]
+
+
+def test_numbered_within_matches_a_window_even_for_a_hot_group(spark):
+    from pyspark.sql import Window
+    from forgelake.operators.ordering import numbered_within
+    rng = random.Random(5)
+    # One group holds most rows; a NULL key is a group of its own.
+    rows = [(i, 0 if rng.random() < 0.7 else rng.choice([1, 2, 3, None]), rng.randint(0, 50)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, t bigint").repartition(5)
+    got = {r["id"]: r["seq"] for r in numbered_within(df, ["g"], [F.col("t").asc(), F.col("id").asc()]).collect()}
+    w = Window.partitionBy("g").orderBy("t", "id")
+    expected = {r["id"]: r["s"] for r in df.withColumn("s", F.row_number().over(w)).collect()}
+    assert got == expected
