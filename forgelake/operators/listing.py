@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.text import occurrences, simple_lower, match_offsets
 from forgelake.operators import payloads as P
+from forgelake.operators.joins import broadcast_if_small
 from forgelake.operators.ordering import numbered
 from forgelake.operators.state import event_order
 
@@ -45,7 +46,7 @@ def org_dashboard(events: DataFrame, links: DataFrame, user_id: int, org_id: int
     member = (links.filter((F.col("kind") == "member") & (F.col("user_id") == user_id)
                            & (F.col("target_org_id") == org_id))
               .select(F.col("target_org_id").alias("org_id")).distinct())
-    org_events = events.filter(F.col("org_id") == org_id).join(member, "org_id", "left_semi")
+    org_events = events.filter(F.col("org_id") == org_id).join(broadcast_if_small(member), "org_id", "left_semi")
     return numbered(org_events, newest_first())
 
 
@@ -60,7 +61,8 @@ def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFram
     watched = (mine.filter(F.col("kind") == "watch").select(F.col("target_repo_id").alias("repo_id"))
                .filter(F.col("repo_id").isNotNull()).distinct().withColumn("_w", F.lit(True)))
     public = events.filter(F.col("public") == F.lit(True))
-    tagged = public.join(followed, "actor_id", "left").join(watched, "repo_id", "left")
+    tagged = (public.join(broadcast_if_small(followed), "actor_id", "left")
+              .join(broadcast_if_small(watched), "repo_id", "left"))
     via = (F.when(F.col("_f") & F.col("_w"), "both").when(F.col("_f"), "follow").when(F.col("_w"), "watch"))
     received = tagged.withColumn("via", via).filter(F.col("via").isNotNull())
     return numbered(received, newest_first())

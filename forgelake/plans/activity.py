@@ -13,6 +13,7 @@ from forgelake.operators import payloads as P
 from forgelake.operators import state as S
 from forgelake.operators import stats as ST
 from forgelake.operators import webhooks as W
+from forgelake.operators.joins import broadcast_if_small
 from forgelake.operators.ordering import paginate as paginate_rows
 from forgelake.plans import common
 from forgelake.plans.params import ORG_ID, REPO_ID, USER_ID, WEBHOOK_SECRET
@@ -132,7 +133,7 @@ def fork_network(spark: SparkSession, base: str) -> DataFrame:
 def network_feed(spark: SparkSession, base: str) -> DataFrame:
     """Public events across one repository's fork network."""
     events = common.events(spark, base)
-    members = G.network_members(G.fork_network(events), REPO_ID)
+    members = broadcast_if_small(G.network_members(G.fork_network(events), REPO_ID))
     public = events.filter(F.col("public") == F.lit(True)).join(members, "repo_id", "left_semi")
     return L.numbered(public, L.newest_first()).select("event_id", "repo_id", "type", "created_at", "position")
 

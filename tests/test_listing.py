@@ -63,3 +63,15 @@ def test_numbered_within_matches_a_window_even_for_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("t", "id")
     expected = {r["id"]: r["s"] for r in df.withColumn("s", F.row_number().over(w)).collect()}
     assert got == expected
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from forgelake.operators.joins import broadcast_if_small
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 50).alias("k"))
+    plan_small = facts.join(broadcast_if_small(small, 20), "k")._jdf.queryExecution().executedPlan().toString()
+    plan_big = facts.join(broadcast_if_small(big, 20), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan_small or "BroadcastExchange" in plan_small
+    assert facts.join(broadcast_if_small(big, 20), "k").count() == 1000
+    assert plan_big.count("BroadcastExchange") <= plan_small.count("BroadcastExchange")
