@@ -32,7 +32,8 @@ def parse_variant(text) -> Column:
     """
     text = _col(text)
     v = F.try_parse_json(text)
-    return F.when(looks_like_object(text) & ~text.rlike("\\}" + _WS + "$"), F.lit(None)).otherwise(v)
+    ends_like_object = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(looks_like_object(text) & ~ends_like_object, F.lit(None)).otherwise(v)
 
 
 def looks_like_object(text) -> Column:

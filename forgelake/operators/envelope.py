@@ -47,9 +47,21 @@ def file_day(file_name) -> Column:
     return F.try_to_date(F.regexp_extract(c, FILE_NAME_PATTERN, 1), "yyyy-MM-dd")
 
 
-def _optional_object_with_numeric_id(v: Column, name: str) -> Column:
-    obj = J.kind(v, f"$.{name}")
-    return J.is_null_or_absent(obj) | (J.is_object_kind(obj) & J.is_numeric_kind(J.kind(v, f"$.{name}.id")))
+# The envelope fields, read once from the parsed line as variants.
+ENVELOPE_FIELDS = "struct<id:variant,type:variant,public:variant,created_at:variant,repo:variant,actor:variant,org:variant>"
+
+
+def _absent_or_null(x: Column) -> Column:
+    return x.isNull() | F.is_variant_null(x)
+
+
+def _kind(x: Column) -> Column:
+    return F.schema_of_variant(x)
+
+
+def _optional_object_with_numeric_id(x: Column) -> Column:
+    # Only an object has fields, so a numeric ``id`` under it proves both.
+    return _absent_or_null(x) | J.is_numeric_kind(J.kind(x, "$.id"))
 
 
 def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -59,41 +71,44 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``event_id, repo_id, repo_name, actor_id, actor_login, org_id, org_login,
     type, public, created_at``.  Envelope columns are only meaningful where
     ``reason`` is NULL.  The input columns are kept.
+
+    Each line is parsed once; the envelope fields are then read in one step
+    as small variants, and each check looks only at the type of one field.
     """
     parsed = J.bind(lines, _v=J.parse_variant(F.col(value_col)))
-    v = F.col("_v")
+    bound = J.bind(parsed, _e=F.try_variant_get(F.col("_v"), "$", ENVELOPE_FIELDS))
+    v, e = F.col("_v"), F.col("_e")
     text = F.col(value_col)
-    id_text = J.vget(v, "$.id", "string")
-    id_ok = F.coalesce((J.kind(v, "$.id") == "STRING") & id_text.rlike(ID_PATTERN), F.lit(False))
-    type_kind = J.kind(v, "$.type")
-    public_kind = J.kind(v, "$.public")
-    created_kind = J.kind(v, "$.created_at")
-    created_text = J.vget(v, "$.created_at", "string")
+    id_text = J.vget(e.getField("id"), "$", "string")
+    id_ok = F.coalesce((_kind(e.getField("id")) == "STRING") & id_text.rlike(ID_PATTERN), F.lit(False))
+    created_text = J.vget(e.getField("created_at"), "$", "string")
     created = rfc3339(created_text)
     fields_ok = F.coalesce(
-        (J.is_null_or_absent(type_kind) | (type_kind == "STRING"))
-        & (J.is_null_or_absent(public_kind) | (public_kind == "BOOLEAN"))
-        & (J.is_null_or_absent(created_kind) | ((created_kind == "STRING") & created.isNotNull()))
-        & _optional_object_with_numeric_id(v, "repo")
-        & _optional_object_with_numeric_id(v, "actor")
-        & _optional_object_with_numeric_id(v, "org"),
+        (_absent_or_null(e.getField("type")) | (_kind(e.getField("type")) == "STRING"))
+        & (_absent_or_null(e.getField("public")) | (_kind(e.getField("public")) == "BOOLEAN"))
+        & (_absent_or_null(e.getField("created_at"))
+           | ((_kind(e.getField("created_at")) == "STRING") & created.isNotNull()))
+        & _optional_object_with_numeric_id(e.getField("repo"))
+        & _optional_object_with_numeric_id(e.getField("actor"))
+        & _optional_object_with_numeric_id(e.getField("org")),
         F.lit(False))
     reason = (F.when(v.isNull(), F.lit("not_json"))
               .when(~J.looks_like_object(text), F.lit("not_object"))
               .when(~id_ok, F.lit("bad_id"))
               .when(~fields_ok, F.lit("bad_field")))
-    return parsed.select(
+    repo, actor, org = e.getField("repo"), e.getField("actor"), e.getField("org")
+    return bound.select(
         *[F.col(c) for c in lines.columns],
         reason.alias("reason"),
         F.when(id_ok, id_text.try_cast("long")).alias("event_id"),
-        F.coalesce(J.vget(v, "$.repo.id", "bigint"), F.lit(0).cast("long")).alias("repo_id"),
-        J.vget(v, "$.repo.name").alias("repo_name"),
-        J.vget(v, "$.actor.id", "bigint").alias("actor_id"),
-        J.vget(v, "$.actor.login").alias("actor_login"),
-        J.vget(v, "$.org.id", "bigint").alias("org_id"),
-        J.vget(v, "$.org.login").alias("org_login"),
-        J.vget(v, "$.type").alias("type"),
-        J.vget(v, "$.public", "boolean").alias("public"),
+        F.coalesce(J.vget(repo, "$.id", "bigint"), F.lit(0).cast("long")).alias("repo_id"),
+        J.vget(repo, "$.name").alias("repo_name"),
+        J.vget(actor, "$.id", "bigint").alias("actor_id"),
+        J.vget(actor, "$.login").alias("actor_login"),
+        J.vget(org, "$.id", "bigint").alias("org_id"),
+        J.vget(org, "$.login").alias("org_login"),
+        J.vget(e.getField("type"), "$").alias("type"),
+        J.vget(e.getField("public"), "$", "boolean").alias("public"),
         created.alias("created_at"),
     )
 
