@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared steps, in dependency order.
-SHARED_STEPS = ("stored_events", "commit_rows")
+SHARED_STEPS = ("valid_lines", "stored_events", "commit_rows")
 
 
 def _read(name: str) -> str:
@@ -22,10 +22,14 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """Complete DuckDB SQL for one job, with the shared steps it needs."""
     body = _read(name)
-    used = [s for s in SHARED_STEPS if s != name and s in body]
-    # commit_rows needs stored_events even when the body names only the former.
-    if "commit_rows" in used and "stored_events" not in used:
-        used.insert(0, "stored_events")
+    used: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for step in SHARED_STEPS:
+            if step != name and step not in used and step in text:
+                used.add(step)
+                pending.append(_read(step))
     ctes = [f"{s} AS (\n{_read(s)}\n)" for s in SHARED_STEPS if s in used]
     if not ctes:
         return body

@@ -7,6 +7,10 @@ import pytest
 from forgelake.plans import activity, ingest, oracles, repo_stats
 from tests.helpers import assert_frames_equal, oracle
 
+def repo_stats_or_activity(name):
+    return getattr(activity, name, None) or getattr(repo_stats, name)
+
+
 # Job, and the key that identifies its rows.
 JOBS = {
     "daily_commit_rollup": (ingest.daily_commit_rollup, ["repo_id", "day"]),
@@ -22,6 +26,13 @@ JOBS = {
     "commit_lookup": (activity.commit_lookup, ["event_id", "commit_index"]),
     "list_commits": (activity.list_commits, ["event_id", "commit_index"]),
     "traffic_counts": (repo_stats.traffic_counts, ["repo_id", "kind", "level", "bucket"]),
+    "rejected_events": (ingest.rejected_events, ["file_name", "line_no", "value"]),
+    "late_events": (ingest.late_events, ["event_id"]),
+    "ingest_reconciliation": (ingest.ingest_reconciliation, ["file_name"]),
+    "archive_gaps": (ingest.archive_gaps, ["hour"]),
+    "current_refs": (activity.current_refs, ["repo_id", "ref"]),
+    "issue_state": (activity.issue_state, ["issue_id"]),
+    "search_users": (repo_stats_or_activity("search_users"), ["user_id"]),
 }
 
 
