@@ -1,6 +1,6 @@
 """Running one-day tumbling counts of master commits over a commit stream.
 
-The reference behaviour accepts commits however old, so the aggregation has
+The daily rollup accepts commits however old, so the aggregation has
 no watermark: its state holds one counter per (repository, day) ever seen,
 which grows with the number of active repository-days, not with commits.
 Updated counters are written per micro-batch; the current count of a key is
