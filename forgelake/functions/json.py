@@ -107,3 +107,9 @@ def json_element(text, path: str, index) -> Column:
 def json_length(text, path: str) -> Column:
     """Length of the array at ``path``; NULL for anything that is not an array."""
     return F.json_array_length(F.get_json_object(_col(text), path))
+
+
+def with_parsed(name: str, text: str, ddl: str):
+    """A ``DataFrame.transform`` step: parse column ``text`` with schema ``ddl``
+    once, as column ``name`` (see :func:`bind`)."""
+    return lambda df: bind(df, **{name: F.from_json(F.col(text), ddl)})

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.functions.json import with_parsed
 from forgelake.functions.time import rfc3339
 from forgelake.operators import payloads as P
 
@@ -276,7 +277,7 @@ def star_changes(events: DataFrame, deliveries: DataFrame | None) -> DataFrame:
         return watches.filter(F.col("user_id").isNotNull())
     schema = "struct<action:string,sender:struct<id:bigint,login:string>>"
     hooks = (deliveries.filter(F.col("event") == "star")
-             .withColumn("q", F.from_json("payload", schema))
+             .transform(with_parsed("q", "payload", schema))
              .filter(F.col("q.action").isin("created", "deleted"))
              .select("repo_id", F.col("q.sender.id").alias("user_id"), F.col("q.sender.login").alias("login"),
                      F.col("received_at").alias("time"), (F.col("q.action") == "created").alias("is_add"),
@@ -300,7 +301,7 @@ def member_changes(events: DataFrame, deliveries: DataFrame | None) -> DataFrame
     if deliveries is not None:
         schema = f"struct<action:string,member:{P.USER}>"
         parts.append(deliveries.filter(F.col("event") == "member")
-                     .withColumn("q", F.from_json("payload", schema))
+                     .transform(with_parsed("q", "payload", schema))
                      .select("repo_id", F.col("q.member.id").alias("user_id"),
                              F.col("q.member.login").alias("login"), F.col("received_at").alias("time"),
                              F.col("q.action").alias("action"),
@@ -322,7 +323,7 @@ def current_team_members(deliveries: DataFrame) -> DataFrame:
     schema = (f"struct<action:string,scope:string,member:{P.USER},team:struct<id:bigint,name:string>,"
               "organization:struct<id:bigint,login:string>>")
     changes = (deliveries.filter(F.col("event") == "membership")
-               .withColumn("q", F.from_json("payload", schema))
+               .transform(with_parsed("q", "payload", schema))
                .filter((F.col("q.scope") == "team") & F.col("q.action").isin("added", "removed"))
                .select(F.col("q.team.id").alias("team_id"), F.col("q.organization.id").alias("org_id"),
                        F.col("q.member.id").alias("user_id"), F.col("q.member.login").alias("login"),

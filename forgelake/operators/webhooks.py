@@ -75,7 +75,7 @@ def webhook_payloads(deliveries: DataFrame) -> DataFrame:
               .otherwise(F.lit("unsupported_content_type")))
     payload = (F.when(ct == JSON_TYPE, text)
                .when((ct == FORM_TYPE) & form_ok, form_payload))
-    return deliveries.select("*", status.alias("status"), payload.alias("payload"))
+    return J.bind(deliveries, status=status, payload=payload)
 
 
 def signature_status(signature: Column, body: Column, secret: str) -> tuple[Column, Column]:
@@ -192,7 +192,7 @@ def combined_status(store: DataFrame) -> DataFrame:
     """One combined state per (repo_id, sha) from the latest status of each context."""
     schema = "struct<id:bigint,sha:string,context:string,state:string,created_at:string>"
     st = (store.filter(F.col("event") == "status")
-          .withColumn("q", F.from_json("payload", schema))
+          .transform(J.with_parsed("q", "payload", schema))
           .select("repo_id", F.col("q.sha").alias("sha"), F.col("q.context").alias("context"),
                   F.col("q.state").alias("state"), rfc3339(F.col("q.created_at")).alias("created_at"),
                   F.col("q.id").alias("id")))
@@ -213,7 +213,7 @@ def latest_check_runs(store: DataFrame) -> DataFrame:
     schema = ("struct<check_run:struct<id:bigint,head_sha:string,name:string,status:string,"
               "conclusion:string,completed_at:string>>")
     runs = (store.filter(F.col("event") == "check_run")
-            .withColumn("q", F.from_json("payload", schema))
+            .transform(J.with_parsed("q", "payload", schema))
             .select("repo_id", F.col("q.check_run.head_sha").alias("head_sha"),
                     F.col("q.check_run.name").alias("name"), F.col("q.check_run.id").alias("check_run_id"),
                     F.col("q.check_run.status").alias("status"),
@@ -232,7 +232,7 @@ def deployment_state(store: DataFrame) -> DataFrame:
     schema = ("struct<deployment:struct<id:bigint,sha:string,environment:string>,"
               "deployment_status:struct<id:bigint,state:string,created_at:string>>")
     ds = (store.filter(F.col("event") == "deployment_status")
-          .withColumn("q", F.from_json("payload", schema))
+          .transform(J.with_parsed("q", "payload", schema))
           .select(F.col("q.deployment.id").alias("deployment_id"), "repo_id",
                   F.col("q.deployment.environment").alias("environment"), F.col("q.deployment.sha").alias("sha"),
                   F.col("q.deployment_status.state").alias("state"),
