@@ -134,3 +134,20 @@ def fetch_archives(manifest: DataFrame, dest: str, partitions: int | None = None
 def export_lines(lines: DataFrame, dest: str, column: str = "line") -> None:
     """Write one text column as gzip-compressed JSON-line files."""
     lines.select(column).write.mode("overwrite").option("compression", "gzip").text(dest)
+
+
+def write_commits_table(commits: DataFrame, dest: str, files: int | None = None) -> None:
+    """Write the commits table laid out for its lookups.
+
+    Rows are range-partitioned and sorted by (repo_id, created_at), so the
+    Parquet min/max statistics of each row group let repository and time
+    filters skip most of the table, and a bloom filter on ``sha`` lets point
+    lookups by SHA skip row groups that cannot hold it.
+    """
+    keys = ("repo_id", "created_at")
+    df = commits.repartitionByRange(files, *keys) if files else commits.repartitionByRange(*keys)
+    (df.sortWithinPartitions("repo_id", "created_at", "event_id", "commit_index")
+     .write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#sha", "true")
+     .option("parquet.bloom.filter.expected.ndv#sha", "1000000")
+     .parquet(dest))

@@ -117,3 +117,32 @@ def test_daily_stream_equals_batch_counts(spark, tmp_dir, sf0001):
     streamed = {(r["repo_id"], str(r["window_start"].date())): r["num_commits"]
                 for r in current_counts(spark, f"{tmp_dir}/counts").collect()}
     assert streamed == daily_map(C.daily_commits(commits))
+
+
+def test_raw_gzip_archives_stream_like_landed_lines(spark, tmp_dir):
+    import gzip
+    src = f"{tmp_dir}/raw"
+    os.makedirs(src)
+    hours = {"2019-01-01-0.json.gz": [push(10, 2), push(11, 1)], "2019-01-01-1.json.gz": [push(5, 3), push(10, 2)]}
+    for name, events in hours.items():
+        with gzip.open(f"{src}/{name}", "wt") as f:
+            f.write("\n".join(json.dumps(e) for e in events) + "\n{broken\n")
+    I.start_archive_stream(spark, src, f"{tmp_dir}/store", f"{tmp_dir}/ckpt", files_per_trigger=1, raw=True).awaitTermination()
+    store = BatchStore(spark, f"{tmp_dir}/store")
+    assert sorted(r["event_id"] for r in store.read("events").collect()) == [5, 10, 11]
+    assert {r["file_name"] for r in store.read("events").collect()} == set(hours)
+    assert daily_map(store.daily()) == {(1, "2019-01-01"): 6}
+    assert store.read("rejected").count() == 2
+
+
+def test_commit_lookups_reach_the_scan(spark, tmp_dir):
+    from forgelake.functions.time import ts_literal
+    from forgelake.sources.archives import write_commits_table
+    store = E.event_store(lines(spark, [("2019-01-01-0.json.gz", i, push(i + 1, 2, repo=(i % 5, f"o/{i % 5}")))
+                                        for i in range(50)]))
+    write_commits_table(C.extract_commits(store), f"{tmp_dir}/commits", files=4)
+    table = spark.read.parquet(f"{tmp_dir}/commits")
+    hits = C.commit_lookup(table, repo_id=3, since=ts_literal("2019-01-01T00:00:00Z"), until=ts_literal("2019-01-02T00:00:00Z"))
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(repo_id), IsNotNull(created_at), EqualTo(repo_id,3)" in plan
+    assert hits.count() == 20
