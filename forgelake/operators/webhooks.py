@@ -161,6 +161,29 @@ def webhook_store(deliveries: DataFrame, secret: str) -> DataFrame:
     )
 
 
+def store_deliveries(deliveries: DataFrame, secret: str, dest: str) -> None:
+    """Append accepted deliveries not yet stored to ``dest/accepted`` and the
+    rejected ones with their reason to ``dest/rejected``.
+
+    Delivery ids already stored are skipped, so a redelivery or a second
+    load of the same rows adds nothing.
+    """
+    spark = deliveries.sparkSession
+    accepted = webhook_store(deliveries, secret)
+    try:
+        stored = spark.read.parquet(f"{dest}/accepted").select("delivery_id")
+        accepted = accepted.join(stored, "delivery_id", "left_anti")
+        rejected = rejected_deliveries(deliveries, secret).join(
+            spark.read.parquet(f"{dest}/rejected").select("delivery_id", "received_at"),
+            ["delivery_id", "received_at"], "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        rejected = rejected_deliveries(deliveries, secret)
+    accepted.write.mode("append").parquet(f"{dest}/accepted")
+    rejected.write.mode("append").parquet(f"{dest}/rejected")
+
+
 # --------------------------------------------------------------------------- timestamps
 
 INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT)$"

@@ -19,7 +19,7 @@ from forgelake.plans import common
 from forgelake.plans.params import MANIFEST_END, MANIFEST_START, MERGE_SPLIT_DAY, SHARDS, WEBHOOK_SECRET
 from forgelake.session import scratch_path
 from forgelake.sources import jdbc
-from forgelake.sources.archives import archive_manifest, export_lines
+from forgelake.sources.archives import archive_manifest, export_lines, write_commits_table
 from forgelake.sources.catalog import create_tables
 from forgelake.sources.tables import read_table, table_path
 from forgelake.streaming.ingest import incremental_round as incremental_round_op
@@ -38,13 +38,19 @@ def rejected_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def commit_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """The commits table: one row per pushed commit (at most 51 per push)."""
-    return common.commits(spark, base).select(*C.COMMIT_COLUMNS)
+    """Write the commits table (one row per pushed commit, at most 51 per push)
+    laid out for its lookups, and return it."""
+    dest = scratch_path(spark, "commits")
+    write_commits_table(common.commits(spark, base).select(*C.COMMIT_COLUMNS), dest)
+    return spark.read.parquet(dest)
 
 
 def daily_commit_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Commits pushed to refs/heads/master per repository and UTC day."""
-    return C.daily_commits(common.commits(spark, base), C.DEFAULT_BRANCH)
+    """Write the daily_commits table (commits pushed to refs/heads/master per
+    repository and UTC day) and return it."""
+    dest = scratch_path(spark, "daily_commits")
+    C.daily_commits(common.commits(spark, base), C.DEFAULT_BRANCH).write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 # --------------------------------------------------------------------------- load reports

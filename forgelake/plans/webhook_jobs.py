@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.operators import state as S
 from forgelake.operators import webhooks as W
 from forgelake.plans.params import WEBHOOK_SECRET
+from forgelake.session import scratch_path
 from forgelake.sources.tables import read_table
 
 
@@ -32,8 +33,15 @@ def webhook_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def webhook_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """One typed event per accepted delivery."""
-    return W.webhook_store(_deliveries(spark, base), WEBHOOK_SECRET)
+    """Store one typed event per accepted delivery and quarantine the rest.
+
+    The deliveries are stored twice; the second pass finds every id present
+    and adds nothing.  Returns the stored accepted events.
+    """
+    dest = scratch_path(spark, "webhooks")
+    for _ in range(2):
+        W.store_deliveries(_deliveries(spark, base), WEBHOOK_SECRET, dest)
+    return spark.read.parquet(f"{dest}/accepted")
 
 
 def webhook_rejections(spark: SparkSession, base: str) -> DataFrame:

@@ -53,9 +53,11 @@ def archive_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Files that cannot be decompressed are skipped (``ignoreCorruptFiles``);
     compare the file names read with the manifest to report them.  Lines of
-    any length load.  ``line_no`` orders lines within a file.
+    any length load.  ``line_no`` orders lines within a file: a gzip file is
+    not splittable, so one task reads it from start to end.
     """
-    reader = spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n")
+    reader = (spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n")
+              .option("pathGlobFilter", "*" + ARCHIVE_SUFFIX))
     df = reader.text(paths if isinstance(paths, list) else [paths])
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
