@@ -48,7 +48,7 @@ def archive_manifest(spark: SparkSession, start: datetime, end: datetime, base_u
     return out
 
 
-def archive_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def archive_scan(spark: SparkSession, paths: str | list[str], file_glob: str = "*" + ARCHIVE_SUFFIX) -> DataFrame:
     """Read gzip JSON-line archives into ``file_name, line_no, value``.
 
     Files that cannot be decompressed are skipped (``ignoreCorruptFiles``);
@@ -57,7 +57,7 @@ def archive_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     not splittable, so one task reads it from start to end.
     """
     reader = (spark.read.option("ignoreCorruptFiles", "true").option("lineSep", "\n")
-              .option("pathGlobFilter", "*" + ARCHIVE_SUFFIX))
+              .option("pathGlobFilter", file_glob))
     df = reader.text(paths if isinstance(paths, list) else [paths])
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from forgelake.plans import ingest, repo_stats
+from forgelake.operators import commits as C
+from forgelake.plans import common, repo_stats
 
 
 def physical_plan(df) -> str:
@@ -10,7 +11,7 @@ def physical_plan(df) -> str:
 
 
 def test_flagship_has_no_python_or_nested_loop_and_parses_each_line_once(spark, sf01):
-    plan = physical_plan(ingest.daily_commit_rollup(spark, sf01))
+    plan = physical_plan(C.daily_commits(common.commits(spark, sf01)))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert forbidden not in plan
     assert plan.count("parseJson") == 1

@@ -34,7 +34,7 @@ def test_archive_files_round_trip(spark, tmp_dir):
     rows += [("2019-01-01-1.json.gz", 0, "x" * 70_000), ("2019-01-01-1.json.gz", 1, json.dumps(push(9)))]
     src = lines(spark, rows)
     write_archives(src, f"{tmp_dir}/out")
-    back = archive_scan(spark, f"{tmp_dir}/out/*/*.gz")
+    back = archive_scan(spark, f"{tmp_dir}/out/*/", file_glob="*.gz")
     assert sorted(r["value"] for r in back.collect()) == sorted(r[2] for r in rows)
     first = [r["value"] for r in back.filter(F.col("file_name").startswith("part")).orderBy("line_no").collect()]
     assert len(first) == 7
