@@ -143,12 +143,15 @@ def rejected_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:
             .select("delivery_id", "event", "received_at", "reason"))
 
 
-def webhook_store(deliveries: DataFrame, secret: str) -> DataFrame:
+def webhook_store(deliveries: DataFrame, secret: str, classified: DataFrame | None = None) -> DataFrame:
     """Accepted deliveries, one per delivery id (the earliest received copy).
 
     Redeliveries and rows landed twice share a delivery id and collapse here.
+    ``classified`` may pass in the output of :func:`classify_deliveries`.
     """
-    accepted = classify_deliveries(deliveries, secret).filter(F.col("reason").isNull())
+    if classified is None:
+        classified = classify_deliveries(deliveries, secret)
+    accepted = classified.filter(F.col("reason").isNull())
     envelope = F.from_json("payload", "struct<repository:struct<id:bigint>,sender:struct<login:string>>")
     w = Window.partitionBy("delivery_id").orderBy(F.col("received_at").asc(), F.col("payload").asc())
     first = (accepted.withColumn("_rank", F.row_number().over(w))
@@ -169,19 +172,22 @@ def store_deliveries(deliveries: DataFrame, secret: str, dest: str) -> None:
     load of the same rows adds nothing.
     """
     spark = deliveries.sparkSession
-    accepted = webhook_store(deliveries, secret)
+    # Signatures and payloads are checked once; both outputs read the result.
+    classified = classify_deliveries(deliveries, secret).persist()
+    accepted = webhook_store(deliveries, secret, classified)
+    rejected = (classified.filter(F.col("reason").isNotNull())
+                .select("delivery_id", "event", "received_at", "reason"))
     try:
         stored = spark.read.parquet(f"{dest}/accepted").select("delivery_id")
         accepted = accepted.join(stored, "delivery_id", "left_anti")
-        rejected = rejected_deliveries(deliveries, secret).join(
-            spark.read.parquet(f"{dest}/rejected").select("delivery_id", "received_at"),
-            ["delivery_id", "received_at"], "left_anti")
+        rejected = rejected.join(spark.read.parquet(f"{dest}/rejected").select("delivery_id", "received_at"),
+                                 ["delivery_id", "received_at"], "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        rejected = rejected_deliveries(deliveries, secret)
     accepted.write.mode("append").parquet(f"{dest}/accepted")
     rejected.write.mode("append").parquet(f"{dest}/rejected")
+    classified.unpersist()
 
 
 # --------------------------------------------------------------------------- timestamps
