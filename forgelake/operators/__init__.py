@@ -1,0 +1 @@
+"""DataFrame operators over events, commits, webhooks, statistics, traffic and graphs."""

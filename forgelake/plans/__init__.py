@@ -1,0 +1 @@
+"""Named jobs: each takes a session and the folder of landed tables and returns a DataFrame."""
