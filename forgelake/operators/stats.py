@@ -157,7 +157,7 @@ def unpack_stats(pages: DataFrame) -> DataFrame:
 def code_frequency_rows(unpacked: DataFrame) -> DataFrame:
     """Landed code_frequency entries as (repo_id, week, additions, deletions)."""
     return (unpacked.filter(F.col("kind") == "code_frequency")
-            .select("repo_id", week_start(F.to_date(F.timestamp_seconds("v0"))).alias("week"),
+            .select("repo_id", week_start(utc_date(F.timestamp_seconds("v0"))).alias("week"),
                     F.col("v1").alias("additions"), F.col("v2").alias("deletions")))
 
 
