@@ -33,6 +33,8 @@ JOBS = {
     "current_refs": (activity.current_refs, ["repo_id", "ref"]),
     "issue_state": (activity.issue_state, ["issue_id"]),
     "search_users": (repo_stats_or_activity("search_users"), ["user_id"]),
+    "pull_request_state": (activity.pull_request_state, ["pr_id"]),
+    "comment_state": (activity.comment_state, ["comment_id"]),
 }
 
 
