@@ -129,11 +129,10 @@ def participation(changes: DataFrame, owners: DataFrame, as_of: date, as_of_ts:
 
 
 def repo_owners(events: DataFrame) -> DataFrame:
-    """Owner login of each repository: the text before '/' of its latest name."""
+    """Owner login of each repository: the text before the first '/' of its latest name."""
     return (events.filter(F.col("repo_id") != 0).groupBy("repo_id")
             .agg(F.max_by("repo_name", event_order()).alias("name"))
-            .select("repo_id", F.when(F.col("name").contains("/"), F.substring_index("name", "/", 1))
-                    .alias("owner")))
+            .select("repo_id", F.substring_index("name", "/", 1).alias("owner")))
 
 
 # --------------------------------------------------------------------------- landed statistics
