@@ -119,6 +119,51 @@ def comment_state(events: DataFrame) -> DataFrame:
                     F.col("comment_created_at").alias("created_at"), "updated_at"))
 
 
+def comment_versions(events: DataFrame, kind: str = "issue") -> DataFrame:
+    """Comment snapshots of one kind: 'issue' (IssueCommentEvent), 'review'
+    (PullRequestReviewCommentEvent) or 'commit' (CommitCommentEvent), with the
+    parent (issue id, pull request id or commit SHA) as ``parent``."""
+    etype = {"issue": "IssueCommentEvent", "review": "PullRequestReviewCommentEvent",
+             "commit": "CommitCommentEvent"}[kind]
+    schema = (f"struct<action:string,issue:struct<id:bigint>,pull_request:struct<id:bigint>,"
+              f"comment:struct<id:bigint,body:string,user:{P.USER},created_at:string,updated_at:string,"
+              f"commit_id:string,path:string>>")
+    df = P.of_types(events, schema, etype)
+    c = F.col("p.comment")
+    parent = {"issue": F.col("p.issue.id").cast("string"), "review": F.col("p.pull_request.id").cast("string"),
+              "commit": c.getField("commit_id")}[kind]
+    return df.select(
+        "event_id", "created_at", "repo_id", F.col("p.action").alias("action"),
+        c.getField("id").alias("comment_id"), parent.alias("parent"),
+        c.getField("user").getField("login").alias("user_login"), c.getField("body").alias("body"),
+        rfc3339(c.getField("created_at")).alias("comment_created_at"),
+        rfc3339(c.getField("updated_at")).alias("updated_at"),
+    ).filter(F.col("comment_id").isNotNull())
+
+
+def comments_of_kind(events: DataFrame, kind: str) -> DataFrame:
+    """Current version of every comment of a kind; deleted comments drop out."""
+    keep = ["action", "parent", "repo_id", "user_login", "body", "comment_created_at", "updated_at"]
+    latest = latest_by_key(comment_versions(events, kind), ["comment_id"], event_order(), keep)
+    return (latest.filter(~F.coalesce(F.col("action") == "deleted", F.lit(False)))
+            .select("comment_id", "parent", "repo_id", "user_login", "body",
+                    F.col("comment_created_at").alias("created_at"), "updated_at"))
+
+
+def review_state(events: DataFrame) -> DataFrame:
+    """Latest review of each reviewer on each pull request, from review events."""
+    df = P.of_types(events, P.PAYLOADS["PullRequestReviewEvent"], "PullRequestReviewEvent")
+    r = F.col("p.review")
+    reviews = df.select(
+        "event_id", "created_at", "repo_id",
+        F.col("p.pull_request.id").alias("pr_id"), r.getField("user").getField("id").alias("reviewer_id"),
+        r.getField("user").getField("login").alias("reviewer_login"), r.getField("id").alias("review_id"),
+        r.getField("state").alias("state"), rfc3339(r.getField("submitted_at")).alias("submitted_at"),
+    ).filter(F.col("pr_id").isNotNull() & F.col("reviewer_id").isNotNull())
+    keep = ["repo_id", "reviewer_login", "review_id", "state", "submitted_at"]
+    return latest_by_key(reviews, ["pr_id", "reviewer_id"], event_order(), keep)
+
+
 # --------------------------------------------------------------------------- pull requests
 
 PR_TYPES = ("PullRequestEvent", "PullRequestReviewEvent", "PullRequestReviewCommentEvent")

@@ -282,3 +282,9 @@ def release_state(spark: SparkSession, base: str) -> DataFrame:
         F.get_json_object("snapshot", "$.draft").cast("boolean").alias("draft"),
         F.get_json_object("snapshot", "$.prerelease").cast("boolean").alias("prerelease"),
         F.col("created_at").alias("seen_at"))
+
+
+def review_state(spark: SparkSession, base: str) -> DataFrame:
+    """Latest review per pull request and reviewer."""
+    return S.review_state(common.events(spark, base)).select(
+        "pr_id", "reviewer_id", "repo_id", "reviewer_login", "review_id", "state", "submitted_at")
