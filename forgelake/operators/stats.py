@@ -49,6 +49,16 @@ def contributor_stats(changes: DataFrame) -> DataFrame:
             .select("repo_id", "author_login", F.col("total").cast("long").alias("total"), "weeks"))
 
 
+def weekly_totals(changes: DataFrame) -> DataFrame:
+    """Weekly commits, additions and deletions per repository over all authors."""
+    return (distinct_commits(changes).withColumn("week", utc_week_start("committed_at"))
+            .groupBy("repo_id", "week")
+            .agg(F.count(F.lit(1)).alias("commits"),
+                 F.sum(F.coalesce("additions", F.lit(0))).cast("long").alias("additions"),
+                 F.sum(F.coalesce("deletions", F.lit(0))).cast("long").alias("deletions"),
+                 F.count_distinct("author_login").alias("authors")))
+
+
 def code_frequency(changes: DataFrame) -> DataFrame:
     """Weekly additions and (negative) deletions per repository, whole history."""
     return (distinct_commits(changes).withColumn("week", utc_week_start("committed_at"))

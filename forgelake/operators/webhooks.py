@@ -274,3 +274,25 @@ def deployment_state(store: DataFrame) -> DataFrame:
     return (ds.groupBy("deployment_id").agg(F.max_by(snap, order).alias("_s"),
                                             F.count(F.lit(1)).alias("statuses"))
             .select("deployment_id", *[F.col("_s").getField(c).alias(c) for c in keep], "statuses"))
+
+
+def label_state(store: DataFrame) -> DataFrame:
+    """Current labels per repository from 'label' deliveries.
+
+    The latest delivery per label id (by received_at, then delivery id)
+    decides; a label whose latest action is 'deleted' drops out.
+    """
+    schema = "struct<action:string,label:struct<id:bigint,name:string,color:string>>"
+    labels = (store.filter(F.col("event") == "label")
+              .transform(J.with_parsed("q", "payload", schema))
+              .select("repo_id", "received_at", "delivery_id", F.col("q.action").alias("action"),
+                      F.col("q.label.id").alias("label_id"), F.col("q.label.name").alias("name"),
+                      F.col("q.label.color").alias("color"))
+              .filter(F.col("label_id").isNotNull()))
+    order = F.struct(F.col("received_at").alias("t"), F.col("delivery_id").alias("d"))
+    keep = ["repo_id", "action", "name", "color", "received_at"]
+    snap = F.struct(*[F.col(c).alias(c) for c in keep])
+    latest = (labels.groupBy("label_id").agg(F.max_by(snap, order).alias("_s"))
+              .select("label_id", *[F.col("_s").getField(c).alias(c) for c in keep]))
+    return (latest.filter(F.col("action") != "deleted")
+            .select("repo_id", "label_id", "name", "color", F.col("received_at").alias("updated_at")))

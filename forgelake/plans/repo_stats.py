@@ -31,6 +31,11 @@ def commit_activity(spark: SparkSession, base: str) -> DataFrame:
     return ST.commit_activity(_changes(spark, base), AS_OF, ts_literal(WINDOW_END))
 
 
+def weekly_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly commits, additions, deletions and distinct authors per repository."""
+    return ST.weekly_totals(_changes(spark, base))
+
+
 def code_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Weekly additions and deletions per repository."""
     return ST.code_frequency(_changes(spark, base)).select("repo_id", "week", "additions", "deletions")

@@ -72,3 +72,8 @@ def deployment_state(spark: SparkSession, base: str) -> DataFrame:
 def current_team_members(spark: SparkSession, base: str) -> DataFrame:
     """Current members of each team."""
     return S.current_team_members(W.webhook_store(_deliveries(spark, base), WEBHOOK_SECRET))
+
+
+def label_state(spark: SparkSession, base: str) -> DataFrame:
+    """Current labels per repository."""
+    return W.label_state(W.webhook_store(_deliveries(spark, base), WEBHOOK_SECRET))

@@ -35,6 +35,7 @@ JOBS = {
     "search_users": (repo_stats_or_activity("search_users"), ["user_id"]),
     "pull_request_state": (activity.pull_request_state, ["pr_id"]),
     "comment_state": (activity.comment_state, ["comment_id"]),
+    "weekly_totals": (repo_stats.weekly_totals, ["repo_id", "week"]),
 }
 
 

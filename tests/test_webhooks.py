@@ -129,3 +129,15 @@ def test_flex_timestamps(spark, value, expected):
     else:
         assert got == int((expected.replace(tzinfo=dt.timezone.utc)
                            - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds())
+
+
+def test_label_state_latest_delivery_decides(spark):
+    schema = "delivery_id string, event string, event_type string, received_at timestamp, repo_id bigint, sender_login string, payload string"
+    t = lambda s: T0 + dt.timedelta(seconds=s)
+    store = spark.createDataFrame([
+        ("a", "label", "LabelEvent", t(1), 1, "u", '{"action":"created","label":{"id":1,"name":"bug","color":"red"}}'),
+        ("b", "label", "LabelEvent", t(2), 1, "u", '{"action":"edited","label":{"id":1,"name":"defect","color":"red"}}'),
+        ("c", "label", "LabelEvent", t(1), 1, "u", '{"action":"created","label":{"id":2,"name":"x","color":"blue"}}'),
+        ("d", "label", "LabelEvent", t(3), 1, "u", '{"action":"deleted","label":{"id":2,"name":"x","color":"blue"}}'),
+    ], schema)
+    assert [(r["label_id"], r["name"]) for r in W.label_state(store).collect()] == [(1, "defect")]
