@@ -96,6 +96,24 @@ def milestone_progress(issues: DataFrame) -> DataFrame:
                           F.when(total > 0, F.col("closed_issues").cast("double") / total))
 
 
+def milestone_state(events: DataFrame) -> DataFrame:
+    """Current milestones: the latest snapshot each issue payload carries, with
+    the open and closed plain issues currently assigned to it."""
+    schema = P.union_schema("IssuesEvent", "IssueCommentEvent")
+    df = P.of_types(events, schema, "IssuesEvent", "IssueCommentEvent")
+    m = F.col("p.issue.milestone")
+    snaps = (df.select("event_id", "created_at", "repo_id", m.getField("id").alias("milestone_id"),
+                       m.getField("number").alias("number"), m.getField("title").alias("title"),
+                       m.getField("state").alias("state"))
+             .filter(F.col("milestone_id").isNotNull()))
+    latest = latest_by_key(snaps, ["milestone_id"], event_order(), ["repo_id", "number", "title", "state"])
+    counts = milestone_progress(issue_state(events)).drop("repo_id")
+    return (latest.join(counts, "milestone_id", "left")
+            .select("milestone_id", "repo_id", "number", "title", "state",
+                    F.coalesce("open_issues", F.lit(0)).cast("long").alias("open_issues"),
+                    F.coalesce("closed_issues", F.lit(0)).cast("long").alias("closed_issues")))
+
+
 # --------------------------------------------------------------------------- comments
 
 def comment_state(events: DataFrame) -> DataFrame:

@@ -288,3 +288,8 @@ def review_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest review per pull request and reviewer."""
     return S.review_state(common.events(spark, base)).select(
         "pr_id", "reviewer_id", "repo_id", "reviewer_login", "review_id", "state", "submitted_at")
+
+
+def milestone_state(spark: SparkSession, base: str) -> DataFrame:
+    """Current milestones with their open and closed issues."""
+    return S.milestone_state(common.events(spark, base))

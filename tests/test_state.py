@@ -64,3 +64,14 @@ def test_comment_kinds(spark):
     s = store(spark, [rc, cc])
     assert [(r["comment_id"], r["parent"]) for r in S.comments_of_kind(s, "review").collect()] == [(50, "4")]
     assert [(r["comment_id"], r["parent"]) for r in S.comments_of_kind(s, "commit").collect()] == [(60, "abc")]
+
+
+def test_milestone_state_counts_current_issues(spark):
+    def ev(eid, iid, state, mid, title, created):
+        return envelope(eid, "IssuesEvent", created=created, payload={"action": "edited", "issue": {
+            "id": iid, "number": iid, "state": state, "milestone": {"id": mid, "number": 1, "title": title}}})
+    events = [ev(1, 10, "open", 7, "v1", "2019-01-01T00:00:00Z"), ev(2, 11, "closed", 7, "v1.0", "2019-01-02T00:00:00Z"),
+              ev(3, 12, "open", 7, "v1.0", "2019-01-03T00:00:00Z"), ev(4, 10, "open", 8, "v2", "2019-01-04T00:00:00Z")]
+    out = {r["milestone_id"]: (r["title"], r["open_issues"], r["closed_issues"])
+           for r in S.milestone_state(store(spark, events)).collect()}
+    assert out == {7: ("v1.0", 1, 1), 8: ("v2", 1, 0)}
