@@ -397,6 +397,14 @@ def current_team_members(deliveries: DataFrame) -> DataFrame:
             .select("team_id", "org_id", "user_id", "login", "since"))
 
 
+def org_members(links: DataFrame) -> DataFrame:
+    """Members of each organisation from 'member' links (repeats collapse),
+    with the time of the first link and the number of link rows."""
+    return (links.filter((F.col("kind") == "member") & F.col("target_org_id").isNotNull())
+            .groupBy(F.col("target_org_id").alias("org_id"), "user_id")
+            .agg(F.min("created_at").alias("since"), F.count(F.lit(1)).alias("links")))
+
+
 # --------------------------------------------------------------------------- names and timelines
 
 def repo_names(events: DataFrame) -> DataFrame:

@@ -293,3 +293,8 @@ def review_state(spark: SparkSession, base: str) -> DataFrame:
 def milestone_state(spark: SparkSession, base: str) -> DataFrame:
     """Current milestones with their open and closed issues."""
     return S.milestone_state(common.events(spark, base))
+
+
+def org_members(spark: SparkSession, base: str) -> DataFrame:
+    """Members of each organisation from membership links."""
+    return S.org_members(read_table(spark, base, "user_links"))

@@ -75,3 +75,13 @@ def test_milestone_state_counts_current_issues(spark):
     out = {r["milestone_id"]: (r["title"], r["open_issues"], r["closed_issues"])
            for r in S.milestone_state(store(spark, events)).collect()}
     assert out == {7: ("v1.0", 1, 1), 8: ("v2", 1, 0)}
+
+
+def test_org_members_collapse_repeated_links(spark):
+    import datetime as dt
+    t = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    links = spark.createDataFrame([(1, "member", None, None, 9, t), (1, "member", None, None, 9, t + dt.timedelta(days=1)),
+                                   (2, "follow", 1, None, None, t), (3, "member", None, None, 9, t)],
+                                  "user_id bigint, kind string, target_user_id bigint, target_repo_id bigint, target_org_id bigint, created_at timestamp")
+    out = sorted((r["org_id"], r["user_id"], r["links"]) for r in S.org_members(links).collect())
+    assert out == [(9, 1, 2), (9, 3, 1)]
