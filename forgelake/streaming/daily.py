@@ -17,9 +17,17 @@ from forgelake.operators.commits import DEFAULT_BRANCH
 from forgelake.streaming.store import COMMITS_SCHEMA
 
 
-def daily_counts(commit_stream: DataFrame, branch: str = DEFAULT_BRANCH) -> DataFrame:
-    """Tumbling one-day windows (UTC midnight aligned) of master commits per repository."""
+def daily_counts(commit_stream: DataFrame, branch: str = DEFAULT_BRANCH, watermark: str | None = None) -> DataFrame:
+    """Tumbling one-day windows (UTC midnight aligned) of master commits per repository.
+
+    Without ``watermark`` every commit counts however old it is, and state
+    is kept for every window.  With a delay such as ``"2 days"``, windows
+    older than the delay are finalised and their state dropped; commits
+    arriving later than that are then not counted.
+    """
     rows = commit_stream.filter((F.col("branch") == branch) & F.col("created_at").isNotNull())
+    if watermark:
+        rows = rows.withWatermark("created_at", watermark)
     return (rows.groupBy(F.window("created_at", "1 day").alias("w"), "repo_id")
             .agg(F.count(F.lit(1)).alias("num_commits"))
             .select("repo_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -27,7 +35,8 @@ def daily_counts(commit_stream: DataFrame, branch: str = DEFAULT_BRANCH) -> Data
 
 
 def start_daily_stream(spark: SparkSession, commits_dir: str, dest: str, checkpoint: str,
-                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int = 1, available_now: bool = True,
+                       watermark: str | None = None) -> StreamingQuery:
     """Stream commit-row files from ``commits_dir``; write updated counts per batch to ``dest``."""
     stream = (spark.readStream.schema(COMMITS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(commits_dir))
@@ -37,7 +46,7 @@ def start_daily_stream(spark: SparkSession, commits_dir: str, dest: str, checkpo
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(dest))
 
-    writer = (daily_counts(stream).writeStream.outputMode("update").foreachBatch(write)
+    writer = (daily_counts(stream, watermark=watermark).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -146,3 +146,14 @@ def test_commit_lookups_reach_the_scan(spark, tmp_dir):
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(repo_id), IsNotNull(created_at), EqualTo(repo_id,3)" in plan
     assert hits.count() == 20
+
+
+def test_daily_stream_with_watermark_matches_when_nothing_is_late(spark, tmp_dir, sf0001):
+    from forgelake.plans import common
+    commits = common.commits(spark, sf0001)
+    commits.select(*C.COMMIT_COLUMNS).coalesce(1).write.parquet(f"{tmp_dir}/commits")
+    start_daily_stream(spark, f"{tmp_dir}/commits", f"{tmp_dir}/counts", f"{tmp_dir}/ckpt",
+                       watermark="3650 days").awaitTermination()
+    streamed = {(r["repo_id"], str(r["window_start"].date())): r["num_commits"]
+                for r in current_counts(spark, f"{tmp_dir}/counts").collect()}
+    assert streamed == daily_map(C.daily_commits(commits))
