@@ -121,7 +121,12 @@ def rejected_events(lines: DataFrame) -> DataFrame:
 
 def valid_envelopes(lines: DataFrame) -> DataFrame:
     """Every valid archive line (copies included) with its envelope and arrival hour."""
-    return (decode_lines(lines).filter(F.col("reason").isNull())
+    return valid_from_decoded(decode_lines(lines))
+
+
+def valid_from_decoded(decoded: DataFrame) -> DataFrame:
+    """The valid rows of :func:`decode_lines` output, shaped as event rows."""
+    return (decoded.filter(F.col("reason").isNull())
             .withColumn("file_hour", file_hour("file_name"))
             .withColumnRenamed("value", "data")
             .select(*EVENT_COLUMNS))
