@@ -90,3 +90,11 @@ def test_merge_daily_adds_and_keeps_stored_name(spark):
 
 def test_non_push_events_give_no_commits(spark):
     assert extract(spark, [envelope(1, "WatchEvent")]).count() == 0
+
+
+def test_late_event_is_reported(spark):
+    from forgelake.operators import loading as L
+    rows = [("2019-01-01-0.json.gz", 0, push(10, 1)), ("2019-01-01-1.json.gz", 0, push(5, 2)),
+            ("2019-01-01-1.json.gz", 1, push(11, 1)), ("2019-01-01-2.json.gz", 0, push(10, 1))]
+    out = [(r["event_id"], r["file_name"], r["cursor"]) for r in L.late_events(lines(spark, rows)).collect()]
+    assert out == [(5, "2019-01-01-1.json.gz", 10)]
