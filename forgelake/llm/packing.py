@@ -23,6 +23,7 @@ from forgelake.llm.common import written
 from forgelake.llm.tokens import piece_encoder, text_groups
 
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
+_CLOSING_MARK = re.compile(r"(?<=[A-Za-z])([.,])(?=\s)")
 _PLAIN_SPACES = re.compile(r"[ \t\n\r]+")
 
 
@@ -31,10 +32,15 @@ def id_bytes(ids: list[int]) -> bytes:
 
 
 def spaced_pieces(text: str) -> list[str]:
-    """Cut at white space, which word tokenizers drop.
+    """Cut at white space, which lower-casing word tokenizers drop, and before a full stop or comma that ends a word.
 
-    ``str.split`` also cuts at four control characters that those tokenizers keep.
+    ``str.split`` also cuts at four control characters that those tokenizers
+    keep.  Lower-casing plain texts first leaves fewer different pieces; special
+    tokens (``<|...|>``) are told apart by case.
     """
+    if text.isascii() and "<|" not in text:
+        text = text.lower()
+    text = _CLOSING_MARK.sub(r" \1", text)
     return text.split() if not _CONTROL_SEPARATORS.search(text) else _PLAIN_SPACES.split(text)
 
 

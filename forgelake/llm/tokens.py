@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces whose tokens a Python worker keeps; others are encoded again when they come again.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 BATCH_BYTES = 4 << 20
 
 
@@ -59,8 +59,13 @@ class PieceEncoder:
         return {p: self.kept[p] if p in self.kept else fresh[p] for p in pieces}
 
     def _encode(self, batch: list[str]):
-        encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        return zip(batch, map(self.value, (e.ids for e in encoded)), strict=True)
+        # A run of small ASCII letters passes normalisation unchanged and is one unit: the merges alone encode it.
+        merge = self.tokenizer.model.tokenize
+        whole = [p for p in batch if not (p.isascii() and p.isalpha() and p.islower())]
+        for p in set(batch).difference(whole):
+            yield p, self.value([t.id for t in merge(p)])
+        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        yield from zip(whole, map(self.value, (e.ids for e in encoded)), strict=True)
 
 
 @lru_cache(maxsize=4)
