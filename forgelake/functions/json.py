@@ -11,12 +11,15 @@ Two access paths are used across the library:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # JSON whitespace (RFC 8259): space, tab, line feed, carriage return.
 _WS = "[ \\t\\r\\n]*"
 
+# Follows the parsed text; see parse_variant.
+_END_MARK = "end-of-text"
+
 NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -25,15 +28,22 @@ def _col(c) -> Column:
 
 
 def parse_variant(text) -> Column:
-    """Strict parse of JSON text to VARIANT; NULL when the text is not JSON.
+    """Strict parse of JSON text to VARIANT; NULL when the text is not one JSON value.
 
-    The parser accepts trailing text after a complete value, so a value that
-    starts like an object must also end like one.
+    The parser ignores whatever follows a complete value.  So the text is
+    parsed as the first of two array elements: only if nothing follows the
+    value is the second element the mark put there.
     """
-    text = _col(text)
-    v = F.try_parse_json(text)
-    ends_like_object = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when(looks_like_object(text) & ~ends_like_object, F.lit(None)).otherwise(v)
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARK}"]')))
+    checked = F.transform(F.array(pair), lambda p: F.when(
+        (F.try_variant_get(p, "$[1]", "string") == _END_MARK) & F.try_variant_get(p, "$[2]", "variant").isNull(),
+        F.try_variant_get(p, "$[0]", "variant")))
+    return F.get(checked, 0)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as most writers' readers do; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def looks_like_object(text) -> Column:

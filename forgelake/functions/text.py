@@ -48,3 +48,8 @@ def match_offsets(text: Column, term: str) -> Column:
     idx = F.sequence(F.lit(0), n - 1)
     return F.when(n > 0, F.transform(idx, lambda i: F.struct(start_of(i).cast("int").alias("start"),
                                                                (start_of(i) + length).cast("int").alias("stop"))))
+
+
+def utf8_text(binary: Column) -> Column:
+    """Bytes as UTF-8 text; bytes that are none become U+FFFD, so no row can fail a job."""
+    return F.make_valid_utf8(binary.cast("string"))

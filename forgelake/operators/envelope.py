@@ -22,8 +22,8 @@ from forgelake.functions.time import rfc3339
 # Rejection reasons, in the order the checks are applied.
 REASONS = ("not_json", "not_object", "bad_id", "bad_field")
 
-ID_PATTERN = r"^[0-9]{1,18}$"
-FILE_NAME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})\.json\.gz$"
+ID_PATTERN = r"^[0-9]{1,18}\z"
+FILE_NAME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{1,2})\.json\.gz\z"
 
 # Columns of the decoded event table (the event store plus arrival metadata).
 EVENT_COLUMNS = [
@@ -75,6 +75,7 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     Each line is parsed once; the envelope fields are then read in one step
     as small variants, and each check looks only at the type of one field.
     """
+    J.allow_repeated_keys(lines.sparkSession)
     parsed = J.bind(lines, _v=J.parse_variant(F.col(value_col)))
     bound = J.bind(parsed, _e=F.try_variant_get(F.col("_v"), "$", ENVELOPE_FIELDS))
     v, e = F.col("_v"), F.col("_e")
@@ -133,8 +134,11 @@ def valid_from_decoded(decoded: DataFrame) -> DataFrame:
 
 
 def arrival_order() -> list[Column]:
-    """Copy preference: earliest file hour, then lowest line number, then text."""
-    return [F.col("file_hour").asc_nulls_last(), F.col("line_no").asc(), F.col("data").asc()]
+    """Copy preference: earliest file hour, then lowest line number.
+
+    The line itself takes no part, so that jobs which do not need it never shuffle it.
+    """
+    return [F.col("file_hour").asc_nulls_last(), F.col("line_no").asc(), F.col("file_name").asc()]
 
 
 def keep_first_copy(envelopes: DataFrame, order: list[Column] | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def newest_first() -> list[Column]:
 
 def event_feed(events: DataFrame, repo_id: int | None = None, org_id: int | None = None,
                actor_id: int | None = None, public_only: bool = True) -> DataFrame:
-    """Global, repository, organisation or user feed, newest first."""
+    """Global, repository, organisation or user feed, newest first, without the stored lines."""
     cond = F.lit(True)
     if repo_id is not None:
         cond = cond & (F.col("repo_id") == repo_id)
@@ -34,7 +34,7 @@ def event_feed(events: DataFrame, repo_id: int | None = None, org_id: int | None
         cond = cond & (F.col("actor_id") == actor_id)
     if public_only:
         cond = cond & (F.col("public") == F.lit(True))
-    return numbered(events.filter(cond), newest_first())
+    return numbered(events.filter(cond).drop("data"), newest_first())
 
 
 def org_dashboard(events: DataFrame, links: DataFrame, user_id: int, org_id: int) -> DataFrame:
@@ -47,7 +47,7 @@ def org_dashboard(events: DataFrame, links: DataFrame, user_id: int, org_id: int
                            & (F.col("target_org_id") == org_id))
               .select(F.col("target_org_id").alias("org_id")).distinct())
     org_events = events.filter(F.col("org_id") == org_id).join(broadcast_if_small(member), "org_id", "left_semi")
-    return numbered(org_events, newest_first())
+    return numbered(org_events.drop("data"), newest_first())
 
 
 def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFrame:
@@ -60,7 +60,7 @@ def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFram
                 .filter(F.col("actor_id").isNotNull()).distinct().withColumn("_f", F.lit(True)))
     watched = (mine.filter(F.col("kind") == "watch").select(F.col("target_repo_id").alias("repo_id"))
                .filter(F.col("repo_id").isNotNull()).distinct().withColumn("_w", F.lit(True)))
-    public = events.filter(F.col("public") == F.lit(True))
+    public = events.drop("data").filter(F.col("public") == F.lit(True))
     tagged = (public.join(broadcast_if_small(followed), "actor_id", "left")
               .join(broadcast_if_small(watched), "repo_id", "left"))
     via = (F.when(F.col("_f") & F.col("_w"), "both").when(F.col("_f"), "follow").when(F.col("_w"), "watch"))

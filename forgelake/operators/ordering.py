@@ -57,8 +57,9 @@ def paginate(listing: DataFrame, order: list[Column], page: int | None = None, p
         if id_col is None:
             raise ValueError("since_id needs id_col")
         listing = listing.filter(F.col(id_col) > F.lit(since_id))
-    placed = numbered(listing, order, name)
     first = 1 if page is None else (page - 1) * per_page + 1
+    # Only the rows up to the end of the page are sorted out of the listing.
+    placed = numbered(listing.orderBy(*order).limit(first + per_page - 1), order, name)
     return placed.filter((F.col(name) >= first) & (F.col(name) < first + per_page))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions import json as J
+from forgelake.functions.text import utf8_text
 from forgelake.functions.time import utc_date, utc_hour, utc_week_start, utc_weekday, week_start
 from forgelake.operators.ordering import top_per_group
 from forgelake.operators.state import event_order
@@ -178,7 +179,7 @@ def decode_contents(files: DataFrame) -> DataFrame:
     cleaned = F.regexp_replace(F.col("content"), "[\\r\\n]", "")
     valid_b64 = cleaned.rlike("^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
     decoded = F.when(valid_b64, F.try_to_binary(cleaned, F.lit("base64")))
-    text = (F.when(enc == "base64", F.decode(decoded, "UTF-8"))
+    text = (F.when(enc == "base64", utf8_text(decoded))
             .when(enc.isNull() | (enc == ""), F.col("content")))
     status = (F.when(enc == "base64", F.when(decoded.isNotNull(), "ok").otherwise("bad_base64"))
               .when(enc.isNull() | (enc == ""), "ok")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions import json as J
 from forgelake.functions.hmac import BLOCK_SIZE, hmac_hex
+from forgelake.functions.text import utf8_text
 from forgelake.functions.time import rfc3339
 
 JSON_TYPE = "application/json"
@@ -34,7 +35,7 @@ KNOWN_EVENTS = (
 # An event type with no webhook name.
 APP_AUTHORIZATION_EVENT = "GitHubAppAuthorizationEvent"
 
-HEX_PATTERN = r"^([0-9a-fA-F]{2})*$"
+HEX_PATTERN = r"^([0-9a-fA-F]{2})*\z"
 
 
 def camel_event_type(name: Column) -> Column:
@@ -67,7 +68,7 @@ def _form_payload(text: Column) -> tuple[Column, Column]:
 def webhook_payloads(deliveries: DataFrame) -> DataFrame:
     """Payload extraction by exact content type: ok, bad_form or unsupported_content_type."""
     ct = F.col("content_type")
-    text = F.decode(F.col("body"), "UTF-8")
+    text = utf8_text(F.col("body"))
     form_ok, form_payload = _form_payload(text)
     status = (F.when(ct == JSON_TYPE, F.lit("ok"))
               .when((ct == FORM_TYPE) & form_ok, F.lit("ok"))

@@ -135,7 +135,7 @@ def network_feed(spark: SparkSession, base: str) -> DataFrame:
     events = common.events(spark, base)
     members = broadcast_if_small(G.network_members(G.fork_network(events), REPO_ID))
     public = events.filter(F.col("public") == F.lit(True)).join(members, "repo_id", "left_semi")
-    return L.numbered(public, L.newest_first()).select("event_id", "repo_id", "type", "created_at", "position")
+    return L.numbered(public.drop("data"), L.newest_first()).select("event_id", "repo_id", "type", "created_at", "position")
 
 
 def paginate(spark: SparkSession, base: str) -> DataFrame:

@@ -179,8 +179,9 @@ def incremental_round(spark: SparkSession, base: str) -> DataFrame:
 def live_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the landed feed pages into an event store without repeats."""
     root = scratch_path(spark, "live")
-    query = start_page_stream(spark, base, f"{root}/store", f"{root}/checkpoint",
-                              file_glob=table_path("", "api_pages").lstrip("/"))
+    # As a pattern, the path may name a folder of part files or a single file.
+    pages = table_path(base, "api_page[s]")
+    query = start_page_stream(spark, pages, f"{root}/store", f"{root}/checkpoint")
     query.awaitTermination()
     store = BatchStore(spark, f"{root}/store")
     return store.read("events").select("event_id", "repo_id", "type", "created_at", "data")

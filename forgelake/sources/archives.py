@@ -51,8 +51,8 @@ def archive_manifest(spark: SparkSession, start: datetime, end: datetime, base_u
 def archive_scan(spark: SparkSession, paths: str | list[str], file_glob: str = "*" + ARCHIVE_SUFFIX) -> DataFrame:
     """Read gzip JSON-line archives into ``file_name, line_no, value``.
 
-    Files that cannot be decompressed are skipped (``ignoreCorruptFiles``);
-    compare the file names read with the manifest to report them.  Lines of
+    Of files that cannot be decompressed to their end, the readable part is
+    returned (``ignoreCorruptFiles``); ``unread_archives`` lists them.  Lines of
     any length load.  ``line_no`` orders lines within a file: a gzip file is
     not splittable, so one task reads it from start to end.
     """
@@ -66,6 +66,43 @@ def archive_scan(spark: SparkSession, paths: str | list[str], file_glob: str = "
     )
 
 
+def readable_to_end(stream) -> tuple[bool, bool]:
+    """Whether a gzip stream is whole, and whether one of its lines is a JSON object."""
+    import gzip
+    import json
+    import zlib
+
+    found = False
+    try:
+        with gzip.open(stream, "rb") as lines:
+            for line in lines:
+                if not found and line.lstrip()[:1] == b"{":
+                    try:
+                        found = isinstance(json.loads(line), dict)
+                    except ValueError:
+                        pass
+    except (OSError, EOFError, zlib.error):
+        return False, found
+    return True, found
+
+
+def unread_archives(spark: SparkSession, paths: str | list[str], file_glob: str = "*" + ARCHIVE_SUFFIX) -> DataFrame:
+    """Names of archive files that are no gzip files or end early (``file_name``), one task per file."""
+
+    def check(batches):
+        import io
+
+        import pyarrow as pa
+
+        for batch in batches:
+            cut = [p.as_py().rsplit("/", 1)[-1] for p, content in zip(batch.column("path"), batch.column("content"), strict=True)
+                   if not readable_to_end(io.BytesIO(content.as_py()))[0]]
+            yield pa.RecordBatch.from_arrays([pa.array(cut, pa.string())], ["file_name"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(paths)
+    return files.select("path", "content").mapInArrow(check, "file_name string")
+
+
 def write_archives(lines: DataFrame, dest: str) -> None:
     """Write ``file_name, line_no, value`` rows back out as one gzip file per
     archive name: ``dest/file_name=<name>/part-*.txt.gz``.  Each archive is
@@ -79,16 +116,14 @@ def fetch_archives(manifest: DataFrame, dest: str, partitions: int | None = None
     """Download the files of a manifest (``file_name, url``) that ``dest`` lacks.
 
     Runs on executors: each task fetches its share of files with the
-    standard library, validates that a download is a readable gzip stream
-    whose first line is a JSON object, writes it under a temporary name and
+    standard library, validates that a download is a whole gzip stream
+    with a JSON object on some line, writes it under a temporary name and
     renames it into place only when valid.  Returns one row per file with
     ``status``: present, fetched, missing (download failed) or invalid.
     """
     schema = "file_name string, url string, status string, bytes long"
 
     def fetch(batches):
-        import gzip
-        import json
         import os
         import shutil
         import urllib.request
@@ -113,13 +148,7 @@ def fetch_archives(manifest: DataFrame, dest: str, partitions: int | None = None
                         os.remove(tmp)
                     rows.append((name, url, "missing", None))
                     continue
-                try:
-                    with gzip.open(tmp, "rt", encoding="utf-8", errors="replace") as f:
-                        first = f.readline()
-                    ok = isinstance(json.loads(first), dict)
-                except Exception:
-                    ok = False
-                if ok:
+                if all(readable_to_end(tmp)):
                     os.replace(tmp, target)
                     rows.append((name, url, "fetched", os.path.getsize(target)))
                 else:

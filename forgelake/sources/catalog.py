@@ -18,7 +18,8 @@ def create_tables(spark: SparkSession, location: str, database: str | None = Non
                   drop: bool = False) -> dict[str, str]:
     """Create the pipeline's Parquet tables below ``location`` if absent.
 
-    With ``drop`` existing tables are dropped first.  Returns the qualified
+    The tables belong to the catalog, so with ``drop`` existing ones go with
+    their rows before new, empty ones are made.  Returns the qualified
     name of each table.
     """
     import uuid
@@ -30,7 +31,6 @@ def create_tables(spark: SparkSession, location: str, database: str | None = Non
         qualified = f"{db}.{name}"
         if drop:
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet "
-                  f"LOCATION '{location}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet")
         names[name] = qualified
     return names

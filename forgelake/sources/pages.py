@@ -16,8 +16,9 @@ def page_elements(pages: DataFrame) -> DataFrame:
     give nothing.  Columns: the page columns plus ``position`` (zero-based)
     and ``value`` (the element as JSON text).
     """
+    J.allow_repeated_keys(pages.sparkSession)
     counted = pages.filter((F.col("status") == 200) & J.looks_like_array(F.col("body")))
-    bound = J.bind(counted, _v=F.try_parse_json(F.col("body")))
+    bound = J.bind(counted, _v=J.parse_variant(F.col("body")))
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     return (bound.select(*[F.col(c) for c in pages.columns], F.posexplode(arr).alias("position", "_e"))
             .withColumn("value", F.to_json(F.col("_e"))).drop("_e"))

@@ -85,3 +85,17 @@ def test_rejected_plus_valid_equals_input(spark):
     decoded = E.decode_lines(df)
     assert decoded.count() == len(values)
     assert E.rejected_events(df).count() + E.valid_envelopes(df).count() == len(values)
+
+
+def test_only_one_whole_json_value_is_accepted(spark):
+    # Made-up lines: text after the value, a repeated key, an id ending in a line break.
+    cases = {'{"id":"1"}{"id":"2"}': "not_json", "503 Service Unavailable": "not_json", '{"id":"1"}],[{}': "not_json",
+             '{"id":"1","payload":{"a":1,"a":2}}': None, '{"id":"1\\n"}': "bad_id", ' {"id":"7"} ': None, "[1]": "not_object"}
+    df = spark.createDataFrame([("2019-01-01-0.json.gz", i, v) for i, v in enumerate(cases)], "file_name string, line_no long, value string")
+    assert {r["value"]: r["reason"] for r in E.decode_lines(df).collect()} == cases
+
+
+def test_jobs_without_payload_do_not_shuffle_lines(spark):
+    df = spark.createDataFrame([("2019-01-01-0.json.gz", 1, '{"id":"1"}')], "file_name string, line_no long, value string")
+    plan = E.event_store(df).select("event_id", "repo_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "data#" not in plan.split("Generate")[0]

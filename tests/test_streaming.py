@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -87,7 +88,7 @@ def test_incremental_rounds_advance_the_cursor_and_retry_in_place(spark, tmp_dir
     store.write("events", late, 1)
     third = I.incremental_round(store).collect()[0]
     assert (third["start_id"], third["end_id"], third["num_commits"]) == (8, 9, 1)  # id 5 is skipped
-    assert daily_map(store.daily()) == {(1, "2019-01-01"): 4}
+    assert daily_map(store.daily("round_daily")) == {(1, "2019-01-01"): 4}
 
 
 def test_live_feed_stream_drops_repeats_across_pages_and_restarts(spark, tmp_dir):
@@ -157,3 +158,52 @@ def test_daily_stream_with_watermark_matches_when_nothing_is_late(spark, tmp_dir
     streamed = {(r["repo_id"], str(r["window_start"].date())): r["num_commits"]
                 for r in current_counts(spark, f"{tmp_dir}/counts").collect()}
     assert streamed == daily_map(C.daily_commits(commits))
+
+
+def gzip_file(folder, name, rows, cut=None):
+    os.makedirs(folder, exist_ok=True)
+    body = gzip.compress("\n".join(r if isinstance(r, str) else json.dumps(r) for r in rows).encode())
+    with open(f"{folder}/{name}", "wb") as f:
+        f.write(body[:cut])
+
+
+def contents(store):
+    return (sorted(r["event_id"] for r in store.read("events").collect()), store.read("commits").count(),
+            daily_map(store.daily()), sorted(r["value"] for r in store.read("rejected").collect()), store.read("load_report").count())
+
+
+@pytest.mark.parametrize("table", ["rejected", "events", "daily"])
+def test_loads_rerun_and_retried_equal_one_clean_run(spark, tmp_dir, table):
+    gzip_file(f"{tmp_dir}/a", "2019-01-01-0.json.gz", ["broken", push(1, 2), push(2, 1)])
+    gzip_file(f"{tmp_dir}/b", "2019-01-01-1.json.gz", ["503 Service Unavailable"])  # only a rejected line
+    gzip_file(f"{tmp_dir}/c", "2019-01-02-0.json.gz", [push(3, 4), "null"])
+    folders = [f"{tmp_dir}/{x}" for x in "abc"]
+    clean, store = BatchStore(spark, f"{tmp_dir}/clean"), BatchStore(spark, f"{tmp_dir}/store")
+    for f in folders:
+        I.load_archives(spark, f, clean)
+    original = store.write
+
+    def failing_write(name, df, batch_id):
+        original(name, df, batch_id)
+        if name == table:
+            raise RuntimeError("executor lost")  # made-up failure for the test
+
+    for f in folders:
+        store.write = failing_write
+        with pytest.raises(RuntimeError):
+            I.load_archives(spark, f, store)
+        store.write = original
+        I.load_archives(spark, f, store)
+    I.load_archives(spark, folders[0], store)
+    assert contents(store) == contents(clean)
+    assert contents(clean)[:2] == ([1, 2, 3], 7)
+    I.incremental_round(store)
+    assert contents(store) == contents(clean)
+
+
+def test_archives_cut_short_are_reported_before_anything_is_stored(spark, tmp_dir):
+    gzip_file(f"{tmp_dir}/a", "2019-01-01-0.json.gz", [push(i, 2) for i in range(1, 50)], cut=-20)
+    store = BatchStore(spark, f"{tmp_dir}/store")
+    with pytest.raises(ValueError, match="2019-01-01-0.json.gz"):
+        I.load_archives(spark, f"{tmp_dir}/a", store)
+    assert store.read("events").count() == 0
