@@ -111,7 +111,7 @@ def _better_exchange(lengths, bins, fill, source, capacity):
     """
     own = np.flatnonzero(bins == source)
     others = np.flatnonzero(bins != source)
-    gaps = capacity - fill
+    gaps = np.where(fill >= fill[source], capacity - fill, 0)  # only fuller bins may gain
     best = (0, None)
     for a in own[np.argsort(-lengths[own], kind="stable")]:
         size = int(lengths[a])
@@ -164,6 +164,7 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
         given = int(lengths[out].sum() - (lengths[back].sum() if len(back) else 0))
         fill[source] -= given
         fill[target] += given
+        stuck &= fill > capacity - fill[source]  # their pieces may fit into the gap made
     return bins
 
 

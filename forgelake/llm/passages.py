@@ -267,8 +267,10 @@ def without_repeats(docs: DataFrame, least_words: int = 50, similarity: float =
     found = written(found, "repeats")
     cut = F.udf(lambda text, spans: cut_words(text, [(s["start"], s["n_words"]) for s in spans]) if text else text, "string")
     joined = docs.join(found, docs["doc_id"] == found["cut_id"], "left")
-    changed = F.col("spans").isNotNull()
-    touched = joined.where(changed).withColumn("text", cut("text", "spans"))
-    if "n_chars" in docs.columns:
+    columns = {c: docs[c] for c in docs.columns}
+    untouched = joined.where(found["spans"].isNull()).select(*columns.values())
+    columns["text"] = cut(docs["text"], found["spans"]).alias("text")
+    touched = joined.where(found["spans"].isNotNull()).select(*columns.values()).where("text <> ''")
+    if "n_chars" in columns:
         touched = touched.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.where(~changed).select(docs.columns).union(touched.where("text <> ''").select(docs.columns))
+    return untouched.union(touched)

@@ -175,4 +175,4 @@ def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataF
     """
     groups = near_duplicates(docs, shingle, distance)
     copies = written(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "near-copies")
-    return docs.join(copies.withColumnRenamed("doc_id", "copy_id"), docs["doc_id"].eqNullSafe(F.col("copy_id")), "left_anti")
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")

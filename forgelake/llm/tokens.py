@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces whose tokens a Python worker keeps; others are encoded again when they come again.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 BATCH_BYTES = 4 << 20
 
 
