@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +54,13 @@ def match_offsets(text: Column, term: str) -> Column:
 def utf8_text(binary: Column) -> Column:
     """Bytes as UTF-8 text; bytes that are none become U+FFFD, so no row can fail a job."""
     return F.make_valid_utf8(binary.cast("string"))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A-Z only."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def mentioned_logins(text: Column) -> Column:
+    """Logins (A-Z lower-cased) that a text mentions as ``@login``; mail addresses don't count."""
+    return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit("(?<![a-z0-9])@([a-z0-9-]+)"), F.lit(1)))

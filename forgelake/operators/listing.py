@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.text import occurrences, simple_lower, match_offsets
+from forgelake.functions.text import ascii_lower, match_offsets, mentioned_logins, occurrences, simple_lower
 from forgelake.operators import payloads as P
 from forgelake.operators.joins import broadcast_if_small
-from forgelake.operators.ordering import numbered
+from forgelake.operators.ordering import numbered, numbered_within
 from forgelake.operators.state import event_order
 
+
 def newest_first() -> list[Column]:
     """Feed order: latest time first, then the higher event id."""
     return [F.col("created_at").desc_nulls_last(), F.col("event_id").desc()]
@@ -90,6 +91,30 @@ def repositories(events: DataFrame) -> DataFrame:
                     F.col("fork_name").isNotNull().alias("is_fork"), "pushed_at"))
 
 
+def repository_records(repos: DataFrame, forks: DataFrame, stars: DataFrame, issues: DataFrame, pulls: DataFrame,
+                       languages: DataFrame) -> DataFrame:
+    """One current record per repository, put together from the state tables.
+
+    Pull requests count as open issues too.  The language is the one with the
+    most bytes, on equal bytes the first by name.
+    """
+    def per_repo(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias(name))
+
+    is_open = F.col("state") == "open"
+    open_items = issues.filter(is_open).select("repo_id").union(pulls.filter(is_open).select("repo_id"))
+    counts = {"stargazers_count": stars, "forks_count": forks.select(F.col("parent_id").alias("repo_id")),
+              "open_issues_count": open_items}
+    main = languages.filter(F.col("language").isNotNull()).groupBy("repo_id").agg(
+        F.min_by("language", F.struct(-F.col("bytes"), "language")).alias("language"))
+    parents = forks.select("repo_id", F.lit(True).alias("fork"), "parent_id", F.col("root_id").alias("source_id"))
+    out = repos.join(parents, "repo_id", "left").join(main, "repo_id", "left")
+    for name, rows in counts.items():
+        out = out.join(per_repo(rows, name), "repo_id", "left")
+    return out.select("repo_id", "full_name", F.coalesce("fork", F.lit(False)).alias("fork"), "parent_id", "source_id",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "language", "pushed_at")
+
+
 def owner_of(full_name: Column) -> Column:
     return F.substring_index(full_name, "/", 1)
 
@@ -113,15 +138,22 @@ def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all", so
 
 def list_issues(issues: DataFrame, repo_id: int, state: str | None = "open", milestone: str | int | None = None,
                 assignee: str | None = None, since: Column | None = None, sort: str = "created",
-                direction: str = "desc", labels: list[str] | None = None) -> DataFrame:
+                direction: str = "desc", labels: list[str] | None = None, creator: str | None = None,
+                mentioned: str | None = None) -> DataFrame:
     """A repository's issues with filters.
 
     ``milestone`` and ``assignee`` take a value, 'none' (unset) or '*' (any
     set value); ``state`` is 'open', 'closed' or None for all; ``since``
     keeps issues updated at or after it; every name in ``labels`` must be
-    on the issue.  Sorts: created, updated, comments.
+    on the issue.  Sorts: created, updated, comments.  ``creator`` and
+    ``mentioned`` (in the issue's text) take a login in any case and need
+    the columns ``user_login`` and ``body``.
     """
     df = issues.filter(F.col("repo_id") == repo_id)
+    if creator is not None:
+        df = df.filter(ascii_lower(F.col("user_login")) == creator.lower())
+    if mentioned is not None:
+        df = df.filter(F.array_contains(mentioned_logins(F.col("body")), mentioned.lower()))
     if labels:
         wanted = F.array(*[F.lit(x) for x in labels])
         df = df.filter(F.size(F.array_except(wanted, F.col("label_names"))) == 0)
@@ -145,11 +177,12 @@ def list_issues(issues: DataFrame, repo_id: int, state: str | None = "open", mil
 
 
 def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: str | None = None,
-               head: str | None = None, sort: str = "created") -> DataFrame:
+               head: str | None = None, sort: str = "created", direction: str | None = None) -> DataFrame:
     """A repository's pull requests by state and branches.
 
     Sorts: 'created' (newest first), 'updated' (latest first), 'popularity'
-    (most comments first) and 'long-running' (oldest open first).
+    (most comments first) and 'long-running' (oldest open first);
+    ``direction`` ('asc' or 'desc') overrides a sort's own.
     """
     df = pulls.filter(F.col("repo_id") == repo_id)
     if state is not None and state != "all":
@@ -158,13 +191,10 @@ def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: s
         df = df.filter(F.col("base_ref") == base)
     if head is not None:
         df = df.filter(F.col("head_ref") == head)
-    orders = {
-        "created": [F.col("created_at").desc_nulls_last(), F.col("pr_id").desc()],
-        "updated": [F.col("updated_at").desc_nulls_last(), F.col("pr_id").desc()],
-        "popularity": [F.col("comments").desc_nulls_last(), F.col("pr_id").desc()],
-        "long-running": [F.col("created_at").asc_nulls_last(), F.col("pr_id").asc()],
-    }
-    return numbered(df, orders[sort])
+    key = {"created": "created_at", "updated": "updated_at", "popularity": "comments", "long-running": "created_at"}[sort]
+    if (direction or ("asc" if sort == "long-running" else "desc")) == "asc":
+        return numbered(df, [F.col(key).asc_nulls_last(), F.col("pr_id").asc()])
+    return numbered(df, [F.col(key).desc_nulls_last(), F.col("pr_id").desc()])
 
 
 def list_comments(comments: DataFrame, repo_id: int, issue_id: int = 0, since: Column | None = None) -> DataFrame:
@@ -177,6 +207,12 @@ def list_comments(comments: DataFrame, repo_id: int, issue_id: int = 0, since: C
     return numbered(df, [F.col("created_at").asc_nulls_first(), F.col("comment_id").asc()])
 
 
+def comments_since(comments: DataFrame, since: Column, within: list[str]) -> DataFrame:
+    """All comments updated since a time, numbered oldest first within each ``within`` group."""
+    return numbered_within(comments.filter(F.col("updated_at") >= since), within,
+                           [F.col("created_at").asc_nulls_last(), F.col("comment_id").asc()], "position")
+
+
 def list_commits(commits: DataFrame, repo_id: int, branch: str | None = None, author: str | None = None,
                  since: Column | None = None, until: Column | None = None) -> DataFrame:
     """Commits pushed to a repository, newest first; ``until`` is exclusive."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.json import with_parsed
 from forgelake.functions.time import rfc3339
 from forgelake.operators import payloads as P
+from forgelake.operators.ordering import numbered_within
 
 
 def event_order() -> Column:
@@ -45,6 +46,7 @@ def issue_snapshots(events: DataFrame, plain_only: bool = True) -> DataFrame:
         "event_id", "repo_id", "type", "created_at", F.col("p.action").alias("action"),
         i.getField("id").alias("issue_id"), i.getField("number").alias("number"),
         i.getField("state").alias("state"), i.getField("title").alias("title"),
+        i.getField("user").getField("login").alias("user_login"), i.getField("body").alias("body"),
         i.getField("comments").alias("comments"),
         P.label_names(i.getField("labels")).alias("label_names"),
         i.getField("assignee").getField("login").alias("assignee_login"),
@@ -60,12 +62,12 @@ ISSUE_STATE_COLUMNS = ["issue_id", "repo_id", "number", "state", "title", "comme
                        "assignee_login", "milestone_id", "created_at", "updated_at", "closed_at"]
 
 
-def issue_state(events: DataFrame) -> DataFrame:
+def issue_state(events: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Current state of every plain issue; issues whose latest IssuesEvent is
-    a deletion drop out."""
+    a deletion drop out.  ``also`` adds snapshot columns: 'user_login', 'body'."""
     snaps = issue_snapshots(events, plain_only=True)
     keep = ["repo_id", "number", "state", "title", "comments", "label_names", "assignee_login",
-            "milestone_id", "issue_created_at", "updated_at", "closed_at"]
+            "milestone_id", "issue_created_at", "updated_at", "closed_at", *also]
     snap = F.struct(*[F.col(c).alias(c) for c in keep])
     order = event_order()
     issues_event_order = F.when(F.col("type") == "IssuesEvent", order)
@@ -76,7 +78,7 @@ def issue_state(events: DataFrame) -> DataFrame:
     return (state.filter(~F.coalesce(F.col("_last_issue_action") == "deleted", F.lit(False)))
             .select("issue_id", *[F.col("_s").getField(c).alias(c) for c in keep])
             .withColumnRenamed("issue_created_at", "created_at")
-            .select(*ISSUE_STATE_COLUMNS))
+            .select(*ISSUE_STATE_COLUMNS, *also))
 
 
 def split_issues(events: DataFrame) -> DataFrame:
@@ -140,10 +142,11 @@ def comment_state(events: DataFrame) -> DataFrame:
 def comment_versions(events: DataFrame, kind: str = "issue") -> DataFrame:
     """Comment snapshots of one kind: 'issue' (IssueCommentEvent), 'review'
     (PullRequestReviewCommentEvent) or 'commit' (CommitCommentEvent), with the
-    parent (issue id, pull request id or commit SHA) as ``parent``."""
+    parent (issue id, pull request id or commit SHA) as ``parent`` and the
+    pull request's number as ``pull_number``."""
     etype = {"issue": "IssueCommentEvent", "review": "PullRequestReviewCommentEvent",
              "commit": "CommitCommentEvent"}[kind]
-    schema = (f"struct<action:string,issue:struct<id:bigint>,pull_request:struct<id:bigint>,"
+    schema = (f"struct<action:string,issue:struct<id:bigint>,pull_request:struct<id:bigint,number:bigint>,"
               f"comment:struct<id:bigint,body:string,user:{P.USER},created_at:string,updated_at:string,"
               f"commit_id:string,path:string>>")
     df = P.of_types(events, schema, etype)
@@ -153,6 +156,7 @@ def comment_versions(events: DataFrame, kind: str = "issue") -> DataFrame:
     return df.select(
         "event_id", "created_at", "repo_id", F.col("p.action").alias("action"),
         c.getField("id").alias("comment_id"), parent.alias("parent"),
+        F.col("p.pull_request.number").alias("pull_number"), c.getField("path").alias("path"),
         c.getField("user").getField("login").alias("user_login"), c.getField("body").alias("body"),
         rfc3339(c.getField("created_at")).alias("comment_created_at"),
         rfc3339(c.getField("updated_at")).alias("updated_at"),
@@ -161,10 +165,10 @@ def comment_versions(events: DataFrame, kind: str = "issue") -> DataFrame:
 
 def comments_of_kind(events: DataFrame, kind: str) -> DataFrame:
     """Current version of every comment of a kind; deleted comments drop out."""
-    keep = ["action", "parent", "repo_id", "user_login", "body", "comment_created_at", "updated_at"]
+    keep = ["action", "parent", "pull_number", "path", "repo_id", "user_login", "body", "comment_created_at", "updated_at"]
     latest = latest_by_key(comment_versions(events, kind), ["comment_id"], event_order(), keep)
     return (latest.filter(~F.coalesce(F.col("action") == "deleted", F.lit(False)))
-            .select("comment_id", "parent", "repo_id", "user_login", "body",
+            .select("comment_id", "parent", "pull_number", "path", "repo_id", "user_login", "body",
                     F.col("comment_created_at").alias("created_at"), "updated_at"))
 
 
@@ -428,17 +432,19 @@ TIMELINE_KINDS = {
 }
 
 
-def issue_timeline(events: DataFrame) -> DataFrame:
-    """One ordered history per issue or pull request number."""
+def timeline_entries(events: DataFrame) -> DataFrame:
+    """Issue, comment, pull request and review events with the number they are about."""
     types = list(TIMELINE_KINDS)
     df = P.of_types(events, P.union_schema(*types), *types)
     kind = F.create_map(*[F.lit(x) for kv in TIMELINE_KINDS.items() for x in kv])[F.col("type")]
     number = (F.when(F.col("type").isin("IssuesEvent", "IssueCommentEvent"), F.col("p.issue.number"))
               .when(F.col("type") == "PullRequestEvent", F.col("p.number"))
               .otherwise(F.col("p.pull_request.number")))
-    entries = df.select("event_id", "repo_id", number.alias("number"), kind.alias("kind"),
-                        F.col("p.action").alias("action"), "actor_login", "created_at")
-    from forgelake.operators.ordering import numbered_within
+    return df.select("event_id", "repo_id", number.alias("number"), kind.alias("kind"),
+                     F.col("p.action").alias("action"), "actor_id", "actor_login", "created_at")
+
 
-    return numbered_within(entries, ["repo_id", "number"], [F.col("created_at").asc_nulls_first(),
-                                                            F.col("event_id").asc()], "seq")
+def issue_timeline(events: DataFrame) -> DataFrame:
+    """One ordered history per issue or pull request number."""
+    return numbered_within(timeline_entries(events).drop("actor_id"), ["repo_id", "number"],
+                           [F.col("created_at").asc_nulls_first(), F.col("event_id").asc()], "seq")

@@ -60,6 +60,24 @@ def weekly_totals(changes: DataFrame) -> DataFrame:
                  F.count_distinct("author_login").alias("authors")))
 
 
+def contributor_retention(changes: DataFrame) -> DataFrame:
+    """Authors of each monthly cohort who commit again in later months.
+
+    An author's cohort in a repository is the month of their first commit
+    there.  ``share`` is the part of the cohort active ``months_later``;
+    months without any author of the cohort have no row.
+    """
+    month = F.trunc(utc_date("committed_at"), "month")
+    active = (changes.filter(F.col("author_login").isNotNull())
+              .select("repo_id", "author_login", month.alias("month")).distinct())
+    joined = active.withColumn("cohort", F.min("month").over(Window.partitionBy("repo_id", "author_login")))
+    later = (12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")).cast("int")
+    counts = (joined.groupBy("repo_id", "cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("authors")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("authors"))).over(Window.partitionBy("repo_id", "cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("authors") / F.col("cohort_size"))
+
+
 def code_frequency(changes: DataFrame) -> DataFrame:
     """Weekly additions and (negative) deletions per repository, whole history."""
     return (distinct_commits(changes).withColumn("week", utc_week_start("committed_at"))

@@ -16,6 +16,7 @@ from forgelake.functions import json as J
 from forgelake.functions.hmac import BLOCK_SIZE, hmac_hex
 from forgelake.functions.text import utf8_text
 from forgelake.functions.time import rfc3339
+from forgelake.operators.ordering import numbered_within
 
 JSON_TYPE = "application/json"
 FORM_TYPE = "application/x-www-form-urlencoded"
@@ -216,6 +217,38 @@ def flex_timestamps(payloads: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- pushes
+
+def file_history(store: DataFrame) -> DataFrame:
+    """Pushed commits that added, removed or modified each path, newest first.
+
+    A commit pushed more than once counts once, from the delivery received
+    first.  ``position`` is the commit's place in the history of its path.
+    """
+    files = ["added", "removed", "modified"]
+    commit = f"struct<id:string,timestamp:variant,author:struct<name:string>,{','.join(f'{f}:array<string>' for f in files)}>"
+    pushed = (store.filter(F.col("event") == "push")
+              .transform(J.with_parsed("q", "payload", f"struct<commits:array<{commit}>>"))
+              .select("repo_id", "received_at", "delivery_id", F.posexplode("q.commits").alias("place", "c"))
+              .filter(F.col("c.id").isNotNull()))
+
+    def changed(kind: str) -> Column:
+        listed = F.coalesce(F.col(f"c.{kind}"), F.array().cast("array<string>"))
+        return F.transform(listed, lambda path: F.struct(F.lit(kind).alias("change"), path.alias("path")))
+
+    paths = F.flatten(F.array(*map(changed, files)))
+    kept = F.struct(F.col("c.author.name").alias("author_name"), flex_timestamp(F.col("c.timestamp"), "$").alias("committed_at"),
+                    F.array_distinct(paths).alias("paths"))
+    commits = (pushed.select("repo_id", F.col("c.id").alias("sha"), kept.alias("kept"),
+                             F.struct("received_at", "delivery_id", "place").alias("seen"))
+               .groupBy("repo_id", "sha").agg(F.min_by("kept", "seen").alias("kept")))
+    changes = (commits.select("repo_id", "sha", "kept.author_name", "kept.committed_at", F.explode("kept.paths").alias("f"))
+               .select("repo_id", "f.path", "sha", "f.change", "author_name", "committed_at")
+               .filter(F.col("path").isNotNull()))
+    return numbered_within(changes, ["repo_id", "path"], [
+        F.col("committed_at").desc_nulls_last(), F.col("sha").asc(), F.col("change").asc()], "position")
+
+
 # --------------------------------------------------------------------------- statuses and checks
 
 def combined_status(store: DataFrame) -> DataFrame:
@@ -238,8 +271,12 @@ def combined_status(store: DataFrame) -> DataFrame:
     return agg.select("repo_id", "sha", state.alias("state"), "total_count")
 
 
-def latest_check_runs(store: DataFrame) -> DataFrame:
-    """Most recent check run per (repo_id, head_sha, name) by completion time."""
+def latest_check_runs(store: DataFrame, name: str | None = None, status: str | None = None) -> DataFrame:
+    """Most recent check run per (repo_id, head_sha, name) by completion time.
+
+    ``name`` keeps the runs of one check, ``status`` those whose latest run is
+    'queued', 'in_progress' or 'completed'.
+    """
     schema = ("struct<check_run:struct<id:bigint,head_sha:string,name:string,status:string,"
               "conclusion:string,completed_at:string>>")
     runs = (store.filter(F.col("event") == "check_run")
@@ -253,8 +290,11 @@ def latest_check_runs(store: DataFrame) -> DataFrame:
                      F.col("received_at").alias("r"))
     keep = ["check_run_id", "status", "conclusion", "completed_at"]
     snap = F.struct(*[F.col(c).alias(c) for c in keep])
-    return (runs.groupBy("repo_id", "head_sha", "name").agg(F.max_by(snap, order).alias("_s"))
-            .select("repo_id", "head_sha", "name", *[F.col("_s").getField(c).alias(c) for c in keep]))
+    if name is not None:
+        runs = runs.filter(F.col("name") == name)
+    latest = (runs.groupBy("repo_id", "head_sha", "name").agg(F.max_by(snap, order).alias("_s"))
+              .select("repo_id", "head_sha", "name", *[F.col("_s").getField(c).alias(c) for c in keep]))
+    return latest if status is None else latest.filter(F.col("status") == status)
 
 
 def deployment_state(store: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.time import ts_literal
 from forgelake.operators import commits as C
 from forgelake.operators import graph as G
+from forgelake.operators import issues as I
 from forgelake.operators import listing as L
 from forgelake.operators import payloads as P
 from forgelake.operators import state as S
@@ -16,7 +17,7 @@ from forgelake.operators import webhooks as W
 from forgelake.operators.joins import broadcast_if_small
 from forgelake.operators.ordering import paginate as paginate_rows
 from forgelake.plans import common
-from forgelake.plans.params import ORG_ID, REPO_ID, USER_ID, WEBHOOK_SECRET
+from forgelake.plans.params import FIRST_DAY, LAST_DAY, ORG_ID, REPO_ID, USER_ID, WEBHOOK_SECRET
 from forgelake.sources.tables import read_table
 
 
@@ -179,6 +180,44 @@ def list_comments(spark: SparkSession, base: str) -> DataFrame:
         "comment_id", "issue_id", "user_login", "created_at", "updated_at", "position")
 
 
+def list_review_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Every pull request's review comments updated since a date, oldest first."""
+    comments = S.comments_of_kind(common.events(spark, base), "review")
+    return L.comments_since(comments, ts_literal("2019-01-05T00:00:00Z"), ["repo_id", "pull_number"]).select(
+        "comment_id", "repo_id", "pull_number", "user_login", "path", "body", "created_at", "updated_at", "position")
+
+
+def list_commit_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Every repository's commit comments updated since a date, oldest first."""
+    comments = S.comments_of_kind(common.events(spark, base), "commit").withColumnRenamed("parent", "commit_sha")
+    return L.comments_since(comments, ts_literal("2019-01-05T00:00:00Z"), ["repo_id"]).select(
+        "comment_id", "repo_id", "commit_sha", "user_login", "path", "body", "created_at", "updated_at", "position")
+
+
+def first_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Waiting time until someone else responds to an issue or pull request."""
+    return I.first_responses(common.events(spark, base))
+
+
+def issue_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Open issues per repository at the end of each day of the log."""
+    return I.issue_backlog(common.events(spark, base), FIRST_DAY, LAST_DAY)
+
+
+def user_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Issues that each user created, is assigned to or is mentioned in."""
+    events = common.stored_events(spark, base)
+    return I.user_issues(S.issue_state(events, also=("user_login", "body")), S.comment_state(events))
+
+
+def repo_state(spark: SparkSession, base: str) -> DataFrame:
+    """Current record of every repository."""
+    events = common.stored_events(spark, base)
+    return L.repository_records(
+        L.repositories(events), G.fork_network(events), S.current_stargazers(events, _webhook_store(spark, base)),
+        S.issue_state(events), S.pull_request_state(events), ST.language_bytes(read_table(spark, base, "repo_files")))
+
+
 def commit_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Commit rows of a repository pushed in a time range."""
     rows = C.commit_lookup(common.commits(spark, base), repo_id=REPO_ID,
@@ -243,7 +282,7 @@ def text_matches(spark: SparkSession, base: str) -> DataFrame:
 
 def site_totals(spark: SparkSession, base: str) -> DataFrame:
     """Site-wide totals visible in the event log, as one row."""
-    events = common.events(spark, base)
+    events = common.stored_events(spark, base)
     issues = S.issue_state(events)
     pulls = S.pull_request_state(events)
     comments = S.comment_state(events)
@@ -274,6 +313,12 @@ def compare_commits(spark: SparkSession, base: str) -> DataFrame:
                              read_table(spark, base, "commit_changes"))
 
 
+def merge_bases(spark: SparkSession, base: str) -> DataFrame:
+    """Where the histories of requested commit pairs part."""
+    return G.merge_bases(read_table(spark, base, "compare_requests"), read_table(spark, base, "commit_parents"),
+                         read_table(spark, base, "commit_changes"))
+
+
 def release_state(spark: SparkSession, base: str) -> DataFrame:
     """Latest snapshot of every release seen in release events."""
     return S.entity_state(common.events(spark, base), ["ReleaseEvent"], "release").select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.operators import commits as C
 from forgelake.operators import envelope as E
+from forgelake.session import scratch_path
 from forgelake.sources.tables import read_table
 
 
@@ -33,6 +34,13 @@ def events(spark: SparkSession, base: str) -> DataFrame:
     return E.event_store(archive_lines(spark, base))
 
 
+def stored_events(spark: SparkSession, base: str) -> DataFrame:
+    """The event store written out once, for jobs that read it several times."""
+    path = scratch_path(spark, "events")
+    events(spark, base).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def commits(spark: SparkSession, base: str) -> DataFrame:
     """The commits table extracted from the event store under ``base``."""
     return C.extract_commits(events(spark, base))

@@ -13,6 +13,7 @@ USER_ID = 5100002
 WINDOW_START = "2019-01-01T00:00:00Z"
 WINDOW_END = "2019-01-15T00:00:00Z"
 AS_OF = date(2019, 1, 15)
+FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2019, 1, 14)
 MANIFEST_START = datetime(2019, 1, 1, 0, tzinfo=timezone.utc)
 MANIFEST_END = datetime(2019, 1, 15, 0, tzinfo=timezone.utc)
 

@@ -36,6 +36,11 @@ def weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     return ST.weekly_totals(_changes(spark, base))
 
 
+def contributor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Authors of each monthly cohort who commit again in later months."""
+    return ST.contributor_retention(_changes(spark, base))
+
+
 def code_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Weekly additions and deletions per repository."""
     return ST.code_frequency(_changes(spark, base)).select("repo_id", "week", "additions", "deletions")

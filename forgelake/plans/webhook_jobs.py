@@ -77,3 +77,8 @@ def current_team_members(spark: SparkSession, base: str) -> DataFrame:
 def label_state(spark: SparkSession, base: str) -> DataFrame:
     """Current labels per repository."""
     return W.label_state(W.webhook_store(_deliveries(spark, base), WEBHOOK_SECRET))
+
+
+def file_history(spark: SparkSession, base: str) -> DataFrame:
+    """Pushed commits that touched each file path, newest first."""
+    return W.file_history(W.webhook_store(read_table(spark, base, "webhook_deliveries"), WEBHOOK_SECRET))

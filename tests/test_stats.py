@@ -117,3 +117,12 @@ def test_decode_contents(spark):
     assert out["b"] == ("bad_base64", None, None)
     assert out["c"] == ("ok", "plain", 5) and out["d"] == ("ok", "plain", 5)
     assert out["e"][0] == out["f"][0] == "unsupported_encoding"
+
+
+def test_contributor_retention_by_monthly_cohort(spark):
+    rows = [(1, str(i), login, dt.datetime(y, m, 5, tzinfo=dt.timezone.utc)) for i, (login, y, m) in enumerate([
+        ("ann", 2018, 11), ("ann", 2018, 11), ("ann", 2019, 1), ("bob", 2018, 11), ("Bob", 2019, 1), (None, 2018, 10)])]
+    changes = spark.createDataFrame([*rows, rows[0]], "repo_id bigint, sha string, author_login string, committed_at timestamp")
+    out = {(str(r["cohort"]), r["months_later"]): (r["authors"], r["cohort_size"], r["share"])
+           for r in ST.contributor_retention(changes).collect()}
+    assert out == {("2018-11-01", 0): (2, 2, 1.0), ("2018-11-01", 2): (1, 2, 0.5), ("2019-01-01", 0): (1, 1, 1.0)}

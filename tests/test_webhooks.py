@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import json
 
 import pytest
 
@@ -141,3 +142,19 @@ def test_label_state_latest_delivery_decides(spark):
         ("d", "label", "LabelEvent", t(3), 1, "u", '{"action":"deleted","label":{"id":2,"name":"x","color":"blue"}}'),
     ], schema)
     assert [(r["label_id"], r["name"]) for r in W.label_state(store).collect()] == [(1, "defect")]
+
+
+def test_file_history_counts_a_commit_once_and_reads_both_time_forms(spark):
+    def push(day, delivery, *commits):
+        return (delivery, "push", 1, dt.datetime(2019, 1, day, tzinfo=dt.timezone.utc), json.dumps({"commits": commits}))
+
+    store = spark.createDataFrame([
+        push(2, "d2", {"id": "s1", "timestamp": 1546300800, "added": ["late"]}),
+        push(1, "d1", {"id": "s1", "timestamp": 1546300800, "added": ["a", "a"], "modified": None, "author": {"name": " Ann "}},
+             {"id": "s2", "timestamp": "2019-01-01T02:00:00+01:00", "modified": ["a"], "removed": ["b"]},
+             {"id": "s3", "timestamp": "1546300800", "modified": ["a", None]}, {"id": None, "added": ["a"]}),
+        push(3, "d3")], "delivery_id string, event string, repo_id bigint, received_at timestamp, payload string")
+    out = sorted((r["path"], r["position"], r["sha"], r["change"], r["author_name"], r["committed_at"] is None)
+                 for r in W.file_history(store).collect())
+    assert out == [("a", 1, "s2", "modified", None, False), ("a", 2, "s1", "added", " Ann ", False),
+                   ("a", 3, "s3", "modified", None, True), ("b", 1, "s2", "removed", None, False)]
