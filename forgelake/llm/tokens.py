@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces whose tokens a Python worker keeps; others are encoded again when they come again.
-KEPT_PIECES = 500_000
-BATCH_BYTES = 4 << 20
+KEPT_PIECES = 250_000
+#: Text that a task holds as words at a time; a longer text is held alone.
+BATCH_BYTES = 1 << 20
+#: Pieces handed to the tokenizer at a time, whose results are large beside the ids taken from them.
+ENCODED_BYTES = 64 << 10
 
 
 @lru_cache(maxsize=2)
@@ -49,7 +52,7 @@ class PieceEncoder:
         for p in new:
             batch.append(p)
             size += len(p)
-            if size >= BATCH_BYTES:
+            if size >= ENCODED_BYTES:
                 fresh.update(self._encode(batch))
                 batch, size = [], 0
         fresh.update(self._encode(batch))
