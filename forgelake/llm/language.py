@@ -39,34 +39,35 @@ def _grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """``words`` and ``grams`` map to a vector of log probabilities, one per language."""
+    """``words`` and ``grams`` map to rows of log probabilities, with a column per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
+    words: dict[str, int]
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
     longest: int
 
     def word_score(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.word_scores[known]
         for n in range(self.longest, 0, -1):
             found = [g for g in map(self.grams.get, _grams(word, n)) if g is not None]
             if found:  # the mean keeps a long unseen word from outweighing known ones
-                return np.mean(found, axis=0)
-        return self.unseen
+                return self.gram_scores[found].mean(axis=0)
+        return np.zeros(len(self.languages))
 
 
-def _tables(counts: dict[str, Counter], languages: list[str], least: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies of everything seen ``least`` times in some language."""
+def _tables(counts: dict[str, Counter], languages: list[str], least: int) -> tuple[dict[str, int], np.ndarray]:
+    """Row numbers and smoothed log frequencies of everything seen ``least`` times in some language."""
     kept = sorted({k for c in counts.values() for k, n in c.items() if n >= least})
     columns = []
     for lang in languages:
         own = counts[lang]
         total = sum(own.values()) + 0.5 * (len(kept) + 1)
         columns.append([math.log((own.get(k, 0) + 0.5) / total) for k in kept])
-    return dict(zip(kept, np.array(columns).T.reshape(len(kept), len(languages)), strict=True))
+    return {k: i for i, k in enumerate(kept)}, np.array(columns).T.reshape(len(kept), len(languages))
 
 
 def fit(labelled: DataFrame, sample_rows: int = 8_000, least: int = 3, longest: int = 4,
@@ -103,8 +104,7 @@ def fit(labelled: DataFrame, sample_rows: int = 8_000, least: int = 3, longest:
                 for g in _grams(word, size):
                     grams[code][g] += n
     languages = sorted(words)
-    return LanguageModel(languages, _tables(words, languages, least), _tables(grams, languages, least),
-                         np.zeros(len(languages)), longest)
+    return LanguageModel(languages, *_tables(words, languages, least), *_tables(grams, languages, least), longest)
 
 
 class _Predictor:
