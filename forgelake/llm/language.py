@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.tokens import text_groups
+from forgelake.llm.tokens import piece_encoder, text_groups
 
 _WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -111,6 +111,7 @@ class _Predictor:
     """Scores texts and keeps the scores of words that come again."""
 
     def __init__(self, model: LanguageModel):
+        piece_encoder.cache_clear()  # a reused worker may still hold the pieces of an earlier job
         self.model, self.numbers = model, {}
         self.table = np.zeros((1024, len(model.languages)))
 
