@@ -75,3 +75,19 @@ def test_broadcast_only_below_the_bound(spark):
     assert "BroadcastHashJoin" in plan_small or "BroadcastExchange" in plan_small
     assert facts.join(broadcast_if_small(big, 20), "k").count() == 1000
     assert plan_big.count("BroadcastExchange") <= plan_small.count("BroadcastExchange")
+
+
+def test_pull_requests_sort_both_ways_with_ties_by_id(spark):
+    pulls = spark.createDataFrame(
+        [(1, 7, "open", "main", "a", 10, 50, 3), (2, 7, "open", "main", "b", 10, 40, 9), (3, 7, "closed", "main", "c", 20, 60, 0),
+         (4, 7, "open", "dev", "d", None, None, None), (5, 8, "open", "main", "a", 1, 1, 1)],
+        "pr_id bigint, repo_id bigint, state string, base_ref string, head_ref string, created_at int, updated_at int, comments int")
+
+    def listed(**options):
+        return [r["pr_id"] for r in L.list_pulls(pulls, 7, **options).orderBy("position").collect()]
+
+    assert listed() == [3, 2, 1, 4]
+    assert listed(direction="asc") == [1, 2, 3, 4]
+    assert listed(sort="updated", state="open") == [1, 2, 4]
+    assert listed(sort="popularity", base="main") == [2, 1, 3]
+    assert listed(sort="long-running", state="all", head="d") == [4]

@@ -158,3 +158,21 @@ def test_file_history_counts_a_commit_once_and_reads_both_time_forms(spark):
                  for r in W.file_history(store).collect())
     assert out == [("a", 1, "s2", "modified", None, False), ("a", 2, "s1", "added", " Ann ", False),
                    ("a", 3, "s3", "modified", None, True), ("b", 1, "s2", "removed", None, False)]
+
+
+def test_latest_check_run_by_completion_then_id(spark):
+    def run(i, name, status, done):  # made up for the test
+        body = {"check_run": {"id": i, "head_sha": "s", "name": name, "status": status, "conclusion": None, "completed_at": done}}
+        return ("check_run", 7, json.dumps(body), i)
+
+    store = spark.createDataFrame(
+        [run(1, "build", "completed", "2024-01-02T00:00:00Z"), run(2, "build", "completed", "2024-01-02T00:00:00Z"),
+         run(3, "build", "queued", None), run(4, "lint", "in_progress", None), ("push", 7, "{}", 5)],
+        "event string, repo_id bigint, payload string, received_at bigint")
+
+    def latest(**options):
+        return {r["name"]: r["check_run_id"] for r in W.latest_check_runs(store, **options).collect()}
+
+    assert latest() == {"build": 2, "lint": 4}
+    assert latest(name="build") == {"build": 2}
+    assert latest(status="in_progress") == {"lint": 4}
