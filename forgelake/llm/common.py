@@ -25,6 +25,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` with a number for each row; returns it and the column's name, which no other column has."""
+    key = "row_key"
+    while key in map(str.lower, df.columns):
+        key += "_"
+    return written(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
 def part_of(column: Column, parts: int) -> Column:
     """CRC-32 of a value as text, modulo ``parts``: a stable fold number (null for null)."""
     return F.crc32(column.cast("string").cast("binary")) % parts

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.common import written
+from forgelake.llm.common import numbered_rows, written
 from forgelake.llm.tokens import text_groups
 
 SEED_WORDS = 5
@@ -76,17 +76,17 @@ def _numbered(text: np.ndarray, at: np.ndarray, value: np.ndarray) -> np.ndarray
 
 
 def find_seeds(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos`` (word number) and ``seed`` of every seed of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id``, ``turn``, ``pos`` (word number) and ``seed`` of every seed of ``docs`` (``doc_id``, ``turn``, ``text``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_groups(batch):
                 text, pos, value = seeds_of(*word_hashes(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text)), pa.array(pos, pa.int32()), pa.array(value.view(np.int64))],
-                    ["doc_id", "pos", "seed"])
+                    [*(part.column(c).take(pa.array(text)) for c in ("doc_id", "turn")), pa.array(pos, pa.int32()), pa.array(value.view(np.int64))],
+                    ["doc_id", "turn", "pos", "seed"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, pos int, seed long")
+    return docs.select("doc_id", "turn", "text").mapInArrow(find, "doc_id long, turn long, pos int, seed long")
 
 
 def collinear_chains(links: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
@@ -211,10 +211,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     no part; rows with the same id are one document, which is not compared with
     itself.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
+    own_id = F.col(doc_id).cast("long")
+    return _repeats(docs.select(own_id.alias("doc_id"), own_id.alias("turn"), F.col(text).alias("text")), least_words, similarity)
+
+
+def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """``repeated_passages`` of ``docs`` (``doc_id``, ``turn``, ``text``); a smaller ``turn``, then a smaller id, is earlier."""
+    docs = docs.where("doc_id is not null and text is not null")
     seeds = written(find_seeds(docs), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("last_id"))
-             .where("last_id > first.doc_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos")))
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("turn", "doc_id", "pos")).alias("first"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+             .where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos")))
     linked = (seeds.join(first, "seed").where("doc_id <> first_id").groupBy("doc_id", "first_id")
               .agg(F.collect_list(F.struct("pos", "first_pos")).alias("links")).where(F.size("links") > 1))
     spans = written(_chains(linked), "chains")
@@ -260,14 +266,18 @@ def without_repeats(docs: DataFrame, least_words: int = 50, similarity: float =
     """Cut repeated passages out of all documents but the first that holds them.
 
     Documents that nothing is left of go; the others keep their columns, with
-    ``n_chars`` following the text where there is such a column.
+    ``n_chars`` following the text where there is such a column.  Every row is
+    a document of its own, also with a repeated or null id; null ids come last.
     """
-    found = repeated_passages(docs, least_words, similarity).groupBy(F.col("doc_id").alias("cut_id")).agg(
+    names = docs.columns
+    docs, key = numbered_rows(docs, "keyed-documents")
+    turn = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    found = _repeats(docs.select(F.col(key).alias("doc_id"), turn.alias("turn"), "text"), least_words, similarity).groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.collect_list(F.struct("start", "n_words")).alias("spans"))
     found = written(found, "repeats")
     cut = F.udf(lambda text, spans: cut_words(text, [(s["start"], s["n_words"]) for s in spans]) if text else text, "string")
-    joined = docs.join(found, docs["doc_id"] == found["cut_id"], "left")
-    columns = {c: docs[c] for c in docs.columns}
+    joined = docs.join(found, docs[key] == found["cut_id"], "left")
+    columns = {c: docs[c] for c in names}
     untouched = joined.where(found["spans"].isNull()).select(*columns.values())
     columns["text"] = cut(docs["text"], found["spans"]).alias("text")
     touched = joined.where(found["spans"].isNotNull()).select(*columns.values()).where("text <> ''")

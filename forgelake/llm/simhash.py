@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.common import written
+from forgelake.llm.common import numbered_rows, written
 from forgelake.llm.components import connected_components
 from forgelake.llm.tokens import text_groups
 
@@ -169,10 +169,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, doc_id
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; columns stay as they are.
+    """Keep the row with the smallest id of every near-duplicate group; columns stay as they are.
 
-    Rows that share an id are one document and stay or go together.
+    Rows are told apart by a key of their own, so repeated and null ids do not
+    tie texts together.  A null id comes after all others.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    copies = written(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
+    docs, key = numbered_rows(docs, "keyed-documents")
+    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(docs.select(ranked.alias("doc_id"), "text"), shingle, distance)
+    copies = written(groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("copy")), "near-copies")
+    return docs.join(copies, docs[key] == copies["copy"], "left_anti").drop(key)

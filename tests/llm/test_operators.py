@@ -223,3 +223,14 @@ def test_archives_convert_and_read_back(spark, tmp_dir, version):
     assert rows[0]["payload"] == body.split(b"\r\n\r\n", 1)[1] and rows[0]["url"] == "http://a.example/x y"
     with pytest.raises(web_archives.BadArchive):
         list(web_archives.arc_records(content[:-30], "f.arc"))
+
+
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    a, b, c = (" ".join(words(seed, 120, 5_000)) for seed in (61, 62, 63))
+    docs = docs_of(spark, [(3, b), (5, b), (5, a), (9, a), (None, a), (None, c), (None, c)])
+    kept = simhash.one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(3, b), (5, a), (0, c)])
+    clean = " ".join(words(64, 120, 5_000))
+    cut = passages.without_repeats(docs_of(spark, [(1, a), (2, a + " end"), (2, clean), (None, b), (None, clean + " last")]))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in cut.collect()) == sorted([(1, a), (2, "end"), (2, clean), (0, b), (0, "last")])
