@@ -6,7 +6,9 @@ Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@F.pandas_udf("long")
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda own: zlib.crc32(own.astype("<u4").tobytes()))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(part_of(F.col("doc_id"), folds) == fold, F.lit(False))
 
@@ -43,8 +51,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """All documents, tokenised and packed into sequences of 2048 tokens."""
-    return packing.packed_documents(documents(spark, base), tokenizer_file("word_bpe_49k.json"))
+    """All documents, tokenised and packed into sequences of 2048 tokens, with a digest of each piece's tokens."""
+    packed = packing.packed_documents(documents(spark, base), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:

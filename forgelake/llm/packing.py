@@ -9,7 +9,6 @@ of the others.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -49,9 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separato
     """Cut every tokenised document, closed by ``separator_id``, into pieces of ``capacity`` tokens.
 
     ``tokenizer``: file of a tokenizer that drops white space.  Columns:
-    ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32`` (of
-    the ids as little-endian 32-bit numbers); only a last piece is shorter
-    than ``capacity``.  A null or empty text is the separator alone.  Every row
+    ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (the
+    tokens); only a last piece is shorter than ``capacity``.  A null or empty text is the separator alone.  Every row
     gives its own pieces, also with a repeated or null id.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -63,22 +61,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separato
             for part, texts in text_groups(batch):
                 words = [spaced_pieces(t) for t in texts]
                 ids = encoder.of(set().union(*words))
-                row, piece, length, crc = [], [], [], []
+                row, piece, length, streams = [], [], [], []
                 for i, own in enumerate(words):
                     stream = b"".join([*map(ids.__getitem__, own), end])
+                    streams.append(stream)
                     for k, at in enumerate(range(0, len(stream), width)):
-                        cut_out = stream[at:at + width]
                         row.append(i)
                         piece.append(k)
-                        length.append(len(cut_out) // 4)
-                        crc.append(zlib.crc32(cut_out))
+                        length.append(min(len(stream) - at, width) // 4)
+                tokens = pa.array(np.frombuffer(b"".join(streams), "<i4"))
+                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                     pa.array([k * capacity for k in piece], pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                     pa.array([k * capacity for k in piece], pa.int64()), pa.array(length, pa.int64()), pa.ListArray.from_arrays(ends, tokens)],
+                    ["doc_id", "piece", "start", "length", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids array<int>")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -196,5 +195,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 20_00
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(written(token_pieces(docs, tokenizer, capacity), "token-pieces"), capacity)
+    """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack_pieces``.
+
+    A sequence is the ``ids`` of its pieces in the order of ``offset``.
+    """
+    pieces = written(token_pieces(docs, tokenizer, capacity).withColumn("piece_row", F.monotonically_increasing_id()), "token-pieces")
+    # Only lengths are needed to pack; the tokens meet their places afterwards.
+    places = written(pack_pieces(pieces.select("piece_row", "length"), capacity).drop("length"), "piece-places")
+    return pieces.join(places, "piece_row").drop("piece_row")

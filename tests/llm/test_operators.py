@@ -234,3 +234,12 @@ def test_rows_that_share_an_id_are_judged_alone(spark):
     clean = " ".join(words(64, 120, 5_000))
     cut = passages.without_repeats(docs_of(spark, [(1, a), (2, a + " end"), (2, clean), (None, b), (None, clean + " last")]))
     assert sorted((r["doc_id"] or 0, r["text"]) for r in cut.collect()) == sorted([(1, a), (2, "end"), (2, clean), (0, b), (0, "last")])
+
+
+def test_packed_sequences_hold_the_tokens_of_whole_texts(spark, odd):
+    path = tokenizer("word_bpe_49k.json")
+    whole = tokens.load_tokenizer(path)
+    packed = packing.packed_documents(odd, path, capacity=64).where("doc_id in (1, 5)").orderBy("doc_id", "piece").collect()
+    text = odd.where("doc_id = 5").first()["text"]
+    assert [i for r in packed for i in r["ids"]] == [0, *whole.encode(text, add_special_tokens=False).ids, 0]
+    assert all(len(r["ids"]) == r["length"] for r in packed)
