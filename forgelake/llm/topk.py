@@ -10,6 +10,7 @@ annulus outwards and stops where the triangle inequality rules the rest out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,17 +100,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, factor: int = 64, p
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``; ties go to
     the smaller id.  Vectors that are null, empty or hold null or non-finite
-    components take no part, nor do null ids and vectors shorter than the
-    longest.  Repeated rows count once; rows with the query's id are its own.
-    Pivots come from a hash sample of about ``sample_rows`` rows; every row is indexed.
+    components take no part, nor do null ids.  Vectors of each length are
+    searched among themselves.  Repeated rows count once; rows with the query's
+    id are its own.  Pivots come from a hash sample of about ``sample_rows``
+    rows of a length; every row is indexed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), scaled(F.col(embedding), factor).alias("v"), is_query.alias("asks"))
-    rows = rows.where("vec_id is not null and v is not null")
-    width = rows.agg(F.max(F.size("v"))).first()[0]
-    if width is None:
-        return spark.createDataFrame([], RESULT)
-    rows = written(rows.where(F.size("v") == width), "scaled-vectors")
+    rows = written(rows.where("vec_id is not null and v is not null"), "scaled-vectors")
+    # A length without a query, or with one row only, has no results.
+    lengths = rows.groupBy(F.size("v").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("asked")).where("n > 1 and asked")
+    found = [_top_k_of_length(rows.where(F.size("v") == r["width"]), r["width"], k, pivots, sample_rows) for r in lengths.collect()]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], RESULT)
+
+
+def _top_k_of_length(rows: DataFrame, width: int, k: int, pivots: int, sample_rows: int) -> DataFrame:
+    """``top_k`` of scaled vectors (``vec_id``, ``v``, ``asks``) that all have ``width`` components."""
     square = F.aggregate("v", F.lit(0).cast("long"), lambda total, x: total + x.cast("long") * x)
     total, longest = rows.agg(F.count(F.lit(1)), F.max(square)).first()
     share = min(1.0, sample_rows / total)

@@ -243,3 +243,9 @@ def test_packed_sequences_hold_the_tokens_of_whole_texts(spark, odd):
     text = odd.where("doc_id = 5").first()["text"]
     assert [i for r in packed for i in r["ids"]] == [0, *whole.encode(text, add_special_tokens=False).ids, 0]
     assert all(len(r["ids"]) == r["length"] for r in packed)
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10 + i, [float(i), 0.0, 1.0]) for i in range(3)] + [(20, [1.0] * 9)]
+    got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=2, factor=1).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 1, 1), (0, 2, 2, 1), (10, 1, 11, 1), (10, 2, 12, 1)]
