@@ -156,13 +156,21 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Keep the rows whose ``text`` is in some language of the model; columns stay as they are."""
+    """Keep the rows whose ``text`` is in some language of the model; columns stay as they are.
+
+    A model without languages, fitted on rows without labels, can tell nothing
+    apart: every text that holds a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = _Predictor(shared.value)
         for batch in batches:
             for part, texts in text_groups(batch):
-                yield part.filter(pa.array([predictor.predict(t)[0] != UNDETERMINED for t in texts], pa.bool_()))
+                if shared.value.languages:
+                    kept = [predictor.predict(t)[0] != UNDETERMINED for t in texts]
+                else:
+                    kept = [bool(letters(t)) for t in texts]
+                yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

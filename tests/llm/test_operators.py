@@ -249,3 +249,8 @@ def test_vectors_of_each_length_are_searched_among_themselves(spark):
     rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10 + i, [float(i), 0.0, 1.0]) for i in range(3)] + [(20, [1.0] * 9)]
     got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=2, factor=1).collect()
     assert sorted(tuple(r) for r in got) == [(0, 1, 1, 1), (0, 2, 2, 1), (10, 1, 11, 1), (10, 2, 12, 1)]
+
+
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = docs_of(spark, [(1, "Some words"), (2, "!? 12"), (3, None), (4, "mehr Text")]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in language.with_language(docs, language.fit(docs)).collect()} == {1, 4}
