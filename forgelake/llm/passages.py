@@ -5,6 +5,11 @@ order.  Each seed is linked only to its first document, so a passage in many
 documents costs one link each.  The links between two documents are chained
 with gap costs through a Fenwick tree, and every chain is aligned word by
 word, which lets a passage differ here and there.
+
+The first document of a seed need not hold the rest of a passage.  Exact
+repeats are therefore also looked up as a whole: where a longer word sequence
+recurs, every sequence of the least length around it is linked to its own
+first document.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.llm.common import numbered_rows, written
@@ -26,7 +31,6 @@ SEED_WORDS = 5
 WINDOW = 12  # of so many neighbouring word sequences, the one with the smallest hash is a seed
 NEARBY = 100  # words between repeats of a seed that count as one run
 GAP_COST = 0.05  # per word between two seeds of a chain, on either side
-MARGIN = 24  # words around a chain in which its ends are looked for
 LEAST_CHAIN = 20  # words from the first seed to the last of a chain worth aligning
 _WORD = re.compile("[^ \t\n\v\f\r]+")
 SPAN = "doc_id, first_id, start, end, first_start, first_end"
@@ -42,20 +46,26 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[at], sizes
 
 
-def seeds_of(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and value of every seed; texts too short for one window have none."""
-    n = len(hashes) - SEED_WORDS + 1
-    if n < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def sequence_values(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit value for every ``length`` neighbouring words."""
+    n = max(len(hashes) - length + 1, 0)
     value = np.zeros(n, dtype=np.uint64)
-    for i in range(SEED_WORDS):
+    for i in range(length if n else 0):
         value = value * np.uint64(0x9E3779B97F4A7C15) + hashes[i:n + i]
-    value = (value ^ (value >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    least = np.lib.stride_tricks.sliding_window_view(value, WINDOW).argmin(axis=1) + np.arange(n - WINDOW + 1)
+    return (value ^ (value >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def seeds_of(hashes: np.ndarray, sizes: np.ndarray, length: int = SEED_WORDS,
+             window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word position and value of every seed; texts too short for one window have none."""
+    value = sequence_values(hashes, length)
+    if len(value) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(value, window).argmin(axis=1) + np.arange(len(value) - window + 1)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    whole = text[:len(least)] == text[WINDOW + SEED_WORDS - 2:]
+    whole = text[:len(least)] == text[window + length - 2:]
     at = np.unique(least[whole])
-    return text[at], at - (np.cumsum(sizes) - sizes)[text[at]], _numbered(text[at], at, value[at])
+    return text[at], at - (np.cumsum(sizes) - sizes)[text[at]], value[at]
 
 
 def _numbered(text: np.ndarray, at: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -75,18 +85,70 @@ def _numbered(text: np.ndarray, at: np.ndarray, value: np.ndarray) -> np.ndarray
     return out
 
 
-def find_seeds(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``turn``, ``pos`` (word number) and ``seed`` of every seed of ``docs`` (``doc_id``, ``turn``, ``text``)."""
+def _long_seed(least_words: int) -> tuple[int, int]:
+    """Words and window of the long seeds: every ``least_words`` neighbouring words hold one."""
+    length = max(3 * least_words // 5, 1)
+    return length, least_words - length + 1
+
+
+def find_seeds(docs: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id``, ``turn``, ``pos`` (word number), ``seed`` and ``long`` of every seed of ``docs`` (``doc_id``, ``turn``, ``text``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_groups(batch):
-                text, pos, value = seeds_of(*word_hashes(texts))
+                hashes, sizes = word_hashes(texts)
+                for long in (False, True):
+                    text, pos, value = seeds_of(hashes, sizes, *(_long_seed(least_words) if long else ()))
+                    value = value if long else _numbered(text, pos, value)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part.column(c).take(pa.array(text)) for c in ("doc_id", "turn")), pa.array(pos, pa.int32()),
+                         pa.array(value.view(np.int64)), pa.array([long] * len(pos), pa.bool_())],
+                        ["doc_id", "turn", "pos", "seed", "long"])
+
+    return docs.select("doc_id", "turn", "text").mapInArrow(find, "doc_id long, turn long, pos int, seed long, long boolean")
+
+
+def _first_places(seeds: DataFrame) -> DataFrame:
+    """``seed``, ``first_id`` and ``first_pos`` of the seeds that several documents hold."""
+    found = seeds.groupBy("seed").agg(F.min(F.struct("turn", "doc_id", "pos")).alias("first"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    return found.where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos"))
+
+
+def _exact_repeats(docs: DataFrame, seeds: DataFrame, least_words: int) -> DataFrame:
+    """Runs of words that an earlier document holds unchanged; ``seeds``: the long ones.
+
+    Each sequence of ``least_words`` words is linked to the first document
+    with all of it; links that follow each other are one run.
+    """
+    _, window = _long_seed(least_words)
+    wanted = seeds.join(_first_places(seeds).select("seed"), "seed").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("pos").alias("found"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_groups(batch):
+                hashes, sizes = word_hashes(texts)
+                value, start, row, at = sequence_values(hashes, least_words), 0, [], []
+                for i, (found, size) in enumerate(zip(part.column("found").to_pylist(), sizes.tolist(), strict=True)):
+                    own = np.unique(np.subtract.outer(np.array(found, np.int64), np.arange(window)))
+                    own = own[(own >= 0) & (own <= size - least_words)]
+                    row.append(np.full(len(own), i))
+                    at.append((own, value[start + own]))
+                    start += size
+                pos, values = map(np.concatenate, zip(*at, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(pa.array(text)) for c in ("doc_id", "turn")), pa.array(pos, pa.int32()), pa.array(value.view(np.int64))],
-                    ["doc_id", "turn", "pos", "seed"])
+                    [*(part.column(c).take(pa.array(np.concatenate(row))) for c in ("doc_id", "turn")),
+                     pa.array(pos, pa.int32()), pa.array(values.view(np.int64))], ["doc_id", "turn", "pos", "seed"])
 
-    return docs.select("doc_id", "turn", "text").mapInArrow(find, "doc_id long, turn long, pos int, seed long")
+    sequences = written(docs.join(wanted, docs["doc_id"] == wanted["id"]).select("doc_id", "turn", "text", "found")
+                        .mapInArrow(cut, "doc_id long, turn long, pos int, seed long"), "repeated-sequences")
+    linked = (sequences.join(_first_places(sequences), "seed").where("doc_id <> first_id")
+              .select("doc_id", "first_id", "pos", (F.col("first_pos") - F.col("pos")).alias("shift")))
+    in_turn = Window.partitionBy("doc_id", "first_id", "shift").orderBy("pos")
+    runs = (linked.withColumn("run", F.col("pos") - F.dense_rank().over(in_turn)).groupBy("doc_id", "first_id", "shift", "run")
+            .agg(F.min("pos").cast("long").alias("start"), (F.max("pos") - F.min("pos") + least_words).cast("long").alias("n_words")))
+    return runs.select("doc_id", "start", "n_words", F.col("first_id").alias("source_id"), (F.col("start") + F.col("shift")).alias("source_start"),
+                       F.col("n_words").alias("source_words"), F.lit(1.0).alias("similarity"))
 
 
 def collinear_chains(links: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
@@ -141,8 +203,8 @@ def _chains(linked: DataFrame) -> DataFrame:
     return linked.mapInArrow(chained, " long, ".join(SPAN.split(", ")) + " long")
 
 
-def _region_words(docs: DataFrame, regions: DataFrame) -> DataFrame:
-    """Hashes of the words in each region and its margins: ``id``, ``a``, ``b``, ``left`` (first word held), ``words``."""
+def _region_words(docs: DataFrame, regions: DataFrame, margin: int) -> DataFrame:
+    """Hashes of the words in each region and ``margin`` words around it: ``id``, ``a``, ``b``, ``left`` (first word held), ``words``."""
     wanted = regions.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +216,8 @@ def _region_words(docs: DataFrame, regions: DataFrame) -> DataFrame:
                     own = (hashes[start:start + size] >> np.uint64(32)).astype("<u4")
                     start += size
                     for s in spans:
-                        left = max(s["a"] - MARGIN, 0)
-                        rows.append((doc, s["a"], s["b"], left, own[left:s["b"] + MARGIN].tobytes()))
+                        left = max(s["a"] - margin, 0)
+                        rows.append((doc, s["a"], s["b"], left, own[left:s["b"] + margin].tobytes()))
                 kinds = [pa.int64()] * 4 + [pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["id", "a", "b", "left", "words"])
@@ -218,16 +280,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
 def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """``repeated_passages`` of ``docs`` (``doc_id``, ``turn``, ``text``); a smaller ``turn``, then a smaller id, is earlier."""
     docs = docs.where("doc_id is not null and text is not null")
-    seeds = written(find_seeds(docs), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("turn", "doc_id", "pos")).alias("first"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-             .where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos")))
-    linked = (seeds.join(first, "seed").where("doc_id <> first_id").groupBy("doc_id", "first_id")
+    found = written(find_seeds(docs, least_words), "seeds")
+    seeds = found.where("not long")
+    linked = (seeds.join(_first_places(seeds), "seed").where("doc_id <> first_id").groupBy("doc_id", "first_id")
               .agg(F.collect_list(F.struct("pos", "first_pos")).alias("links")).where(F.size("links") > 1))
     spans = written(_chains(linked), "chains")
 
     own = spans.select(F.col("doc_id").alias("id"), F.col("start").alias("a"), F.col("end").alias("b"))
     there = spans.select(F.col("first_id").alias("id"), F.col("first_start").alias("a"), F.col("first_end").alias("b"))
-    words = written(_region_words(docs, own.union(there)), "chain-words")
+    # A chain's ends are looked for within ``least_words``; what runs on unchanged for longer is an exact repeat.
+    words = written(_region_words(docs, own.union(there), least_words), "chain-words")
     here = words.toDF("doc_id", "start", "end", "left", "words")
     there = words.toDF("first_id", "first_start", "first_end", "first_left", "first_words")
     pairs = spans.join(here, ["doc_id", "start", "end"]).join(there, ["first_id", "first_start", "first_end"])
@@ -245,8 +307,13 @@ def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(alike)], names)
 
     names = ["doc_id", "start", "n_words", "source_id", "source_start", "source_words", "similarity"]
-    return pairs.select(*SPAN.split(", "), "left", "first_left", "words", "first_words").mapInArrow(
-        aligned, ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)).distinct()
+    near = written(pairs.select(*SPAN.split(", "), "left", "first_left", "words", "first_words").mapInArrow(
+        aligned, ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)).distinct(), "aligned-passages")
+    exact = _exact_repeats(docs, found.where("long").drop("long"), least_words)
+    held = near.select(F.col("doc_id").alias("id"), F.col("source_id").alias("source"), F.col("start").alias("a"), (F.col("start") + F.col("n_words")).alias("b"))
+    inside = ((F.col("doc_id") == F.col("id")) & (F.col("source_id") == F.col("source")) & (F.col("start") >= F.col("a"))
+              & (F.col("start") + F.col("n_words") <= F.col("b")))
+    return near.union(exact.join(held, inside, "left_anti"))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -254,3 +254,12 @@ def test_vectors_of_each_length_are_searched_among_themselves(spark):
 def test_unlabelled_texts_with_letters_stay(spark):
     docs = docs_of(spark, [(1, "Some words"), (2, "!? 12"), (3, None), (4, "mehr Text")]).withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in language.with_language(docs, language.fit(docs)).collect()} == {1, 4}
+
+
+def test_exact_repeats_are_found_where_their_parts_occur_earlier(spark):
+    a, b, long = words(71, 25, 9_000), words(72, 25, 9_000), words(73, 300, 9_000)
+    texts = [(1, a), (2, b), (3, a + b), (4, ["x", *a, *b]), *((10 + i, long[i * 30:i * 30 + 30]) for i in range(10)), (30, long), (31, [*long, "y"])]
+    docs = docs_of(spark, [(i, " ".join(t)) for i, t in texts])
+    got = [(r["doc_id"], r["start"], r["n_words"], r["source_id"], r["source_start"]) for r in passages.repeated_passages(docs).collect()]
+    assert (4, 1, 50, 3, 0) in got and (31, 0, 300, 30, 0) in got and {r[0] for r in got} == {4, 31}
+    assert {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).where("doc_id in (4, 31)").collect()} == {4: "x", 31: "y"}
