@@ -69,8 +69,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Language-model score of every document; a fifth of them is held out of training."""
     docs = documents(spark, base)
-    model, counts = scoring.fit(docs.where(~_held_out(5, 1)))
-    return scoring.score_texts(docs, model, counts).withColumn("held_out", _held_out(5, 1)).select(
+    fitted = scoring.fit(docs.where(~_held_out(5, 1)))
+    return scoring.score_texts(docs, *fitted).withColumn("held_out", _held_out(5, 1)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

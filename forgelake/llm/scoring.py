@@ -1,10 +1,10 @@
 """Language-model scores from quantised n-gram counts in a Bloom filter.
 
-Words and word pairs are counted over the training texts.  Counts are
-quantised on a log scale, and an n-gram enters the filter once for each level
-up to its own; probing level after level until one is missing gives the count
-back.  What workers hold is bounded: of ``N`` tokens, at most ``K`` different
-words can occur ``N / K`` times or more each.
+All words and word pairs of the training texts are counted and stay in tables.
+Workers hold the most frequent ones: words with exact counts, pairs in a Bloom
+filter with counts quantised on a log scale.  A pair enters the filter once for
+each level up to its own; probing level after level until one is missing gives
+the count back.  Whatever workers do not hold is looked up by a join.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ from forgelake.llm.common import written
 from forgelake.llm.tokens import text_groups
 
 END = b""  # closes every text; no word is empty
-FILTER_WORDS = 16_000_000  # most words in the filter
 EXACT_WORDS = 1_000_000  # most words whose exact counts workers hold; others are joined
-PAIRED_WORDS = 200_000  # most words whose pairs are counted, and most pairs in the filter
+FILTER_PAIRS = 2_000_000  # most pairs in the filter; others are joined
+FILTER_BITS = 32  # for each level of a pair; fewer let more unseen pairs pass as seen
 BASE = 1.3  # ratio of the counts on neighbouring levels
-DISCOUNT = 0.95  # share of a pair's count that it keeps; the rest backs off to single words
+DISCOUNT = 0.95  # weight of pair frequencies; single words have the rest
 FLUSH_ENTRIES = 1_000_000
 
 
@@ -88,16 +88,13 @@ def level_of(counts: np.ndarray, least: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """What workers need to score texts.  Arrays go by the numbers in ``frequent``; ``paired`` words come first."""
+    """What workers need to score texts.  ``counts`` goes by the numbers in ``frequent``."""
 
     total: int  # training tokens
     distinct: int
     filter: CountFilter
-    rare_count: float  # mean count of the words that the filter leaves out
     frequent: dict[bytes, int]
     counts: np.ndarray
-    paired: int
-    backoff: np.ndarray  # log10 weight of single-word probabilities after each paired word
 
     @property
     def scale(self) -> float:
@@ -126,156 +123,168 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(texts: DataFrame, words: dict[bytes, int], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, second word and count of every pair of ``words`` that occurs ``least`` times."""
-    width = len(words)
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+def word_numbers(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Different words, then for every token its word's number and that of the token before, and the tokens of each text.
+
+    A text starts after an end token.
+    """
+    tokens = [tokens_of(t) for t in texts]
+    words = list({END}.union(*tokens))
+    place = dict(zip(words, range(len(words)), strict=True))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, int(sizes.sum()))
+    before = np.roll(at, 1)
+    before[np.cumsum(sizes) - sizes] = place[END]
+    return words, at, before, sizes
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """The values that Spark's ``xxhash64`` gives."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``first``, ``second`` (word keys) and ``n`` of all neighbouring words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shared.value.get
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate([n for _, n in held])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["pair", "n"])
+            first, second, n = map(np.concatenate, zip(*held, strict=True))
+            _, index, at = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
+            total = np.bincount(at, weights=n).astype(np.int64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(first[index].view(np.int64)), pa.array(second[index].view(np.int64)), pa.array(total)], ["first", "second", "n"])
 
         for batch in batches:
             for _, group in text_groups(batch):
-                tokens = [number(END, -1), *(number(t, -1) for text in group for t in tokens_of(text))]
-                ids = np.array(tokens, dtype=np.int64)
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                held.append(np.unique((ids[:-1] * width + ids[1:])[both], return_counts=True))
-                size += len(held[-1][0])
-                if size > 4 * FLUSH_ENTRIES:
+                words, at, before, _ = word_numbers(group)
+                codes, n = np.unique(before * len(words) + at, return_counts=True)
+                keys = word_keys(words)
+                held.append((keys[codes // len(words)], keys[codes % len(words)], n))
+                size += len(n)
+                if size > 2 * FLUSH_ENTRIES:
                     yield flush()
                     held, size = [], 0
         if held:
             yield flush()
 
-    pairs = (texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toArrow())
-    codes, n = pairs.column("pair").to_numpy(), pairs.column("n").to_numpy()
-    return codes // max(width, 1), codes % max(width, 1), n
+    return texts.select("text").mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
-def _word_filter(words: DataFrame, least: int, more_bits: int) -> CountFilter:
-    """A filter of all ``words`` (``word``, ``n``), set bit by bit on the workers; room for ``more_bits`` beside them."""
-    level = 1 + F.floor(F.log(F.col("n") / least) / math.log(BASE) + 1e-9)
-    entries, top = words.agg(F.sum(level), F.max(level)).first()
-    size = 1 << max(6, math.ceil(math.log2(12 * (entries or 0) + more_bits + 1)))
+def _pair_filter(pairs: DataFrame) -> CountFilter:
+    """A filter of the most frequent ``pairs``, set bit by bit on the workers."""
+    steps = pairs.groupBy(F.floor(F.log("n") / math.log(BASE)).alias("step")).agg(F.count(F.lit(1)).alias("pairs"), F.max("n").alias("top")).collect()
+    least, held, top = 1, 0, max((r["top"] for r in steps), default=0)
+    for r in sorted(steps, reverse=True):
+        held += r["pairs"]
+        if held > FILTER_PAIRS:
+            least = math.floor(BASE ** (r["step"] + 1)) + 1
+            break
+    kept = pairs.where(F.col("n") >= least)
+    entries = kept.agg(F.sum(1 + F.floor(F.log(F.col("n") / least) / math.log(BASE) + 1e-9))).first()[0] or 0
+    size = 1 << max(6, math.ceil(math.log2(FILTER_BITS * entries + 1)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = CountFilter(np.zeros(size // 64, dtype=np.uint64), least, 0)
         for batch in batches:
-            own.add(batch.column("key").to_numpy().view(np.uint64), batch.column("level").to_numpy())
+            first, second, n = (c.to_numpy() for c in batch.columns)
+            own.add(pair_keys(first.view(np.uint64), second.view(np.uint64)), level_of(n, least))
         slots = np.flatnonzero(own.words)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(own.words[slots].view(np.int64))], ["slot", "bits"])
 
-    bits = (words.select(F.xxhash64("word").alias("key"), level.cast("long").alias("level"))
-            .mapInArrow(fill, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
+    bits = kept.select("first", "second", "n").mapInArrow(fill, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(size // 64, dtype=np.uint64)
     out[bits.column("slot").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
-    return CountFilter(out, least, int(top or 0))
+    return CountFilter(out, least, int(level_of(np.array([top]), least)[0]) if top else 0)
 
 
-def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """Train on every row's ``text`` (null: empty).  Returns the model and the table of all exact word counts."""
+def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame]:
+    """Train on every row's ``text`` (null: empty).  Returns the model and the tables of all word and pair counts."""
     counts = written(word_counts(texts), "word-counts")
+    pairs = written(pair_counts(texts), "pair-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    table = counts.where(F.col("n") >= _least_exact(total)).orderBy(F.desc("n"), "word").toArrow()
+    words = table.column("word").to_pylist()
+    frequent = dict(zip(words, range(len(words)), strict=True))
+    return LanguageModel(total, distinct, _pair_filter(pairs), frequent, table.column("n").to_numpy()), counts, pairs
 
-    def at_least(most: int) -> int:
-        return max(1, -(-total // most))
 
-    least = at_least(FILTER_WORDS)
-    kept = counts.where(F.col("n") >= least)
-    kept_tokens, kept_words = kept.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = counts.where(F.col("n") >= at_least(EXACT_WORDS)).orderBy(F.desc("n"), "word").toArrow()
-    words, exact = table.column("word").to_pylist(), table.column("n").to_numpy()
-    frequent = dict(zip(words, range(len(words)), strict=True))
-    pair_least = at_least(PAIRED_WORDS)
-    paired = int(np.count_nonzero(exact >= pair_least))
-    first, second, n = _pair_counts(texts, dict(zip(words[:paired], range(paired), strict=True)), pair_least)
-
-    levels = level_of(n, least)
-    filled = _word_filter(kept, least, 12 * int(levels.sum()))
-    keys = np.array([xxhash.xxh64_intdigest(w, 42) for w in words[:paired]], dtype=np.uint64)
-    filled.levels = max(filled.levels, int(levels.max(initial=0)))
-    if len(n):
-        filled.add(pair_keys(keys[first], keys[second]), levels)
-    # After a word, its stored pairs take their share; single words share the rest.
-    smooth = total + 0.5 * (distinct + 1)
-    in_pairs = np.bincount(first, weights=np.minimum(DISCOUNT * filled.count(levels) / exact[first], 1), minlength=paired)
-    alone = np.bincount(first, weights=(exact[second] + 0.5) / smooth, minlength=paired)
-    backoff = np.log10(np.clip(1 - in_pairs, 0.01, 1) / np.clip(1 - alone, 0.01, 1))
-    rare = (total - kept_tokens) / max(distinct - kept_words, 1)
-    return LanguageModel(total, distinct, filled, rare, frequent, exact, paired, backoff), counts
+def _least_exact(total: int) -> int:
+    """Of ``total`` tokens, at most ``EXACT_WORDS`` different words can occur so many times each."""
+    return max(1, -(-total // EXACT_WORDS))
 
 
 def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score rows (``row``, ``doc_id``, ``text``); words without an exact count on the workers are listed in ``rare``."""
+    """Score rows (``row``, ``doc_id``, ``text``); words and pairs that workers do not hold are listed.
+
+    ``gain`` is what the held pairs add to the log10 probability of single words.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         exact = np.append(m.counts, 0)  # number -1: not held
-        backoff = np.append(m.backoff, 0.0)
         for batch in batches:
             for part, texts in text_groups(batch):
-                tokens = [tokens_of(t) for t in texts]
-                words = list({END}.union(*tokens))
-                place = dict(zip(words, range(len(words)), strict=True))
-                n = np.fromiter(map(len, tokens), np.int64, len(tokens))
-                at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, int(n.sum()))
+                words, at, before, n = word_numbers(texts)
                 starts = np.cumsum(n) - n
-                # Values of each different word.
-                keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
-                number = np.fromiter((m.frequent.get(w, -1) for w in words), np.int64, len(words))
-                levels = m.filter.level(keys)
-                single = np.log10(np.where(levels > 0, m.filter.count(levels), m.rare_count) + 0.5) - m.scale
-                pair_number = np.where(number < m.paired, number, -1)
-                # Values of each token, given the one before it; a text starts after an end token.
-                before = np.roll(at, 1)
-                before[starts] = place[END]
-                context = pair_number[before]
-                value = single[at] + backoff[np.where(context >= 0, context, len(m.backoff))]
-                both = np.flatnonzero((context >= 0) & (pair_number[at] >= 0))
-                pair_level = m.filter.level(pair_keys(keys[before[both]], keys[at[both]]))
-                both, pair_level = both[pair_level > 0], pair_level[pair_level > 0]
-                share = DISCOUNT * m.filter.count(pair_level) / exact[context[both]]
-                value[both] = np.log10(np.minimum(share, 1))
-                known = number[at] >= 0
-                base = np.where(known, np.log10(exact[number[at]] + 0.5), 0.0)
-                rare_ends = np.concatenate([[0], np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))])
-                rare = pa.array(words, pa.binary()).take(pa.array(at[~known]))
+                keys = word_keys(words)
+                count = exact[np.fromiter((m.frequent.get(w, -1) for w in words), np.int64, len(words))]
+                known = count[at] > 0
+                base = np.where(known, np.log10(count[at] + 0.5), 0.0)
+                # Pairs of held words are looked for in the filter first.
+                both = np.flatnonzero(known & (count[before] > 0))
+                level = m.filter.level(pair_keys(keys[before[both]], keys[at[both]]))
+                both, level = both[level > 0], level[level > 0]
+                first, second = count[before[both]], count[at[both]]
+                alone = (1 - DISCOUNT) * (second + 0.5) / 10 ** m.scale
+                gain, open_pair = np.zeros(len(at)), np.ones(len(at), dtype=bool)
+                gain[both] = np.log10(1 + DISCOUNT * np.minimum(m.filter.count(level), np.minimum(first, second)) / first / alone)
+                open_pair[both] = False
+
+                def listed(chosen: np.ndarray, values: pa.Array, starts: np.ndarray = starts) -> pa.Array:
+                    ends = np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64))])
+                    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), pa.array(n), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(np.minimum(np.add.reduceat(value, starts), 0.0)),
-                     pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare)],
-                    ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(gain, starts)),
+                     listed(~known, pa.array(words, pa.binary()).take(pa.array(at[~known]))),
+                     *(listed(open_pair, pa.array(keys[x[open_pair]].view(np.int64))) for x in (before, at))],
+                    ["row", "doc_id", "n_tokens", "n_known", "base", "gain", "rare", "first", "second"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<binary>")
+    return rows.mapInArrow(score, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, gain double, rare array<binary>, first array<long>, second array<long>")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, pairs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
-    ``score`` is the model's log10 probability of the text, ``base_score`` that
-    of smoothed exact word counts; ``n_known`` counts the tokens seen in
-    training.  A null text is empty: one end token.  Every row gives a row,
+    ``score`` is the log10 probability of the text when each word depends on
+    the one before it, ``base_score`` that of smoothed exact word counts alone;
+    ``n_known`` counts the tokens seen in training.  A null text is empty: one end token.  Every row gives a row,
     also with a repeated or null id; other columns are ignored.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     parts = written(_scored(rows, model), "scored-texts")
-    # Rarer words meet their exact counts in a join; each holds a bounded share of the training tokens.
+    # Rarer words and pairs meet their exact counts in joins.
     seen = F.col("n").isNotNull()
-    joined = (parts.select("row", F.explode("rare").alias("word"))
-              .join(counts.where(F.col("n") < max(1, -(-model.total // EXACT_WORDS))), "word", "left")
-              .select("row", F.lit(None).cast(parts.schema["doc_id"].dataType).alias("doc_id"), F.lit(0).alias("n_tokens"),
-                      F.when(seen, 1).otherwise(0).alias("n_known"),
-                      F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"), F.lit(0.0).alias("score")))
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")]
-    return (parts.drop("rare").union(joined).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).select(
+    no_id, none = F.lit(None).cast(parts.schema["doc_id"].dataType).alias("doc_id"), F.lit(0.0)
+    words = (parts.select("row", F.explode("rare").alias("word"))
+             .join(counts.where(F.col("n") < _least_exact(model.total)), "word", "left")
+             .select("row", no_id, F.lit(0).alias("n_tokens"), F.when(seen, 1).otherwise(0).alias("n_known"),
+                     F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"), none.alias("gain")))
+    known = counts.select(F.xxhash64("word").alias("key"), F.col("n").alias("count"))
+    alone = (1 - DISCOUNT) * (F.col("second_n") + 0.5) / 10 ** model.scale
+    gains = (pairs.join(known.toDF("first", "first_n"), "first").join(known.toDF("second", "second_n"), "second")
+             .select("first", "second", F.log10(1 + DISCOUNT * F.col("n") / F.col("first_n") / alone).alias("gain")))
+    met = (parts.select("row", F.explode(F.arrays_zip("first", "second")).alias("pair")).select("row", "pair.first", "pair.second")
+           .join(gains, ["first", "second"]).select("row", no_id, F.lit(0).alias("n_tokens"), F.lit(0).alias("n_known"), none.alias("base"), "gain"))
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gain")]
+    base_score = F.col("base") - F.col("n_tokens") * model.scale
+    # Single words keep their whole weight only after a word that training never saw.
+    score = base_score + F.col("n_known") * math.log10(1 - DISCOUNT) + F.col("gain")
+    return (parts.drop("rare", "first", "second").union(words).union(met).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).select(
         "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * model.scale).alias("base_score"), "score"))
+        base_score.alias("base_score"), F.least(score, F.lit(0.0)).alias("score")))

@@ -62,8 +62,7 @@ def test_operators_give_defined_results_on_odd_rows_and_empty_tables(spark, odd)
     assert {r["doc_id"] for r in language.identify(odd, model).where("lang_pred = 'und'").collect()} == {1, 2, 3, 6}
     assert language.with_language(odd, model).columns == odd.columns
     assert passages.repeated_passages(odd).count() == 0 and passages.without_repeats(odd).count() == odd.count()
-    lm, counts = scoring.fit(odd)
-    scored = scoring.score_texts(odd, lm, counts).collect()
+    scored = scoring.score_texts(odd, *scoring.fit(odd)).collect()
     assert len(scored) == odd.count() and all(r["n_known"] == r["n_tokens"] and r["score"] <= 0 for r in scored)
     none = odd.limit(0)
     assert decontamination.benchmark_overlap(none, items).count() == simhash.near_duplicates(none).count() == 0
@@ -165,10 +164,10 @@ def test_top_k_equals_brute_force(spark):
 
 def test_base_scores_equal_counted_words(spark):
     texts = [(i, " ".join(words(i, 50))) for i in range(40)]
-    model, counts = scoring.fit(docs_of(spark, texts[:30]))
+    fitted = scoring.fit(docs_of(spark, texts[:30]))
     seen = Counter(w for _, t in texts[:30] for w in scoring.tokens_of(t))
     smooth = seen.total() + 0.5 * (len(seen) + 1)
-    for r in scoring.score_texts(docs_of(spark, texts), model, counts).collect():
+    for r in scoring.score_texts(docs_of(spark, texts), *fitted).collect():
         own = scoring.tokens_of(texts[r["doc_id"]][1])
         assert r["base_score"] == pytest.approx(sum(math.log10((seen[w] + 0.5) / smooth) for w in own))
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(w in seen for w in own))
@@ -263,3 +262,25 @@ def test_exact_repeats_are_found_where_their_parts_occur_earlier(spark):
     got = [(r["doc_id"], r["start"], r["n_words"], r["source_id"], r["source_start"]) for r in passages.repeated_passages(docs).collect()]
     assert (4, 1, 50, 3, 0) in got and (31, 0, 300, 30, 0) in got and {r[0] for r in got} == {4, 31}
     assert {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).where("doc_id in (4, 31)").collect()} == {4: "x", 31: "y"}
+
+
+@pytest.mark.parametrize("held", [2_000_000, 5])
+def test_scores_count_every_pair_however_few_workers_hold(spark, monkeypatch, held):
+    monkeypatch.setattr(scoring, "FILTER_PAIRS", held)
+    monkeypatch.setattr(scoring, "EXACT_WORDS", held)
+    texts = [(i, " ".join(words(i, 50, 60))) for i in range(40)] + [(40, "never seen"), (41, None)]
+    seen, pairs = Counter(), Counter()
+    for _, t in texts[:30]:
+        own = scoring.tokens_of(t)
+        seen.update(own)
+        pairs.update(zip([scoring.END, *own], own, strict=False))
+    smooth, d = seen.total() + 0.5 * (len(seen) + 1), scoring.DISCOUNT
+
+    def chance(v, w):
+        alone = (seen[w] + 0.5) / smooth
+        return d * pairs[v, w] / seen[v] + (1 - d) * alone if seen[v] else alone
+
+    for r in scoring.score_texts(docs_of(spark, texts), *scoring.fit(docs_of(spark, texts[:30]))).collect():
+        own = scoring.tokens_of(texts[r["doc_id"]][1] or "")
+        want = sum(math.log10(chance(v, w)) for v, w in zip([scoring.END, *own], own, strict=False))
+        assert r["score"] == pytest.approx(want, abs=0.06 * len(own) + 0.01)  # half a level of quantised counts
