@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.tokens import text_groups
 
-# Elements whose whole content is no text of the page.
-_UNREAD = "script|style|noscript|template|iframe|svg|head|title|textarea|select|button|object|canvas"
+# Elements whose whole content is no text of the page.  A head holds only such elements, and may be left open.
+_UNREAD = "script|style|noscript|template|iframe|svg|title|textarea|select|button|object|canvas"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
@@ -30,7 +30,8 @@ _MARK_WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
+WHOLE_PAGE = frozenset("html head body".split())
 ARTICLE_TAGS = frozenset("article main".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 #: Words in class, id and role that mark parts around an article.
@@ -38,6 +39,8 @@ BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination "
     "popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: A name that starts so, as ``has-sidebar``, tells what else the page has.
+STATE_WORDS = frozenset("has no not with without".split())
 #: These mark page heads, but also the head of an article.
 HEAD_WORDS = frozenset("header masthead".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li"}), "dd": frozenset({"dd", "dt"}), "dt": frozenset({"dd", "dt"}),
@@ -56,6 +59,7 @@ class Block:
     article: bool
     paragraph: bool
     parent: int
+    wrappers: tuple[int, ...] = ()  # elements around it that look like boilerplate by name, or are forms
 
     def preference(self) -> float:
         words = min(self.text.count(" ") + 1, MOST_WORDS)
@@ -63,10 +67,49 @@ class Block:
                 + PER_WORD * words + SENTENCE * (self.text[-1] in ".!?…\"”»") + LINKED * self.linked - 0.3)
 
 
+def _named_boilerplate(names: str, article: bool) -> bool:
+    for name in names.lower().strip("\"'").split():
+        words = _MARK_WORD.findall(name)
+        if words and words[0] not in STATE_WORDS and (
+                not BOILERPLATE_WORDS.isdisjoint(words) or (not article and not HEAD_WORDS.isdisjoint(words))):
+            return True
+    return False
+
+
+def _judge_wrappers(blocks: list[Block], articles: list[int]) -> None:
+    """Mark what lies in elements named like boilerplate, except those that hold the article or nearly all text.
+
+    ``articles``: for each block, the number of the outermost article element around it, or 0.
+    """
+    sizes = [0 if b.boilerplate else len(b.text) * (1 - b.linked) for b in blocks]
+    held: dict[int, float] = {}
+    for number, size in zip(articles, sizes, strict=True):
+        held[number] = held.get(number, 0.0) + size
+    held.pop(0, None)
+    main = max(held, key=held.get, default=0)
+    inside: dict[int, float] = {}
+    around = set()
+    for b, size, article in zip(blocks, sizes, articles, strict=True):
+        for wrapper in b.wrappers:
+            inside[wrapper] = inside.get(wrapper, 0.0) + size
+            if main and article == main and wrapper < main:
+                around.add(wrapper)
+    free: set[int] = set()
+    total = sum(sizes)
+    outside = sum(size for b, size in zip(blocks, sizes, strict=True) if not b.wrappers)
+    for wrapper in sorted(inside):
+        if held[main] > outside if wrapper in around else inside[wrapper] > max(10 * outside, total / 2):
+            free.add(wrapper)
+            outside = sum(size for b, size in zip(blocks, sizes, strict=True) if free.issuperset(b.wrappers))
+    for b in blocks:
+        b.boilerplate |= not free.issuperset(b.wrappers)
+
+
 def text_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, white space collapsed and character references decoded."""
     out: list[Block] = []
-    stack = [("", False, False, 0)]  # tag, inside boilerplate, inside an article, number
+    articles: list[int] = []
+    stack = [("", False, 0, 0, ())]  # tag, inside boilerplate, outermost article, number, wrappers
     held: list[str] = []
     linked = number = at = 0
     in_link = False
@@ -75,10 +118,11 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(held)).split()) if held else ""
         if text:
-            tag, boilerplate, article, parent = stack[-1]
+            tag, boilerplate, article, parent, wrappers = stack[-1]
             if tag in CLOSED_BY_NEXT or tag in PARAGRAPHS:
                 parent = stack[-2][3]
-            out.append(Block(text, min(linked / len(text), 1.0), boilerplate, article, tag in PARAGRAPHS, parent))
+            out.append(Block(text, min(linked / len(text), 1.0), boilerplate, article > 0, tag in PARAGRAPHS, parent, wrappers))
+            articles.append(article)
         held.clear()
         linked = 0
 
@@ -103,20 +147,21 @@ def text_blocks(html: str) -> list[Block]:
             continue
         if tag == "a":
             in_link = True
-        _, boilerplate, article, _ = stack[-1]
+        _, boilerplate, article, _, wrappers = stack[-1]
         marks = m[4]
-        hit = tag in BOILERPLATE_TAGS or (tag == "header" and not article)
+        hit, named = tag in BOILERPLATE_TAGS or (tag == "header" and not article), tag == "form"
         if "=" in marks or "hidden" in marks:
             for name, value in _MARKS.findall(marks):
                 if name.lower() == "style":
                     hit |= "display:none" in value.replace(" ", "").lower()
                 else:
-                    words = set(_MARK_WORD.findall(value.lower()))
-                    hit |= not words.isdisjoint(BOILERPLATE_WORDS) or (not article and not words.isdisjoint(HEAD_WORDS))
+                    named |= _named_boilerplate(value, article > 0)
             hit |= re.search(r"(?:^|\s)hidden(?:\s|=|$)", marks) is not None
+        if tag in WHOLE_PAGE:
+            hit = named = False
         if tag in VOID:
             held.append(" ")
-        elif tag not in INLINE or (hit and tag != "a"):
+        elif tag not in INLINE or ((hit or named) and tag != "a"):
             flush()
             closes = CLOSED_BY_NEXT.get(tag, ())
             if closes or tag not in INLINE:
@@ -127,11 +172,12 @@ def text_blocks(html: str) -> list[Block]:
                         break
                     if stack[depth][0] not in INLINE:
                         break
-                _, boilerplate, article, _ = stack[-1]
+                _, boilerplate, article, _, wrappers = stack[-1]
             number += 1
-            stack.append((tag, boilerplate or hit, article or tag in ARTICLE_TAGS, number))
+            stack.append((tag, boilerplate or hit, article or number * (tag in ARTICLE_TAGS), number, (*wrappers, number) if named else wrappers))
     held.append(html[at:])
     flush()
+    _judge_wrappers(out, articles)
     return out
 
 

@@ -284,3 +284,14 @@ def test_scores_count_every_pair_however_few_workers_hold(spark, monkeypatch, he
         own = scoring.tokens_of(texts[r["doc_id"]][1] or "")
         want = sum(math.log10(chance(v, w)) for v, w in zip([scoring.END, *own], own, strict=False))
         assert r["score"] == pytest.approx(want, abs=0.06 * len(own) + 0.01)  # half a level of quantised counts
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar">{}</body>', "<body class='no-sidebar widget'>{}", "<form id=f action=/>{}</form>", '<div class="page with-sidebar">{}</div>',
+    '<div class="widget"><form>{}</form></div><p>Below.</p>', "<head><title>T</title><script>1</script><body>{}", "<head><meta charset=utf-8><title>T</title>{}",
+    '<div class="cookie-notice"><p>We use cookies.</p></div><form>{}</form>'])
+def test_wrapped_pages_keep_their_article(page):
+    article = "<article><p>A first sentence of the text, long enough to count.</p><p>A second sentence follows here.</p></article>"
+    around = '<nav><a href=/>Home</a></nav>{}<div class="site-footer"><p>All rights are reserved.</p></div>'
+    text = html_text.main_text(page.format(around.format(article)))
+    assert text.removesuffix(" Below.") == "A first sentence of the text, long enough to count. A second sentence follows here."
