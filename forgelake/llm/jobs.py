@@ -11,6 +11,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from forgelake.llm import decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk
 from forgelake.llm.common import documents, part_of
@@ -21,7 +22,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of token ids as little-endian 32-bit numbers."""
     return ids.map(lambda own: zlib.crc32(own.astype("<u4").tobytes()))
