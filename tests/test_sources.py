@@ -103,4 +103,4 @@ def test_create_tables_is_idempotent(spark, tmp_dir):
 def test_export_lines_writes_gzip(spark, tmp_dir):
     export_lines(spark.createDataFrame([('{"id":"1"}',)], "line string"), f"{tmp_dir}/x")
     files = [f for f in os.listdir(f"{tmp_dir}/x") if f.endswith(".gz")]
-    assert files and gzip.open(f"{tmp_dir}/x/{files[0]}", "rt").read().strip() == '{"id":"1"}'
+    assert "".join(gzip.open(f"{tmp_dir}/x/{f}", "rt").read() for f in files) == '{"id":"1"}\n'
