@@ -5,16 +5,22 @@ Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from forgelake.llm import decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk
-from forgelake.llm.common import documents, part_of
+from forgelake.llm import alignment, byte_pairs, decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk
+from forgelake.llm.common import documents, part_of, written
+from forgelake.llm.runs import bounded_slices, list_column, row_ends
 from forgelake.sources.tables import read_table
 
 
@@ -28,6 +34,35 @@ def ids_crc32(ids: pd.Series) -> pd.Series:
     return ids.map(lambda own: zlib.crc32(own.astype("<u4").tobytes()))
 
 
+def groups_sha256(alignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to aligned texts the SHA-256 of their groups, written as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens."""
+    for batch in alignments:
+        for part in bounded_slices(batch, "a_ids"):
+            (a_ids, a_offsets), (b_ids, b_offsets), (a_groups, _), (b_groups, _) = (
+                list_column(part.column(c)) for c in ("a_ids", "b_ids", "a_groups", "b_groups"))
+            # A group's ids of the first tokenizer come first, so each id moves behind the other list's ids before it.
+            a_ends, b_ends = np.cumsum(a_groups), np.cumsum(b_groups)
+            a_at = np.arange(len(a_ids)) + np.repeat(b_ends - b_groups, a_groups)
+            b_at = np.arange(len(b_ids)) + np.repeat(a_ends, b_groups)
+            ids, marks = np.empty((2, len(a_ids) + len(b_ids)), np.int64)
+            ids[a_at], ids[b_at], marks[:] = a_ids, b_ids, ord(",")
+            marks[a_at[a_ends - 1]], marks[b_at[b_ends - 1]] = ord("|"), ord(";")
+            # Every id as decimal digits and a mark.
+            digits = np.where(ids > 0, np.floor(np.log10(np.maximum(ids, 1))).astype(np.int64), 0) + 1
+            ends = row_ends(digits + 1)
+            text = np.empty(ends[-1], np.uint8)
+            text[ends[1:] - 1] = marks
+            for place in range(int(digits.max(initial=0))):
+                longer = digits > place
+                text[ends[1:][longer] - 2 - place] = ids[longer] // 10**place % 10 + ord("0")
+            data, cuts = text.tobytes(), ends[a_offsets + b_offsets].tolist()
+            hashes = [hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in pairwise(cuts)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), part.column("doc_id"), *(pa.array(np.diff(o)) for o in (a_offsets, b_offsets)),
+                 part.column("a_groups").value_lengths().cast(pa.int64()), pa.array(hashes, pa.string())],
+                ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(part_of(F.col("doc_id"), folds) == fold, F.lit(False))
 
@@ -83,3 +118,22 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, base))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded by a multilingual byte-level tokenizer and decoded again, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(documents(spark, base), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common its pairs of tokens are."""
+    aligned = alignment.align_tokens(documents(spark, base), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    kind = aligned.schema["doc_id"].dataType.simpleString()
+    groups = aligned.mapInArrow(groups_sha256, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string")
+    return groups.join(alignment.link_strengths(aligned, "row"), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
