@@ -2,17 +2,17 @@
 
 Both token lists of a text are laid over its bytes.  Where a token of each
 ends at the same byte, a group closes; within a group, tokens whose byte
-ranges overlap are linked.  A text is cut at words, where both tokenizers cut
-too, so a worker aligns a word once and keeps it.
+ranges overlap are linked.  Texts are cut at words, where both tokenizers cut
+too, so a worker encodes a word once and keeps it.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,9 @@ from forgelake.llm.runs import bounded_slices, list_array, list_column, row_ends
 from forgelake.llm.tokens import ENCODED_BYTES, byte_level_pieces, text_groups
 
 #: Pieces that a worker keeps; it starts anew beyond that.
-KEPT_PIECES = 150_000
+KEPT_PIECES = 250_000
+#: Groups of a stored row; longer texts take several.
+PART_GROUPS = 256
 #: At most this many id pairs can each hold one part in so many of all links; they are sent to the workers.
 FREQUENT_PAIRS = 200_000
 
@@ -39,109 +41,143 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def aligned(sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """Groups of two token lists over the same bytes, given the bytes of each token.
+class TokenBytes:
+    """The bytes of every id of a vocabulary."""
 
-    Returns the tokens of each list per group, and how many tokens of the
-    second list each token of the first overlaps.
-    """
-    if len(sizes_a) == 1 or len(sizes_b) == 1:
-        return [len(sizes_a)], [len(sizes_b)], [len(sizes_b)] * len(sizes_a) if len(sizes_a) == 1 else [1] * len(sizes_a)
-    at_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    at_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    ends_a, ends_b = list(at_a), list(at_b)
-    groups_a, groups_b, links = [], [], []
-    a = b = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        next_a, next_b = at_a[end], at_b[end]
-        groups_a.append(next_a - a)
-        groups_b.append(next_b - b)
-        at = b
-        for stop in ends_a[a:next_a]:
-            first = at
-            while ends_b[at] < stop:
-                at += 1
-            links.append(at - first + 1)
-        a, b = next_a, next_b
-    return groups_a, groups_b, links
-
-
-class AlignedPieces:
-    """Alignments of pieces of text, kept between batches."""
-
-    FIELDS = ("a_ids", "b_ids", "a_groups", "b_groups", "overlaps")
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array(list(map(len, tokens)), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def of(self, ids: np.ndarray) -> bytes:
+        return take_runs(self.bytes, self.starts[ids], self.lengths[ids]).tobytes()
+
+
+class Vocabulary:
+    """One tokenizer's ids of pieces of text, kept between batches; ``good`` tells which pieces its tokens spell byte for byte."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
+        self.encode, self.tokens = encode, TokenBytes(tokens)
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.starts, self.lengths, self.good = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def add(self, pieces: list[str]) -> None:
+        rows = self.encode(pieces)
+        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+        ids = np.fromiter(chain.from_iterable(rows), np.int32)
+        texts = [p.encode() for p in pieces]
+        spelled, ends = self.tokens.of(ids), row_ends(lengths)
+        good = sums_by_row(self.tokens.lengths[ids], ends) == np.fromiter(map(len, texts), np.int64, len(texts))
+        if not (good.all() and spelled == b"".join(texts)):
+            good = np.array([self.tokens.of(ids[i:j]) == t for t, i, j in zip(texts, ends, ends[1:], strict=False)], bool)
+        self.starts = np.concatenate((self.starts, len(self.ids) + ends[:-1]))
+        self.ids, self.lengths, self.good = (np.concatenate(both) for both in ((self.ids, ids), (self.lengths, lengths), (self.good, good)))
+
+
+def byte_level_vocabulary(path: str) -> Vocabulary:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    alphabet = byte_level_alphabet()
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    tokens = [b""] * (max(entries.values()) + 1)
+    for entry, i in entries.items():
+        tokens[i] = bytes(map(alphabet.__getitem__, entry))
+    space, merge = next(c for c, b in alphabet.items() if b == 0x20), tokenizer.model.tokenize
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        # ASCII letters behind a space are one unit, and a mark behind them is the next: the merges alone encode these.
+        rows = [None] * len(pieces)
+        for i, p in enumerate(pieces):
+            if p.isascii() and p[:1] == " ":
+                if p[1:].isalpha():
+                    rows[i] = [t.id for t in merge(space + p[1:])]
+                elif p[1:-1].isalpha() and "!" <= p[-1] <= "~" and not p[-1].isdigit():
+                    rows[i] = [t.id for unit in (space + p[1:-1], p[-1]) for t in merge(unit)]
+        others = [i for i, row in enumerate(rows) if row is None]
+        for i, encoding in zip(others, tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False), strict=True):
+            rows[i] = encoding.ids
+        return rows
+
+    return Vocabulary(encode, tokens)
+
+
+def sentencepiece_vocabulary(path: str) -> Vocabulary:
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    entries = map(model.id_to_piece, range(model.get_piece_size()))
+    tokens = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in entries]
+    if any(b" " in t.lstrip(b" ") for t in tokens):
+        raise ValueError(f"{path} has pieces that go on behind a space, so texts cannot be cut at words")
+    # The model puts the space in front of a piece itself.
+    return Vocabulary(lambda pieces: model.encode([p[1:] for p in pieces], num_threads=1), tokens)
+
+
+def groups_of(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of two lists in each group, given the bytes of every token; both lists cover the same bytes."""
+    at_a = {end: i for i, end in enumerate(np.cumsum(a_sizes).tolist(), 1)}
+    at_b = {end: i for i, end in enumerate(np.cumsum(b_sizes).tolist(), 1)}
+    common = sorted(at_a.keys() & at_b.keys())
+    return tuple(np.diff(np.fromiter(map(at.__getitem__, common), np.int64, len(common)), prepend=0) for at in (at_a, at_b))
+
+
+class Aligner:
+    """Aligns batches of texts that are given as pieces."""
 
     def __init__(self, a: str, b: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        alphabet = byte_level_alphabet()
-        self.a_bytes = {i: bytes(map(alphabet.__getitem__, entry)) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
-        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-        if any(" " in p.decode(errors="ignore").lstrip(" ") for p in self.b_bytes):
-            raise ValueError(f"{b} has pieces that go on behind a space, so texts cannot be cut at words")
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.good = np.empty(0, bool)
-        self.runs = {f: (np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)) for f in self.FIELDS}
-
-    def of(self, texts: list[list[str]]) -> dict[str, pa.ListArray]:
-        """List columns of whole texts given as pieces; texts that a tokenizer doesn't keep byte for byte have empty lists."""
+        self.sides, self.index = (byte_level_vocabulary(a), sentencepiece_vocabulary(b)), {}
+
+    def columns(self, texts: list[list[str]]) -> dict[str, pa.ListArray]:
+        """List columns of the texts; those that a tokenizer doesn't keep byte for byte have empty lists."""
         pieces = set().union(*texts)
         if len(self.index) + len(pieces) > KEPT_PIECES:
-            self._forget()
-        new = [p for p in pieces if p not in self.index]
-        start = 0
-        while start < len(new):
-            stop, size = start, 0
-            while stop < len(new) and size < ENCODED_BYTES:
-                size += len(new[stop])
-                stop += 1
-            self._add(new[start:stop])
-            start = stop
+            self.index = {}
+            for side in self.sides:
+                side.forget()
+        self._add([p for p in pieces if p not in self.index])
         own = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64)
         counts = np.array(list(map(len, texts)), np.int64)
-        bad = sums_by_row(~self.good[own], row_ends(counts)) > 0
+        bad = sums_by_row(~(self.sides[0].good & self.sides[1].good)[own], row_ends(counts)) > 0
         own, counts = own[~np.repeat(bad, counts)], np.where(bad, 0, counts)
-        ends = row_ends(counts)
-        return {f: list_array(take_runs(values, starts[own], lengths[own]), sums_by_row(lengths[own], ends))
-                for f, (values, starts, lengths) in self.runs.items()}
+        (a_ids, a_lengths), (b_ids, b_lengths) = (
+            (take_runs(s.ids, s.starts[own], s.lengths[own]), sums_by_row(s.lengths[own], row_ends(counts))) for s in self.sides)
+        a_sizes, b_sizes = (s.tokens.lengths[ids] for s, ids in zip(self.sides, (a_ids, b_ids), strict=True))
+        a_groups, b_groups = groups_of(a_sizes, b_sizes)
+        # A text's last group ends with its last token.
+        n_groups = np.diff(np.searchsorted(row_ends(a_groups), row_ends(a_lengths)))
+        ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        overlaps = np.searchsorted(b_ends, ends) - np.searchsorted(b_ends, ends - a_sizes, "right") + 1
+        return {"a_ids": list_array(a_ids, a_lengths), "b_ids": list_array(b_ids, b_lengths),
+                "a_groups": list_array(a_groups, n_groups), "b_groups": list_array(b_groups, n_groups),
+                "overlaps": list_array(overlaps, a_lengths)}
 
     def _add(self, pieces: list[str]) -> None:
-        found = {f: [] for f in self.FIELDS}
-        good = []
-        a_encoded = self.a.encode_batch_fast(pieces, add_special_tokens=False)
-        # The second tokenizer puts a space in front itself.
-        b_encoded = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        for piece, encoding, b_ids in zip(pieces, a_encoded, b_encoded, strict=True):
-            a_ids = encoding.ids
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            good.append(b"".join(a_bytes) == b"".join(b_bytes) == piece.encode())
-            row = (a_ids, b_ids, *aligned(list(map(len, a_bytes)), list(map(len, b_bytes)))) if good[-1] else [()] * 5
-            for f, values in zip(self.FIELDS, row, strict=True):
-                found[f].append(values)
-        self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces)), strict=True))
-        self.good = np.concatenate((self.good, good))
-        for f, rows in found.items():
-            values, starts, lengths = self.runs[f]
-            sizes = np.array(list(map(len, rows)), np.int64)
-            self.runs[f] = (np.concatenate((values, np.fromiter(chain.from_iterable(rows), np.int32))),
-                            np.concatenate((starts, len(values) + np.cumsum(sizes) - sizes)),
-                            np.concatenate((lengths, sizes)))
+        start = 0
+        while start < len(pieces):
+            stop, size = start, 0
+            while stop < len(pieces) and size < ENCODED_BYTES:
+                size += len(pieces[stop])
+                stop += 1
+            for side in self.sides:
+                side.add(pieces[start:stop])
+            self.index.update(zip(pieces[start:stop], count(len(self.index)), strict=False))
+            start = stop
 
 
 @lru_cache(maxsize=1)
-def aligned_pieces(a: str, b: str) -> AlignedPieces:
-    """One store for all tasks of a Python worker."""
-    return AlignedPieces(a, b)
+def aligner(a: str, b: str) -> Aligner:
+    """One for all tasks of a Python worker."""
+    return Aligner(a, b)
+
+
+LISTS = ("a_ids", "b_ids", "a_groups", "b_groups", "overlaps")
 
 
 def align_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,16 +193,33 @@ def align_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligned_pieces(a, b)
+        known = aligner(a, b)
         for batch in batches:
             for part, texts in text_groups(batch):
-                columns = known.of([byte_level_pieces(" " + t) if t else [] for t in texts])
+                columns = known.columns([byte_level_pieces(" " + t) if t else [] for t in texts])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
-    lists = ", ".join(f"{f} array<int>" for f in AlignedPieces.FIELDS)
+    lists = ", ".join(f"{f} array<int>" for f in LISTS)
     return rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {lists}")
 
 
+def in_parts(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.ListArray]]:
+    """Cut the lists of aligned texts every ``PART_GROUPS`` groups, so that no stored row is long.
+
+    Returns which row each part comes from, and the lists of the parts.
+    """
+    (a_groups, offsets), (b_groups, _), (a_ids, _), (b_ids, _), (overlaps, _) = (
+        list_column(rows.column(f)) for f in ("a_groups", "b_groups", "a_ids", "b_ids", "overlaps"))
+    n_parts = np.maximum(1, -(-np.diff(offsets) // PART_GROUPS))
+    row = np.repeat(np.arange(len(n_parts)), n_parts)
+    starts = offsets[row] + (np.arange(len(row)) - row_ends(n_parts)[row]) * PART_GROUPS
+    ends = np.append(starts, offsets[-1])
+    a_lengths, b_lengths = np.diff(row_ends(a_groups)[ends]), np.diff(row_ends(b_groups)[ends])
+    return row, {"a_ids": list_array(a_ids, a_lengths), "b_ids": list_array(b_ids, b_lengths),
+                 "a_groups": list_array(a_groups, np.diff(ends)), "b_groups": list_array(b_groups, np.diff(ends)),
+                 "overlaps": list_array(overlaps, a_lengths)}
+
+
 def linked_ids(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both ids of every link, and where each row's links end."""
     (a_ids, a_offsets), (b_ids, _), (overlaps, _), (a_groups, _) = (
@@ -183,7 +236,7 @@ def linked_ids(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def pair_counts(alignments: DataFrame) -> DataFrame:
     """Links of every id pair over all texts: ``a_id``, ``b_id``, ``n`` and ``best`` (no pair with this ``b_id`` has more)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch, "a_ids"):
                 a_ids, b_ids, _ = linked_ids(part)
@@ -191,7 +244,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n)],
                                                  ["a_id", "b_id", "n"])
 
-    counts = written(alignments.select(*AlignedPieces.FIELDS).mapInArrow(count, "a_id int, b_id int, n long")
+    counts = written(alignments.select(*LISTS).mapInArrow(count_pairs, "a_id int, b_id int, n long")
                      .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")), "token-pairs")
     highest = counts.groupBy("b_id").agg(F.max("n").alias("highest"))
     return counts.join(highest, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("highest")).alias("best"))
@@ -200,13 +253,13 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
 def link_strengths(alignments: DataFrame, key: str, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Per aligned text: how common its links are over all texts.
 
-    Columns: ``key``, which numbers the rows; ``n_links``; ``count_sum``, the
-    counts of its links' id pairs, summed; ``n_best``, its links whose pair
-    is the most frequent one of its second id.  Id pairs with at least one in
+    Columns: ``key``, which parts of one text share; ``n_links``;
+    ``count_sum``, the counts of its links' id pairs, summed; ``n_best``, its
+    links whose pair is the most frequent one of its second id.  Id pairs with at least one in
     ``frequent_pairs`` of all links, which are that many at most, are looked
     up by the workers; the others are joined, so no key of the join is hot.
     """
-    lists = alignments.select(key, *AlignedPieces.FIELDS)
+    lists = alignments.select(key, *LISTS)
     counts = written(pair_counts(lists), "token-pair-counts")
     least = (counts.agg(F.sum("n")).first()[0] or 0) / frequent_pairs
     held = lists.sparkSession.sparkContext.broadcast(counts.where(F.col("n") >= least).toArrow())
@@ -232,8 +285,5 @@ def link_strengths(alignments: DataFrame, key: str, frequent_pairs: int = FREQUE
     rare = (found.select(key, F.explode(F.arrays_zip("rare_a", "rare_b")).alias("pair"))
             .select(key, F.col("pair.rare_a").alias("a_id"), F.col("pair.rare_b").alias("b_id"))
             .join(counts.where(F.col("n") < least), ["a_id", "b_id"])
-            .groupBy(key).agg(F.sum("n").alias("rare_sum"), F.count_if("best").alias("rare_best")))
-    return found.join(rare, key, "left").select(
-        key, "n_links",
-        (F.col("count_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"),
-        (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"))
+            .select(key, F.lit(0).alias("n_links"), F.col("n").alias("count_sum"), F.col("best").cast("int").alias("n_best")))
+    return found.drop("rare_a", "rare_b").union(rare).groupBy(key).agg(*(F.sum(c).alias(c) for c in ("n_links", "count_sum", "n_best")))

@@ -35,7 +35,7 @@ def ids_crc32(ids: pd.Series) -> pd.Series:
 
 
 def groups_sha256(alignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds to aligned texts the SHA-256 of their groups, written as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens."""
+    """Aligned texts in parts, with the SHA-256 of their groups, written as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens."""
     for batch in alignments:
         for part in bounded_slices(batch, "a_ids"):
             (a_ids, a_offsets), (b_ids, b_offsets), (a_groups, _), (b_groups, _) = (
@@ -57,10 +57,12 @@ def groups_sha256(alignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 text[ends[1:][longer] - 2 - place] = ids[longer] // 10**place % 10 + ord("0")
             data, cuts = text.tobytes(), ends[a_offsets + b_offsets].tolist()
             hashes = [hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in pairwise(cuts)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("doc_id"), *(pa.array(np.diff(o)) for o in (a_offsets, b_offsets)),
-                 part.column("a_groups").value_lengths().cast(pa.int64()), pa.array(hashes, pa.string())],
-                ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
+            row, lists = alignment.in_parts(part)
+            columns = {"row": part.column("row"), "doc_id": part.column("doc_id"), "n_a": pa.array(np.diff(a_offsets)),
+                       "n_b": pa.array(np.diff(b_offsets)), "n_groups": part.column("a_groups").value_lengths().cast(pa.int64()),
+                       "groups_sha256": pa.array(hashes, pa.string())}
+            columns = {c: values.take(pa.array(row)) for c, values in columns.items()} | {"first": pa.array(np.diff(row, prepend=-1) > 0)} | lists
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -132,8 +134,9 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two tokenizers cover each document, and how common its pairs of tokens are."""
     aligned = alignment.align_tokens(documents(spark, base), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    aligned = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
     kind = aligned.schema["doc_id"].dataType.simpleString()
-    groups = aligned.mapInArrow(groups_sha256, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string")
-    return groups.join(alignment.link_strengths(aligned, "row"), "row").select(
+    lists = ", ".join(f"{c} array<int>" for c in alignment.LISTS)
+    parts = written(aligned.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        groups_sha256, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, first boolean, {lists}"), "aligned-tokens")
+    return parts.where("first").join(alignment.link_strengths(parts, "row"), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
