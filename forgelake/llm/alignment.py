@@ -54,26 +54,21 @@ class TokenBytes:
 
 
 class Vocabulary:
-    """One tokenizer's ids of pieces of text, kept between batches; ``good`` tells which pieces its tokens spell byte for byte."""
+    """One tokenizer, for lists of pieces of text."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
         self.encode, self.tokens = encode, TokenBytes(tokens)
-        self.forget()
 
-    def forget(self) -> None:
-        self.ids, self.starts, self.lengths, self.good = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-
-    def add(self, pieces: list[str]) -> None:
+    def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces, joined; how many each has; and whether they spell it byte for byte."""
         rows = self.encode(pieces)
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        ids = np.fromiter(chain.from_iterable(rows), np.int32)
+        ends = row_ends(list(map(len, rows)))
+        ids = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
         texts = [p.encode() for p in pieces]
-        spelled, ends = self.tokens.of(ids), row_ends(lengths)
-        good = sums_by_row(self.tokens.lengths[ids], ends) == np.fromiter(map(len, texts), np.int64, len(texts))
-        if not (good.all() and spelled == b"".join(texts)):
+        good = sums_by_row(self.tokens.lengths[ids], ends) == np.array(list(map(len, texts)))
+        if not good.all() or self.tokens.of(ids) != b"".join(texts):
             good = np.array([self.tokens.of(ids[i:j]) == t for t, i, j in zip(texts, ends, ends[1:], strict=False)], bool)
-        self.starts = np.concatenate((self.starts, len(self.ids) + ends[:-1]))
-        self.ids, self.lengths, self.good = (np.concatenate(both) for both in ((self.ids, ids), (self.lengths, lengths), (self.good, good)))
+        return ids, np.diff(ends), good
 
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
@@ -127,48 +122,64 @@ def groups_of(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.diff(np.fromiter(map(at.__getitem__, common), np.int64, len(common)), prepend=0) for at in (at_a, at_b))
 
 
+LISTS = ("a_ids", "b_ids", "a_groups", "b_groups", "overlaps")
+
+
 class Aligner:
-    """Aligns batches of texts that are given as pieces."""
+    """Alignments of pieces of text, kept between batches."""
 
     def __init__(self, a: str, b: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.sides, self.index = (byte_level_vocabulary(a), sentencepiece_vocabulary(b)), {}
+        self.a, self.b = byte_level_vocabulary(a), sentencepiece_vocabulary(b)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.good = np.empty(0, bool)
+        self.runs = {f: (np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)) for f in LISTS}
 
     def columns(self, texts: list[list[str]]) -> dict[str, pa.ListArray]:
-        """List columns of the texts; those that a tokenizer doesn't keep byte for byte have empty lists."""
+        """List columns of texts given as pieces; those that a tokenizer doesn't keep byte for byte have empty lists."""
         pieces = set().union(*texts)
         if len(self.index) + len(pieces) > KEPT_PIECES:
-            self.index = {}
-            for side in self.sides:
-                side.forget()
-        self._add([p for p in pieces if p not in self.index])
-        own = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64)
-        counts = np.array(list(map(len, texts)), np.int64)
-        bad = sums_by_row(~(self.sides[0].good & self.sides[1].good)[own], row_ends(counts)) > 0
-        own, counts = own[~np.repeat(bad, counts)], np.where(bad, 0, counts)
-        (a_ids, a_lengths), (b_ids, b_lengths) = (
-            (take_runs(s.ids, s.starts[own], s.lengths[own]), sums_by_row(s.lengths[own], row_ends(counts))) for s in self.sides)
-        a_sizes, b_sizes = (s.tokens.lengths[ids] for s, ids in zip(self.sides, (a_ids, b_ids), strict=True))
-        a_groups, b_groups = groups_of(a_sizes, b_sizes)
-        # A text's last group ends with its last token.
-        n_groups = np.diff(np.searchsorted(row_ends(a_groups), row_ends(a_lengths)))
-        ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        overlaps = np.searchsorted(b_ends, ends) - np.searchsorted(b_ends, ends - a_sizes, "right") + 1
-        return {"a_ids": list_array(a_ids, a_lengths), "b_ids": list_array(b_ids, b_lengths),
-                "a_groups": list_array(a_groups, n_groups), "b_groups": list_array(b_groups, n_groups),
-                "overlaps": list_array(overlaps, a_lengths)}
+            self._forget()
+        batch, size = [], 0
+        for piece in [p for p in pieces if p not in self.index]:
+            batch.append(piece)
+            size += len(piece)
+            if size >= ENCODED_BYTES:
+                self._add(batch)
+                batch, size = [], 0
+        if batch:
+            self._add(batch)
+        ends = row_ends(list(map(len, texts)))
+        own = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1])
+        bad = sums_by_row(~self.good[own], ends) > 0
+        if bad.any():
+            own = own[~np.repeat(bad, np.diff(ends))]
+            ends = row_ends(np.where(bad, 0, np.diff(ends)))
+        return {f: list_array(take_runs(values, starts[own], lengths[own]), sums_by_row(lengths[own], ends))
+                for f, (values, starts, lengths) in self.runs.items()}
 
     def _add(self, pieces: list[str]) -> None:
-        start = 0
-        while start < len(pieces):
-            stop, size = start, 0
-            while stop < len(pieces) and size < ENCODED_BYTES:
-                size += len(pieces[stop])
-                stop += 1
-            for side in self.sides:
-                side.add(pieces[start:stop])
-            self.index.update(zip(pieces[start:stop], count(len(self.index)), strict=False))
-            start = stop
+        (a_ids, a_lengths, a_good), (b_ids, b_lengths, b_good) = self.a.ids(pieces), self.b.ids(pieces)
+        good = a_good & b_good
+        if not good.all():
+            a_ids, b_ids = a_ids[np.repeat(good, a_lengths)], b_ids[np.repeat(good, b_lengths)]
+            a_lengths, b_lengths = a_lengths * good, b_lengths * good
+        a_sizes, b_sizes = self.a.tokens.lengths[a_ids], self.b.tokens.lengths[b_ids]
+        # The pieces are aligned as one text: each ends with a token of both.
+        a_groups, b_groups = groups_of(a_sizes, b_sizes)
+        n_groups = np.diff(np.searchsorted(row_ends(a_groups), row_ends(a_lengths)))
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        overlaps = np.searchsorted(b_ends, a_ends) - np.searchsorted(b_ends, a_ends - a_sizes, "right") + 1
+        self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces)), strict=True))
+        self.good = np.concatenate((self.good, good))
+        rows = ((a_ids, a_lengths), (b_ids, b_lengths), (a_groups, n_groups), (b_groups, n_groups), (overlaps, a_lengths))
+        for f, (fresh, sizes) in zip(LISTS, rows, strict=True):
+            values, starts, lengths = self.runs[f]
+            self.runs[f] = (np.concatenate((values, fresh.astype(np.int32))),
+                            np.concatenate((starts, len(values) + np.cumsum(sizes) - sizes)), np.concatenate((lengths, sizes)))
 
 
 @lru_cache(maxsize=1)
@@ -177,7 +188,14 @@ def aligner(a: str, b: str) -> Aligner:
     return Aligner(a, b)
 
 
-LISTS = ("a_ids", "b_ids", "a_groups", "b_groups", "overlaps")
+def aligned_batches(batches: Iterator[pa.RecordBatch], a: str, b: str, text: str) -> Iterator[pa.RecordBatch]:
+    """Batches in which the lists of ``LISTS`` take the place of the text column."""
+    known = aligner(a, b)
+    for batch in batches:
+        for part, texts in text_groups(batch, text):
+            columns = known.columns([byte_level_pieces(" " + t) if t else [] for t in texts])
+            others = part.drop_columns(text)
+            yield pa.RecordBatch.from_arrays([*others.columns, *columns.values()], [*others.schema.names, *columns])
 
 
 def align_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,16 +209,9 @@ def align_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text:
     other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligner(a, b)
-        for batch in batches:
-            for part, texts in text_groups(batch):
-                columns = known.columns([byte_level_pieces(" " + t) if t else [] for t in texts])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns.values()], ["doc_id", *columns])
-
     lists = ", ".join(f"{f} array<int>" for f in LISTS)
-    return rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {lists}")
+    return rows.mapInArrow(lambda batches: aligned_batches(batches, a, b, "text"),
+                           f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {lists}")
 
 
 def in_parts(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.ListArray]]:

@@ -133,10 +133,13 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two tokenizers cover each document, and how common its pairs of tokens are."""
-    aligned = alignment.align_tokens(documents(spark, base), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    kind = aligned.schema["doc_id"].dataType.simpleString()
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    docs = documents(spark, base).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     lists = ", ".join(f"{c} array<int>" for c in alignment.LISTS)
-    parts = written(aligned.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        groups_sha256, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, first boolean, {lists}"), "aligned-tokens")
+    # One function aligns and digests, so that each task has one worker with tokenizers in memory.
+    parts = written(docs.mapInArrow(
+        lambda batches: groups_sha256(alignment.aligned_batches(batches, *files, "text")),
+        f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups_sha256 string, first boolean, {lists}"),
+        "aligned-tokens")
     return parts.where("first").join(alignment.link_strengths(parts, "row"), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
