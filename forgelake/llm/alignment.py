@@ -25,7 +25,7 @@ from forgelake.llm.runs import bounded_slices, list_array, list_column, row_ends
 from forgelake.llm.tokens import ENCODED_BYTES, byte_level_pieces, text_groups
 
 #: Pieces that a worker keeps; it starts anew beyond that.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 150_000
 #: Groups of a stored row; longer texts take several.
 PART_GROUPS = 256
 #: At most this many id pairs can each hold one part in so many of all links; they are sent to the workers.
@@ -248,6 +248,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
     """Links of every id pair over all texts: ``a_id``, ``b_id``, ``n`` and ``best`` (no pair with this ``b_id`` has more)."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # a reused worker still holds the tokenizers
         for batch in batches:
             for part in bounded_slices(batch, "a_ids"):
                 a_ids, b_ids, _ = linked_ids(part)
@@ -276,6 +277,7 @@ def link_strengths(alignments: DataFrame, key: str, frequent_pairs: int = FREQUE
     held = lists.sparkSession.sparkContext.broadcast(counts.where(F.col("n") >= least).toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()
         a_ids, b_ids, n, best = (held.value.column(c).to_numpy() for c in ("a_id", "b_id", "n", "best"))
         table = PairTable(a_ids, b_ids, np.arange(len(n), dtype=np.int32))
         n, best = np.append(n, 0), np.append(best, False).astype(np.int64)

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.tokens import piece_encoder, text_groups
+from forgelake.llm.tokens import load_tokenizer, piece_encoder, text_groups
 
 _WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Words whose scores a task keeps; others are scored again when they come again.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 def letters(text: str) -> list[str]:
@@ -111,7 +111,9 @@ class _Predictor:
     """Scores texts and keeps the scores of words that come again."""
 
     def __init__(self, model: LanguageModel):
-        piece_encoder.cache_clear()  # a reused worker may still hold the pieces of an earlier job
+        # A reused worker may still hold the tokenizer and pieces of an earlier job.
+        piece_encoder.cache_clear()
+        load_tokenizer.cache_clear()
         self.model, self.numbers = model, {}
         self.table = np.zeros((1024, len(model.languages)))
 

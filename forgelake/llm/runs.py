@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Numbers that a task expands at a time; a longer row is handled alone.
-BATCH_VALUES = 1 << 20
+BATCH_VALUES = 1 << 18
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
