@@ -84,6 +84,12 @@ def filter_branch(commits: DataFrame, branch: str = DEFAULT_BRANCH, collation: s
     return commits.filter(col == F.lit(branch))
 
 
+def branch_days(commits: DataFrame, branch: str | None = DEFAULT_BRANCH) -> DataFrame:
+    """The commit rows that the daily rollup counts, with their ``day``."""
+    rows = commits if branch is None else filter_branch(commits, branch)
+    return rows.filter(F.col("created_at").isNotNull()).withColumn("day", utc_date("created_at"))
+
+
 def daily_commits(commits: DataFrame, branch: str | None = DEFAULT_BRANCH) -> DataFrame:
     """Commits per repository and UTC day of the push.
 
@@ -93,9 +99,7 @@ def daily_commits(commits: DataFrame, branch: str | None = DEFAULT_BRANCH) -> Da
     rarely, so this is almost the final grouping) and only the small
     per-name totals reach the ``min_by`` step.
     """
-    rows = commits if branch is None else filter_branch(commits, branch)
-    rows = rows.filter(F.col("created_at").isNotNull()).withColumn("day", utc_date("created_at"))
-    per_name = rows.groupBy("repo_id", "day", "repo_name").agg(
+    per_name = branch_days(commits, branch).groupBy("repo_id", "day", "repo_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("event_id").alias("first_event"))
     return per_name.groupBy("repo_id", "day").agg(
         F.min_by("repo_name", "first_event").alias("repo_name"),

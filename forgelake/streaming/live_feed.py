@@ -9,12 +9,15 @@ is the guarantee; a watermark would bound state but drop late pages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.operators import envelope as E
 from forgelake.sources.pages import page_elements
+from forgelake.streaming.ingest import new_events
 from forgelake.streaming.store import BatchStore
 
 PAGE_SCHEMA = "page_id bigint, file_name string, polled_at timestamp, etag string, status int, body string"
@@ -31,23 +34,24 @@ def page_events(pages: DataFrame) -> DataFrame:
                     F.col("value").alias("data"), F.col("page_id"), F.col("polled_at"), F.col("position")))
 
 
+def feed_rows(events: DataFrame) -> DataFrame:
+    """Events of pages as rows of the event store."""
+    return (events.withColumn("file_name", F.concat(F.lit("page-"), F.col("page_id").cast("string")))
+            .withColumn("line_no", F.col("position").cast("long")).withColumn("file_hour", F.lit(None).cast("long")))
+
+
 def load_pages(store: BatchStore, pages: DataFrame, batch_id: int) -> None:
     events = page_events(pages)
-    bounds = events.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).collect()[0]
-    earlier = store.read("events", before_batch=batch_id)
-    if bounds["lo"] is not None:
-        earlier = earlier.filter(F.col("event_id").between(bounds["lo"], bounds["hi"]))
-    new = events.join(earlier.select("event_id"), "event_id", "left_anti")
-    store.write("events", new.withColumn("file_name", F.concat(F.lit("page-"), F.col("page_id").cast("string")))
-                .withColumn("line_no", F.col("position").cast("long"))
-                .withColumn("file_hour", F.lit(None).cast("long")), batch_id)
+    store.write("events", feed_rows(new_events(events, store.near_ids("ids", events, batch_id))), batch_id)
+    store.write("ids", store.read("events").filter(F.col("batch_id") == batch_id), batch_id)
 
 
 def start_page_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                       files_per_trigger: int | None = None, available_now: bool = True,
-                      file_glob: str | None = None) -> StreamingQuery:
+                      file_glob: str | None = None,
+                      load: Callable[[BatchStore, DataFrame, int], None] = load_pages) -> StreamingQuery:
     """Stream landed page files (Parquet with the page columns) from the folder
-    ``source`` into a store; ``file_glob`` restricts which files are read."""
+    ``source`` into a store; ``file_glob`` restricts which files are read, and ``load`` stores a batch."""
     store = BatchStore(spark, store_root)
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if file_glob:
@@ -55,7 +59,7 @@ def start_page_stream(spark: SparkSession, source: str, store_root: str, checkpo
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     writer = (reader.parquet(source).writeStream
-              .foreachBatch(lambda df, bid: load_pages(store, df, bid))
+              .foreachBatch(lambda df, bid: load(store, df, bid))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
