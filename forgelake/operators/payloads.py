@@ -7,7 +7,7 @@ the rest of the document.  Timestamps are kept as text here and converted by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.json import bind
@@ -235,11 +235,34 @@ def typed_deliveries(store: DataFrame, event_type: str) -> DataFrame:
                     F.from_json("payload", typed_schema(event_type, webhook=True)).alias("payload")))
 
 
-def decoded_json(type_col: Column, text: Column, webhook: bool) -> Column:
-    """Typed decode of ``text`` by the event type in ``type_col``, re-encoded as
-    JSON (fields outside the type's schema dropped); NULL for unknown types."""
-    expr = None
-    for t in EVENT_PAYLOADS:
-        branch = F.to_json(F.from_json(text, typed_schema(t, webhook)))
-        expr = F.when(type_col == t, branch) if expr is None else expr.when(type_col == t, branch)
-    return expr
+def payload_structs(event_type: Column, text: Column, webhook: bool) -> list[Column]:
+    """One column per event type, named for it: the payload as a struct where the row is of that type, else null.
+
+    ``untyped`` holds the payload text of other types.  A type whose payload
+    has no fields of its own has no column.
+    """
+    schemas = {t: typed_schema(t, webhook) for t in EVENT_PAYLOADS}
+    return [*(F.when(event_type == t, F.from_json(text, ddl)).alias(t) for t, ddl in schemas.items() if ddl != "struct<>"),
+            F.when(~F.coalesce(event_type.isin(list(schemas)), F.lit(False)), text).alias("untyped")]
+
+
+def write_typed_tables(rows: DataFrame, path: str, payload: str, webhook: bool = False) -> None:
+    """Decode payloads of all event types in one pass and write a table for each.
+
+    ``rows`` has ``event_type``, the payload as text in ``payload``, and key
+    columns, which every table keeps.  Rows move to their type's files first,
+    in parts of even size, so that a frequent type is split and a rare one
+    does not leave a file in every task.
+    """
+    keys = [c for c in rows.columns if c not in (payload, "event_type")]
+    (rows.hint("rebalance", "event_type")
+     .select(*keys, *payload_structs(F.col("event_type"), F.col(payload), webhook), "event_type")
+     .write.partitionBy("event_type").parquet(path))
+
+
+def typed_table(spark: SparkSession, path: str, event_type: str, keys: str, webhook: bool = False) -> DataFrame:
+    """One type's table as :func:`write_typed_tables` wrote it: the key columns (given as DDL) and a column per payload field."""
+    fields = typed_schema(event_type, webhook)
+    table = spark.read.schema(f"{keys}, event_type string" + (f", {event_type} {fields}" if fields != "struct<>" else "")).parquet(path)
+    own = table.filter(F.col("event_type") == event_type).drop("event_type")
+    return own if fields == "struct<>" else own.select(*own.columns[:-1], f"{event_type}.*")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.text import simple_lower
@@ -10,6 +12,8 @@ from forgelake.functions.time import utc_date, utc_week_start
 from forgelake.operators.ordering import top_per_group
 
 KINDS = ("view", "clone")
+# Visitor sketches have 2**14 registers: a standard error of 0.8 %.
+SKETCH_BITS = 14
 
 
 def in_window(hits: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -43,6 +47,38 @@ def approx_traffic_uniques(hits: DataFrame, start: Column, end: Column, rsd: flo
                  F.approx_count_distinct("visitor", rsd).cast("long").alias("uniques")))
 
 
+def daily_visitors(hits: DataFrame) -> DataFrame:
+    """One summary per (repo_id, kind, UTC day): ``count`` and ``visitors``, a sketch of the distinct visitors.
+
+    Summaries of several batches can stand side by side: windows add and
+    merge them.
+    """
+    return (hits.filter(F.col("kind").isin(*KINDS)).groupBy("repo_id", "kind", utc_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("count"), F.hll_sketch_agg("visitor", SKETCH_BITS).alias("visitors")))
+
+
+def rolling_uniques(summaries: DataFrame, first: date, last: date, windows: tuple[int, ...] = (7, 14)) -> DataFrame:
+    """Hits and approximate unique visitors of the ``window_days`` up to each day from ``first`` to ``last``.
+
+    Reads daily summaries only.  Each moves once, to its repository and kind,
+    where every window merges those it covers; a day without hits has a row
+    too if its window has some.
+    """
+    recent = summaries.filter(F.col("day").between(F.date_sub(F.lit(first), max(windows) - 1), F.lit(last)))
+    asked = recent.select("repo_id", "kind").distinct().select(
+        "*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"), F.lit(0).cast("long").alias("count"),
+        F.lit(None).cast("binary").alias("visitors"), F.lit(True).alias("asked"))
+    rows = recent.select("repo_id", "kind", "day", "count", "visitors", F.lit(False).alias("asked")).unionByName(asked)
+    by_day = Window.partitionBy("repo_id", "kind").orderBy(F.unix_date("day"))
+    for n in windows:
+        frame = by_day.rangeBetween(1 - n, 0)
+        rows = rows.withColumns({f"count_{n}": F.sum("count").over(frame), f"visitors_{n}": F.hll_union_agg("visitors").over(frame)})
+    each = F.explode(F.array(*(F.struct(F.lit(n).alias("window_days"), F.col(f"count_{n}").alias("count"),
+                                        F.hll_sketch_estimate(f"visitors_{n}").alias("uniques")) for n in windows)))
+    return (rows.filter("asked").select("repo_id", "kind", "day", each.alias("w"))
+            .select("repo_id", "kind", "day", "w.*").filter(F.col("count") > 0))
+
+
 def top_traffic(hits: DataFrame, start: Column, end: Column, by: str = "referrer", k: int = 10) -> DataFrame:
     """Top k referring sites (case-insensitive) or paths (exact) per repository, for views."""
     key = simple_lower(F.col("referrer")) if by == "referrer" else F.col("path")

@@ -94,21 +94,18 @@ def untyped_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typed_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Every archive event and accepted delivery decoded by its own type's schema.
+    """Payloads of archive events and accepted deliveries, written as a table per event type and read back.
 
-    One row per event or delivery: source, key, event_type, and the typed
-    payload re-encoded as JSON (NULL for unknown types).
+    One row per event or delivery: source, key, event_type, and a struct
+    column per type, of which the row's own is set.
     """
-    events = common.events(spark, base)
-    store = W.webhook_store(read_table(spark, base, "webhook_deliveries"), WEBHOOK_SECRET)
-    arch = P.with_payload(events, "string", name="payload_text").select(
-        F.lit("archive").alias("source"), F.col("event_id").cast("string").alias("key"),
-        F.col("type").alias("event_type"),
-        P.decoded_json(F.col("type"), F.col("payload_text"), webhook=False).alias("decoded"))
-    hooks = store.select(
-        F.lit("webhook").alias("source"), F.col("delivery_id").alias("key"), "event_type",
-        P.decoded_json(F.col("event_type"), F.col("payload"), webhook=True).alias("decoded"))
-    return arch.unionByName(hooks)
+    archive = P.with_payload(common.events(spark, base), "string", name="payload").select(
+        F.lit("archive").alias("source"), F.col("event_id").cast("string").alias("key"), F.col("type").alias("event_type"), "payload")
+    hooks = W.webhook_store(read_table(spark, base, "webhook_deliveries"), WEBHOOK_SECRET).select(
+        F.lit("webhook").alias("source"), F.col("delivery_id").alias("key"), "event_type", "payload")
+    path = scratch_path(spark, "typed-payloads")
+    P.write_typed_tables(archive.unionByName(hooks), path, "payload", webhook=True)
+    return spark.read.parquet(path)
 
 
 # --------------------------------------------------------------------------- writers

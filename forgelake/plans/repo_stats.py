@@ -8,7 +8,8 @@ from forgelake.functions.time import ts_literal
 from forgelake.operators import stats as ST
 from forgelake.operators import traffic as TR
 from forgelake.plans import common
-from forgelake.plans.params import AS_OF, WINDOW_END, WINDOW_START
+from forgelake.plans.params import AS_OF, FIRST_DAY, LAST_DAY, WINDOW_END, WINDOW_START
+from forgelake.session import scratch_path
 from forgelake.sources.tables import read_table
 
 
@@ -103,6 +104,13 @@ def approx_traffic_uniques(spark: SparkSession, base: str) -> DataFrame:
                                      ts_literal(WINDOW_START), ts_literal(WINDOW_END))
 
 
+def rolling_traffic_uniques(spark: SparkSession, base: str) -> DataFrame:
+    """Hits and approximate unique visitors over 7 and 14 days up to each day, from stored daily summaries."""
+    path = scratch_path(spark, "daily-visitors")
+    TR.daily_visitors(read_table(spark, base, "traffic_hits")).write.parquet(path)
+    return TR.rolling_uniques(spark.read.parquet(path), FIRST_DAY, LAST_DAY)
+
+
 def top_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Top ten referrers per repository."""
     return TR.top_traffic(read_table(spark, base, "traffic_hits"), ts_literal(WINDOW_START), ts_literal(WINDOW_END),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelake.operators import envelope as E
 from forgelake.operators import loading as L
@@ -29,7 +32,7 @@ def test_published_payload_vectors(spark):
     assert push["payload"]["push_id"] == 1
     unknown = L.untyped_payloads(store, W.known_event_types()).collect()
     assert [(r["event_id"], r["payload_keys"]) for r in unknown] == [(2, ["field"])]
-    import json
+
     assert json.loads(unknown[0]["payload"]) == {"field": "val"}
     hooks = spark.createDataFrame([("d", "pull_request", "PullRequestEvent", '{"installation": {"id": 1}}')],
                                   "delivery_id string, event string, event_type string, payload string")
@@ -46,3 +49,26 @@ def test_issue_payload_rows(spark):
     rows = {r["event_id"]: r for r in P.issue_payloads(store).collect()}
     assert rows[1]["label_names"] == ["b", "a"] and rows[1]["is_pull_request"] is True
     assert rows[2]["label_names"] == [] and rows[2]["is_pull_request"] is False and rows[2]["title"] is None
+
+
+def test_each_type_has_its_own_table(spark, tmp_dir):
+    """Made-up payloads with every field of every type, written in one pass, read back from each type's table."""
+    def sample(kind):
+        if hasattr(kind, "fields"):
+            return {f.name: sample(f.dataType) for f in kind.fields}
+        if hasattr(kind, "elementType"):
+            return [sample(kind.elementType)]
+        return {"bigint": 7, "boolean": True, "string": "text"}[kind.simpleString()]
+
+    bodies = {t: sample(StructType.fromDDL(f"p {P.typed_schema(t)}")["p"].dataType) for t in P.EVENT_PAYLOADS}
+    rows = [(i, t, json.dumps({**body, "unknown": 1})) for i, (t, body) in enumerate(bodies.items())]
+    rows += [(90, "NewEvent", '{"a": 1}'), (91, None, None), (92, "PushEvent", None), (93, "PushEvent", "[]")]
+    df = spark.createDataFrame(rows, "event_id long, event_type string, payload string")
+    P.write_typed_tables(df, f"{tmp_dir}/typed", "payload")
+    for i, (t, body) in enumerate(bodies.items()):
+        table = P.typed_table(spark, f"{tmp_dir}/typed", t, "event_id long")
+        assert table.columns == ["event_id", *body]
+        assert table.where(f"event_id = {i}").first().asDict(recursive=True) == {"event_id": i, **body}
+    everything = spark.read.parquet(f"{tmp_dir}/typed")
+    assert everything.count() == len(rows)
+    assert [r.event_id for r in everything.where("untyped IS NOT NULL").collect()] == [90]
