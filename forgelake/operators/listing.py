@@ -182,7 +182,9 @@ def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: s
 
     Sorts: 'created' (newest first), 'updated' (latest first), 'popularity'
     (most comments first) and 'long-running' (oldest open first);
-    ``direction`` ('asc' or 'desc') overrides a sort's own.
+    ``direction`` ('asc' or 'desc') overrides a sort's own.  ``head`` is a
+    branch, or ``user:branch`` to tell forks apart, which needs the column
+    ``head_label``.
     """
     df = pulls.filter(F.col("repo_id") == repo_id)
     if state is not None and state != "all":
@@ -190,21 +192,25 @@ def list_pulls(pulls: DataFrame, repo_id: int, state: str | None = None, base: s
     if base is not None:
         df = df.filter(F.col("base_ref") == base)
     if head is not None:
-        df = df.filter(F.col("head_ref") == head)
+        df = df.filter(F.col("head_label" if ":" in head else "head_ref") == head)
     key = {"created": "created_at", "updated": "updated_at", "popularity": "comments", "long-running": "created_at"}[sort]
     if (direction or ("asc" if sort == "long-running" else "desc")) == "asc":
         return numbered(df, [F.col(key).asc_nulls_last(), F.col("pr_id").asc()])
     return numbered(df, [F.col(key).desc_nulls_last(), F.col("pr_id").desc()])
 
 
-def list_comments(comments: DataFrame, repo_id: int, issue_id: int = 0, since: Column | None = None) -> DataFrame:
-    """A repository's issue comments updated since a time, oldest first (issue 0 = all)."""
+def list_comments(comments: DataFrame, repo_id: int, issue_id: int = 0, since: Column | None = None,
+                  sort: str = "created", direction: str = "asc") -> DataFrame:
+    """A repository's issue comments updated since a time (issue 0 = all), by creation or last update ('updated')."""
     df = comments.filter(F.col("repo_id") == repo_id)
     if issue_id:
         df = df.filter(F.col("issue_id") == issue_id)
     if since is not None:
         df = df.filter(F.col("updated_at") >= since)
-    return numbered(df, [F.col("created_at").asc_nulls_first(), F.col("comment_id").asc()])
+    key = F.col({"created": "created_at", "updated": "updated_at"}[sort])
+    if direction == "desc":
+        return numbered(df, [key.desc_nulls_last(), F.col("comment_id").desc()])
+    return numbered(df, [key.asc_nulls_first(), F.col("comment_id").asc()])
 
 
 def comments_since(comments: DataFrame, since: Column, within: list[str]) -> DataFrame:
@@ -214,9 +220,17 @@ def comments_since(comments: DataFrame, since: Column, within: list[str]) -> Dat
 
 
 def list_commits(commits: DataFrame, repo_id: int, branch: str | None = None, author: str | None = None,
-                 since: Column | None = None, until: Column | None = None) -> DataFrame:
-    """Commits pushed to a repository, newest first; ``until`` is exclusive."""
+                 since: Column | None = None, until: Column | None = None, path: str | None = None,
+                 files: DataFrame | None = None) -> DataFrame:
+    """Commits pushed to a repository, newest first; ``until`` is exclusive.
+
+    ``path`` keeps the commits that changed this file or a file below this
+    folder, by ``files`` (``repo_id``, ``sha``, ``path``).
+    """
     df = commits.filter(F.col("repo_id") == repo_id)
+    if path is not None:
+        inside = (F.col("path") == path) | F.col("path").startswith(path.rstrip("/") + "/")
+        df = df.join(files.filter((F.col("repo_id") == repo_id) & inside).select("sha"), "sha", "left_semi").select(df.columns)
     if branch is not None:
         df = df.filter(F.col("branch") == branch)
     if author is not None:
@@ -232,11 +246,12 @@ def list_commits(commits: DataFrame, repo_id: int, branch: str | None = None, au
 # --------------------------------------------------------------------------- search
 
 def search(df: DataFrame, text_col: str, terms: list[str], order: list[Column],
-           qualifier: Column | None = None) -> DataFrame:
+           qualifier: Column | None = None, within: str | None = None) -> DataFrame:
     """Keyword search: every term must occur (case-insensitive substring).
 
     Adds ``score`` (total occurrences of all terms), ``total_count`` (the
-    number of matching rows, the same on every row) and ``position``.
+    number of matching rows, the same on every row) and ``position``.  With
+    ``within``, both are counted for each value of that column.
     """
     text = F.col(text_col)
     counts = [occurrences(text, t) for t in terms]
@@ -249,6 +264,9 @@ def search(df: DataFrame, text_col: str, terms: list[str], order: list[Column],
     if qualifier is not None:
         cond = cond & qualifier
     hits = df.filter(text.isNotNull() & cond).withColumn("score", score)
+    if within:
+        totals = hits.groupBy(within).agg(F.count(F.lit(1)).alias("total_count"))
+        return numbered_within(hits, [within], order, "position").join(totals, within)
     return numbered(hits, order, total_name="total_count")
 
 

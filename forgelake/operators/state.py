@@ -164,10 +164,10 @@ def comment_versions(events: DataFrame, kind: str = "issue") -> DataFrame:
 
 
 def comments_of_kind(events: DataFrame, kind: str) -> DataFrame:
-    """Current version of every comment of a kind; deleted comments drop out."""
+    """Current version of every comment of a kind; deleted comments drop out, except that commit comments stay."""
     keep = ["action", "parent", "pull_number", "path", "repo_id", "user_login", "body", "comment_created_at", "updated_at"]
     latest = latest_by_key(comment_versions(events, kind), ["comment_id"], event_order(), keep)
-    return (latest.filter(~F.coalesce(F.col("action") == "deleted", F.lit(False)))
+    return (latest.filter((F.lit(kind) == "commit") | ~F.coalesce(F.col("action") == "deleted", F.lit(False)))
             .select("comment_id", "parent", "pull_number", "path", "repo_id", "user_login", "body",
                     F.col("comment_created_at").alias("created_at"), "updated_at"))
 
@@ -201,6 +201,7 @@ def pull_request_snapshots(events: DataFrame) -> DataFrame:
         pr.getField("state").alias("state"), pr.getField("merged").alias("merged"),
         pr.getField("title").alias("title"),
         pr.getField("head").getField("ref").alias("head_ref"),
+        pr.getField("head").getField("label").alias("head_label"),
         pr.getField("base").getField("ref").alias("base_ref"),
         pr.getField("comments").alias("comments"),
         pr.getField("review_comments").alias("review_comments"),
@@ -215,11 +216,11 @@ PR_STATE_COLUMNS = ["pr_id", "repo_id", "number", "state", "merged", "title", "h
                     "comments", "review_comments", "created_at", "updated_at", "closed_at", "merged_at"]
 
 
-def pull_request_state(events: DataFrame) -> DataFrame:
-    """Current state of every pull request from its latest snapshot."""
-    keep = [c if c != "created_at" else "pr_created_at" for c in PR_STATE_COLUMNS[1:]]
+def pull_request_state(events: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Current state of every pull request from its latest snapshot; ``also`` adds snapshot columns: 'head_label'."""
+    keep = [c if c != "created_at" else "pr_created_at" for c in (*PR_STATE_COLUMNS[1:], *also)]
     latest = latest_by_key(pull_request_snapshots(events), ["pr_id"], event_order(), keep)
-    return latest.withColumnRenamed("pr_created_at", "created_at").select(*PR_STATE_COLUMNS)
+    return latest.withColumnRenamed("pr_created_at", "created_at").select(*PR_STATE_COLUMNS, *also)
 
 
 def pull_outcomes(pulls: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from forgelake.functions.hmac import BLOCK_SIZE, hmac_hex
 from forgelake.functions.text import utf8_text
 from forgelake.functions.time import rfc3339
 from forgelake.operators.ordering import numbered_within
+from forgelake.operators.payloads import of_types
 
 JSON_TYPE = "application/json"
 FORM_TYPE = "application/x-www-form-urlencoded"
@@ -197,10 +198,14 @@ def store_deliveries(deliveries: DataFrame, secret: str, dest: str) -> None:
 INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+# Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def flex_timestamp(v: Column, path: str) -> Column:
-    """A JSON integer is epoch seconds, a JSON string RFC 3339; anything else NULL."""
-    k = J.kind(v, path)
-    return (F.when(k.rlike(INTEGER_KIND), F.timestamp_seconds(J.vget(v, path, "bigint")))
+    """A JSON integer is epoch seconds, a JSON string RFC 3339; anything else NULL, and so are times outside the years 1 to 9999."""
+    k, seconds = J.kind(v, path), J.vget(v, path, "bigint")
+    return (F.when(k.rlike(INTEGER_KIND), F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)))
             .when(k == "STRING", rfc3339(J.vget(v, path, "string"))))
 
 
@@ -297,6 +302,33 @@ def latest_check_runs(store: DataFrame, name: str | None = None, status: str | N
     return latest if status is None else latest.filter(F.col("status") == status)
 
 
+def label_sightings(store: DataFrame, events: DataFrame) -> DataFrame:
+    """Labels as deliveries and issue events show them, with the order in which sightings replace each other.
+
+    The later one counts; at the same time a delivery counts before an event,
+    then the higher delivery or event id, then the earlier place in the
+    issue's list.  Sightings without a time, label or repository are left out.
+    """
+    label = "struct<id:bigint,name:string,color:string>"
+    delivered = (store.filter(F.col("event") == "label").transform(J.with_parsed("q", "payload", f"struct<action:string,label:{label}>"))
+                 .select("repo_id", F.col("q.label").alias("label"), F.coalesce(F.col("q.action") == "deleted", F.lit(False)).alias("deleted"),
+                         F.struct(F.col("received_at").alias("t"), F.lit(1).alias("delivered"), F.col("delivery_id").alias("delivery"),
+                                  F.lit(0).cast("long").alias("event"), F.lit(0).alias("place")).alias("seen")))
+    listed = (of_types(events, f"struct<issue:struct<labels:array<{label}>>>", "IssuesEvent", "IssueCommentEvent")
+              .select("repo_id", "created_at", "event_id", F.posexplode("p.issue.labels").alias("place", "label"))
+              .select("repo_id", "label", F.lit(False).alias("deleted"),
+                      F.struct(F.col("created_at").alias("t"), F.lit(0).alias("delivered"), F.lit("").alias("delivery"),
+                               F.col("event_id").alias("event"), (-F.col("place")).alias("place")).alias("seen")))
+    return delivered.unionByName(listed).filter((F.col("repo_id") != 0) & F.col("label.id").isNotNull() & F.col("seen.t").isNotNull())
+
+
+def current_labels(store: DataFrame, events: DataFrame) -> DataFrame:
+    """The labels of every repository as last seen: repo_id, label_id, name, color; deleted ones drop out."""
+    last = label_sightings(store, events).groupBy("repo_id", F.col("label.id").alias("label_id")).agg(
+        F.max_by(F.struct("label", "deleted"), "seen").alias("last"))
+    return last.filter(~F.col("last.deleted")).select("repo_id", "label_id", "last.label.name", "last.label.color")
+
+
 def deployment_state(store: DataFrame) -> DataFrame:
     """Latest status of every deployment and the number of status deliveries."""
     schema = ("struct<deployment:struct<id:bigint,sha:string,environment:string>,"

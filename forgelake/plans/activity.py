@@ -256,6 +256,13 @@ def search_repos(spark: SparkSession, base: str) -> DataFrame:
         "repo_id", "full_name", "stars", "score", "total_count", "position")
 
 
+def search_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Current labels whose name mentions 'bug', most mentions first in each repository."""
+    labels = W.current_labels(_webhook_store(spark, base), common.events(spark, base))
+    return L.search(labels, "name", ["bug"], [F.col("score").desc(), F.col("label_id").asc()], within="repo_id").select(
+        "repo_id", "label_id", "name", "color", "score", "total_count", "position")
+
+
 def search_users(spark: SparkSession, base: str) -> DataFrame:
     """Acting users whose login contains 'mor'."""
     users = L.users(common.events(spark, base))

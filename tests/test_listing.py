@@ -91,3 +91,39 @@ def test_pull_requests_sort_both_ways_with_ties_by_id(spark):
     assert listed(sort="updated", state="open") == [1, 2, 4]
     assert listed(sort="popularity", base="main") == [2, 1, 3]
     assert listed(sort="long-running", state="all", head="d") == [4]
+
+
+def test_pull_requests_by_user_and_branch(spark):
+    pulls = spark.createDataFrame([(1, 7, "fix", "ann:fix"), (2, 7, "fix", "bob:fix"), (3, 7, "ann", "bob:ann")],
+                                  "pr_id bigint, repo_id bigint, head_ref string, head_label string").withColumn("created_at", F.col("pr_id"))
+    assert [r.pr_id for r in L.list_pulls(pulls, 7, head="bob:fix").collect()] == [2]
+    assert sorted(r.pr_id for r in L.list_pulls(pulls, 7, head="fix").collect()) == [1, 2]
+
+
+def test_comments_sort_by_creation_or_update_with_ties_by_id(spark):
+    comments = spark.createDataFrame([(1, 7, 1, 9), (2, 7, 1, 5), (3, 7, None, 5), (4, 8, 1, 1)],
+                                     "comment_id bigint, repo_id bigint, created_at int, updated_at int")
+
+    def listed(**options):
+        return [r.comment_id for r in L.list_comments(comments, 7, **options).orderBy("position").collect()]
+
+    assert (listed(), listed(sort="updated"), listed(sort="updated", direction="desc")) == ([3, 1, 2], [2, 3, 1], [1, 3, 2])
+
+
+def test_commits_of_a_path(spark):
+    commits = spark.createDataFrame([(i, 0, 7, sha, i) for i, sha in enumerate("abcda")],
+                                    "event_id bigint, commit_index int, repo_id bigint, sha string, created_at int")
+    files = spark.createDataFrame([(7, "a", "src/x.py"), (7, "a", "src/y.py"), (7, "b", "src"), (7, "c", "src2/x.py"), (8, "d", "src/x.py")],
+                                  "repo_id bigint, sha string, path string")
+
+    def listed(path):
+        return [r.event_id for r in L.list_commits(commits, 7, path=path, files=files).orderBy("position").collect()]
+
+    assert (listed("src"), listed("src/"), listed("src/x.py"), listed("x.py")) == ([4, 1, 0], [4, 0], [4, 0], [])
+
+
+def test_search_within_each_repository(spark):
+    labels = spark.createDataFrame([(1, 5, "Bug"), (1, 6, "bug bug"), (1, 7, "debug"), (1, 8, "ok"), (2, 9, "bugs"), (2, 3, None)],
+                                   "repo_id bigint, label_id bigint, name string")
+    found = L.search(labels, "name", ["bug"], [F.col("score").desc(), F.col("label_id").asc()], within="repo_id")
+    assert sorted((r.repo_id, r.position, r.label_id, r.total_count) for r in found.collect()) == [(1, 1, 6, 3), (1, 2, 5, 3), (1, 3, 7, 3), (2, 1, 9, 1)]

@@ -10,6 +10,8 @@ import json
 import pytest
 
 from forgelake.operators import webhooks as W
+from forgelake.operators.envelope import event_store
+from tests.rows import envelope, lines
 
 SCHEMA = "delivery_id string, event string, content_type string, signature string, body binary, received_at timestamp"
 T0 = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
@@ -119,6 +121,7 @@ def test_store_keeps_earliest_copy_and_quarantines_the_rest(spark):
     ("0", dt.datetime(1970, 1, 1)),
     ('"0001-01-01T00:00:00Z"', dt.datetime(1, 1, 1)),
     ('"asdf"', None), ('"1136214245"', None), ("null", None), ("true", None),
+    ("253402300800", None), ("1546300800000000000", None), ("-9223372036854775808", None), ("99999999999999999999999", None), ("1e400", None),
 ])
 def test_flex_timestamps(spark, value, expected):
     body = ('{"repository": {"pushed_at": %s}}' % value).encode()
@@ -176,3 +179,25 @@ def test_latest_check_run_by_completion_then_id(spark):
     assert latest() == {"build": 2, "lint": 4}
     assert latest(name="build") == {"build": 2}
     assert latest(status="in_progress") == {"lint": 4}
+
+
+def test_labels_are_as_last_seen(spark):
+    """Made-up sightings: a later one wins, at the same time a delivery, then the higher id, then the earlier place."""
+    def delivery(key, second, action, n, name, repo=1):
+        body = json.dumps({"action": action, "label": {"id": n, "name": name, "color": "red"}, "repository": {"id": repo}})
+        return key, "label", "LabelEvent", T0 + dt.timedelta(seconds=second), repo, body
+
+    store = spark.createDataFrame([
+        delivery("a", 0, "created", 1, "old"), delivery("b", 9, "deleted", 2, "gone"), delivery("c", 5, "edited", 3, "tie"),
+        delivery("d", 0, "deleted", 4, "back"), delivery("e", 0, "created", 5, "nowhere", repo=0)],
+        "delivery_id string, event string, event_type string, received_at timestamp, repo_id long, payload string")
+
+    def event(eid, second, *labels):
+        return envelope(eid, "IssuesEvent", created=f"2019-01-01T00:00:0{second}Z", payload={
+            "issue": {"labels": [{"id": n, "name": name, "color": "blue"} for n, name in labels]}})
+
+    events = event_store(lines(spark, [("2019-01-01-0.json.gz", i, e) for i, e in enumerate([
+        event(1, 1, (1, "new"), (1, "second")), event(2, 1, (2, "alive")), event(3, 5, (3, "event")), event(4, 2, (4, "again")),
+        event(6, 3, (6, "higher")), event(5, 3, (6, "lower"), (None, "no id"))])]))
+    assert sorted(tuple(r) for r in W.current_labels(store, events).collect()) == [
+        (1, 1, "new", "blue"), (1, 3, "tie", "red"), (1, 4, "again", "blue"), (1, 6, "higher", "blue")]
