@@ -25,9 +25,9 @@ from forgelake.llm.runs import bounded_slices, list_array, list_column, row_ends
 from forgelake.llm.tokens import ENCODED_BYTES, byte_level_pieces, text_groups
 
 #: Pieces that a worker keeps; it starts anew beyond that.
-KEPT_PIECES = 150_000
-#: Groups of a stored row; longer texts take several.
-PART_GROUPS = 256
+KEPT_PIECES = 250_000
+#: Groups of a stored row; longer texts take several, since Spark holds 4,096 rows of a file at a time.
+PART_GROUPS = 64
 #: At most this many id pairs can each hold one part in so many of all links; they are sent to the workers.
 FREQUENT_PAIRS = 200_000
 
@@ -123,6 +123,8 @@ def groups_of(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.
 
 
 LISTS = ("a_ids", "b_ids", "a_groups", "b_groups", "overlaps")
+#: Those that the links follow from.
+LINKING = ("a_ids", "b_ids", "a_groups", "overlaps")
 
 
 class Aligner:
@@ -233,8 +235,8 @@ def in_parts(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.ListArray]]
 
 def linked_ids(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both ids of every link, and where each row's links end."""
-    (a_ids, a_offsets), (b_ids, _), (overlaps, _), (a_groups, _) = (
-        list_column(rows.column(f)) for f in ("a_ids", "b_ids", "overlaps", "a_groups"))
+    (a_ids, a_offsets), (b_ids, _), (a_groups, _), (overlaps, _) = (
+        list_column(rows.column(f)) for f in LINKING)
     # A token starts in the second list where the one before ended: in the same token within a group, in the next behind it.
     last = np.zeros(len(a_ids), np.int64)
     last[np.cumsum(a_groups) - 1] = 1
@@ -256,7 +258,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n)],
                                                  ["a_id", "b_id", "n"])
 
-    counts = written(alignments.select(*LISTS).mapInArrow(count_pairs, "a_id int, b_id int, n long")
+    counts = written(alignments.select(*LINKING).mapInArrow(count_pairs, "a_id int, b_id int, n long")
                      .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")), "token-pairs")
     highest = counts.groupBy("b_id").agg(F.max("n").alias("highest"))
     return counts.join(highest, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("highest")).alias("best"))
@@ -271,7 +273,7 @@ def link_strengths(alignments: DataFrame, key: str, frequent_pairs: int = FREQUE
     ``frequent_pairs`` of all links, which are that many at most, are looked
     up by the workers; the others are joined, so no key of the join is hot.
     """
-    lists = alignments.select(key, *LISTS)
+    lists = alignments.select(key, *LINKING)
     counts = written(pair_counts(lists), "token-pair-counts")
     least = (counts.agg(F.sum("n")).first()[0] or 0) / frequent_pairs
     held = lists.sparkSession.sparkContext.broadcast(counts.where(F.col("n") >= least).toArrow())
