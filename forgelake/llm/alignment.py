@@ -25,7 +25,7 @@ from forgelake.llm.runs import bounded_slices, list_array, list_column, row_ends
 from forgelake.llm.tokens import ENCODED_BYTES, byte_level_pieces, text_groups
 
 #: Pieces that a worker keeps; it starts anew beyond that.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 400_000
 #: Groups of a stored row; longer texts take several, since Spark holds 4,096 rows of a file at a time.
 PART_GROUPS = 64
 #: At most this many id pairs can each hold one part in so many of all links; they are sent to the workers.
@@ -85,15 +85,23 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
         tokens[i] = bytes(map(alphabet.__getitem__, entry))
     space, merge = next(c for c, b in alphabet.items() if b == 0x20), tokenizer.model.tokenize
 
+    table = {b: c for c, b in alphabet.items()}
+
     def encode(pieces: list[str]) -> list[list[int]]:
-        # ASCII letters behind a space are one unit, and a mark behind them is the next: the merges alone encode these.
+        # Latin letters behind a space are one unit, and a mark behind them is the next: the merges alone encode these.
         rows = [None] * len(pieces)
         for i, p in enumerate(pieces):
-            if p.isascii() and p[:1] == " ":
+            if p[:1] == " " and (p.isascii() or max(p) < "\u0250"):
                 if p[1:].isalpha():
-                    rows[i] = [t.id for t in merge(space + p[1:])]
+                    word, mark = p, None
                 elif p[1:-1].isalpha() and "!" <= p[-1] <= "~" and not p[-1].isdigit():
-                    rows[i] = [t.id for unit in (space + p[1:-1], p[-1]) for t in merge(unit)]
+                    word, mark = p[:-1], p[-1]
+                else:
+                    continue
+                word = space + word[1:] if word.isascii() else word.encode().decode("latin-1").translate(table)
+                rows[i] = [t.id for t in merge(word)]
+                if mark:
+                    rows[i] += [t.id for t in merge(mark)]
         others = [i for i, row in enumerate(rows) if row is None]
         for i, encoding in zip(others, tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False), strict=True):
             rows[i] = encoding.ids
@@ -143,10 +151,12 @@ class Aligner:
     def columns(self, texts: list[list[str]]) -> dict[str, pa.ListArray]:
         """List columns of texts given as pieces; those that a tokenizer doesn't keep byte for byte have empty lists."""
         pieces = set().union(*texts)
-        if len(self.index) + len(pieces) > KEPT_PIECES:
+        new = [p for p in pieces if p not in self.index]
+        if len(self.index) + len(new) > KEPT_PIECES:
             self._forget()
+            new = pieces
         batch, size = [], 0
-        for piece in [p for p in pieces if p not in self.index]:
+        for piece in new:
             batch.append(piece)
             size += len(piece)
             if size >= ENCODED_BYTES:

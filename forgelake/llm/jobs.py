@@ -61,7 +61,8 @@ def groups_sha256(alignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             columns = {"row": part.column("row"), "doc_id": part.column("doc_id"), "n_a": pa.array(np.diff(a_offsets)),
                        "n_b": pa.array(np.diff(b_offsets)), "n_groups": part.column("a_groups").value_lengths().cast(pa.int64()),
                        "groups_sha256": pa.array(hashes, pa.string())}
-            columns = {c: values.take(pa.array(row)) for c, values in columns.items()} | {"first": pa.array(np.diff(row, prepend=-1) > 0)} | lists
+            columns = {c: values.take(pa.array(row)) for c, values in columns.items()} | {"first": pa.array(np.diff(row, prepend=-1) > 0)}
+            columns |= {c: lists[c] for c in alignment.LINKING}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -135,7 +136,7 @@ def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two tokenizers cover each document, and how common its pairs of tokens are."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     docs = documents(spark, base).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    lists = ", ".join(f"{c} array<int>" for c in alignment.LISTS)
+    lists = ", ".join(f"{c} array<int>" for c in alignment.LINKING)
     # One function aligns and digests, so that each task has one worker with tokenizers in memory.
     parts = written(docs.mapInArrow(
         lambda batches: groups_sha256(alignment.aligned_batches(batches, *files, "text")),
