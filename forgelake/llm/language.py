@@ -28,8 +28,8 @@ KEPT_WORDS = 150_000
 
 
 def letters(text: str) -> list[str]:
-    """Runs of letters, lower-cased."""
-    return _WORD.findall(text.lower())
+    """Runs of letters, lower-cased; none if the text has only signs such as ``²`` or ``½``, which the pattern takes for letters."""
+    return _WORD.findall(text.lower()) if any(map(str.isalpha, text)) else []
 
 
 def _grams(word: str, n: int) -> list[str]:

@@ -102,6 +102,8 @@ def test_language_of_held_out_texts(spark):
     model = language.fit(docs_of(spark, texts[:60]))
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs_of(spark, texts[60:] + [(101, "houses thats"), (100, "hauses dasda")]), model).collect()}
     assert all(lang == ("en" if i % 2 else "de") for i, lang in got.items())
+    signs = language.identify(docs_of(spark, [(1, "² ½ ①"), (2, "12 ³"), (3, "² the")]), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in signs} == {1: "und", 2: "und", 3: "en"}
 
 
 def test_fingerprints_and_groups_equal_all_pairs(spark):
