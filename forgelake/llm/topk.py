@@ -3,13 +3,15 @@
 Integer vectors get one more coordinate that gives all the same length, so
 that the largest inner products are the smallest distances.  Each vector is
 keyed by its nearest pivot and the distance to it, and blocks of neighbours
-in that order are stored together.  A query searches blocks from the nearest
-annulus outwards and stops where the triangle inequality rules the rest out.
+in that order are stored together.  A block of queries first searches the
+annulus nearest to it, which bounds how far its results can be; only blocks
+that the triangle inequality leaves within that radius are sent to it, nearest
+annuli first, and the search stops where the rest is ruled out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -24,23 +26,34 @@ RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def scaled(embedding: Column, factor: int = 64) -> Column:
-    """Components as ``floor(factor * x)``; null if the vector or a component is null or not finite."""
+    """Components as ``floor(factor * x)``, at most a long; null if the vector or a component is null or not finite."""
     value = embedding.cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite & (F.size(value) > 0), F.transform(value, lambda x: F.floor(F.lit(factor) * x).cast("int")))
+    return F.when(finite & (F.size(value) > 0), F.transform(value, lambda x: F.floor(F.lit(factor) * x)))
 
 
 def _matrix(column) -> np.ndarray:
     rows = len(column)
     flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(rows, -1).astype(np.float64) if rows else np.zeros((0, 0))
+    return flat.reshape(rows, -1) if rows else np.zeros((0, 0), np.int64)
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     rest = np.sqrt(np.maximum(longest - (vectors ** 2).sum(axis=1), 0))
     return np.column_stack([vectors, rest])
 
 
+def _stored(longest: float) -> str:
+    """Type of stored components, given the largest squared length."""
+    return "<i4" if longest < 2.0 ** 60 else "<i8"
+
+
+def _exact(longest: float) -> type:
+    """A float type that holds every inner product exactly, as none exceeds the largest squared length."""
+    return np.float64 if longest < 2.0 ** 52 else np.longdouble
+
+
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     square = (points ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(square, 0))
@@ -83,11 +96,11 @@ def _blocks(rows: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(pivot[a])], pa.int32()), pa.array([away[0]]), pa.array([away[-1]]),
                      pa.array([part.column("vec_id").to_numpy().tobytes()], pa.binary()),
-                     pa.array([_matrix(part.column("v")).astype("<i4").tobytes()], pa.binary()),
+                     pa.array([_matrix(part.column("v")).astype(_stored(longest)).tobytes()], pa.binary()),
                      pa.array([away.tobytes()], pa.binary())],
                     ["pivot", "near", "far", "ids", "vectors", "distances"])
 
-    keyed = rows.mapInArrow(key, "vec_id long, v array<int>, pivot int, distance double")
+    keyed = rows.mapInArrow(key, "vec_id long, v array<long>, pivot int, distance double")
     parts = max(1, -(-rows.count() // BLOCK_ROWS))
     ordered = keyed.repartitionByRange(parts, "pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
     stored = ordered.mapInArrow(store, "pivot int, near double, far double, ids binary, vectors binary, distances binary")
@@ -102,7 +115,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, factor: int = 64, p
     the smaller id.  Vectors that are null, empty or hold null or non-finite
     components take no part, nor do null ids.  Vectors of each length are
     searched among themselves.  Repeated rows count once; rows with the query's
-    id are its own.  Pivots come from a hash sample of about ``sample_rows``
+    id are its own.  Scores beyond a long are given as the nearest long.  Pivots come from a hash sample of about ``sample_rows``
     rows of a length; every row is indexed.
     """
     spark = vectors.sparkSession
@@ -116,7 +129,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, factor: int = 64, p
 
 def _top_k_of_length(rows: DataFrame, width: int, k: int, pivots: int, sample_rows: int) -> DataFrame:
     """``top_k`` of scaled vectors (``vec_id``, ``v``, ``asks``) that all have ``width`` components."""
-    square = F.aggregate("v", F.lit(0).cast("long"), lambda total, x: total + x.cast("long") * x)
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     total, longest = rows.agg(F.count(F.lit(1)), F.max(square)).first()
     share = min(1.0, sample_rows / total)
     sample = rows.select("v").where(F.pmod(F.xxhash64("v", "vec_id"), F.lit(1_000_000)) <= int(share * 1_000_000)).toArrow()
@@ -130,29 +143,41 @@ def _top_k_of_length(rows: DataFrame, width: int, k: int, pivots: int, sample_ro
     index = _blocks(written(indexed, "indexed-vectors"), centres, longest)
     asked = _blocks(rows.where("asks").select("vec_id", "v").distinct(), centres, longest)
 
-    # Each block of queries gets its own row first, then the blocks of every pivot, nearest annuli first.
-    reach = asked.select("block", "vectors").mapInArrow(_reach(centres, width), "asking long, pivot int, low double, high double")
+    reach = asked.select("block", "vectors").mapInArrow(_reach(centres, width, longest), "asking long, pivot int, low double, high double")
     turn = F.greatest(F.col("near") - F.col("high"), F.col("low") - F.col("far"), F.lit(0.0))
-    plan = reach.join(index.select("block", "pivot", "near", "far"), "pivot").select("asking", "block", turn.alias("turn"))
-    columns = ["asking", "turn", "pivot", "ids", "vectors", "distances"]
-    searched = (asked.withColumn("asking", F.col("block")).withColumn("turn", F.lit(-1.0)).select(columns)
-                .union(plan.join(index, "block").select(columns)))
-    return (searched.repartition(max(asked.count(), 1), "asking").sortWithinPartitions("asking", "turn")
-            .mapInArrow(_search(centres, width, longest, k), RESULT))
+    apart = F.abs(F.col("near") + F.col("far") - F.col("low") - F.col("high"))
+    plan = written(reach.join(index.select("block", "pivot", "near", "far"), "pivot")
+                   .select("asking", "block", turn.alias("turn"), F.struct("low", apart, "block").alias("order")), "search-plan")
+    parts = max(asked.count(), 1)
+
+    def searched(chosen: DataFrame) -> DataFrame:
+        """Each block of queries as a row of its own, followed by the chosen blocks, nearest annuli first."""
+        columns = ["asking", "turn", "pivot", "ids", "vectors", "distances"]
+        return (asked.withColumn("asking", F.col("block")).withColumn("turn", F.lit(-1.0)).select(columns)
+                .union(chosen.join(index, "block").select(columns))
+                .repartition(parts, "asking").sortWithinPartitions("asking", "turn"))
 
+    nearest = plan.groupBy("asking").agg(F.min("order").alias("first")).select("asking", F.col("first.block").alias("block"), F.lit(0.0).alias("turn"))
+    radius = written(searched(nearest).mapInArrow(_search(centres, width, longest, k, _Best.bound), "asked long, radius double"), "search-radius")
+    within = plan.join(radius, F.col("asking") == F.col("asked")).where("turn <= radius").select("asking", "block", "turn")
+    return searched(within).mapInArrow(_search(centres, width, longest, k, _Best.result), RESULT)
 
-def _queries(vectors: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(vectors, "<i4").reshape(-1, width).astype(np.float64)
 
+def _vectors(stored: bytes, width: int, longest: float) -> np.ndarray:
+    return np.frombuffer(stored, _stored(longest)).reshape(-1, width).astype(_exact(longest))
 
-def _reach(pivots: np.ndarray, width: int):
+
+def _from_queries(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return _distances(np.column_stack([points, np.zeros(len(points))]).astype(np.float64), pivots)
+
+
+def _reach(pivots: np.ndarray, width: int, longest: float):
     """For each block of queries and each pivot, the smallest and largest distance between them."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, vectors in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                points = _queries(vectors, width)
-                away = _distances(np.column_stack([points, np.zeros(len(points))]), pivots)
+                away = _from_queries(_vectors(vectors, width, longest), pivots)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * len(pivots), pa.int64()), pa.array(range(len(pivots)), pa.int32()),
                      pa.array(away.min(axis=0)), pa.array(away.max(axis=0))], ["asking", "pivot", "low", "high"])
@@ -163,16 +188,22 @@ def _reach(pivots: np.ndarray, width: int):
 class _Best:
     """The best rows so far of one block of queries."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, pivots: np.ndarray, longest: float, k: int):
-        self.ids, self.points, self.k = ids, points, k
-        self.away = _distances(np.column_stack([points, np.zeros(len(points))]), pivots)
+    def __init__(self, block: int, ids: np.ndarray, points: np.ndarray, pivots: np.ndarray, longest: float, k: int):
+        self.block, self.ids, self.points, self.k = block, ids, points, k
+        self.away = _from_queries(points, pivots)
         self.square = (points ** 2).sum(axis=1) + longest
-        self.least = np.full(len(ids), -np.inf)  # score of the k-th row
-        self.found = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))  # query, score, vec_id
+        # Squared distances are rounded by this share of the squared lengths, so distances by up to its root.
+        self.slack = np.sqrt(8 * (points.shape[1] + 8) * 2.0 ** -52 * self.square)
+        self.least = np.full(len(ids), -np.inf, points.dtype)  # score of the k-th row
+        self.found = (np.zeros(0, np.int64), np.zeros(0, points.dtype), np.zeros(0, np.int64))  # query, score, vec_id
+        self.rank = np.zeros(0, np.int64)
 
     def radius(self) -> np.ndarray:
         """No row further away than this can enter a query's result."""
-        return np.sqrt(np.maximum(self.square - 2 * self.least, 0)) + 1e-6
+        return (np.sqrt(np.maximum(self.square - 2 * self.least, 0)) + 3 * self.slack).astype(np.float64)
+
+    def bound(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([self.block], pa.int64()), pa.array([self.radius().max()])], ["asked", "radius"])
 
     def visit(self, pivot: int, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
         radius, own = self.radius(), self.away[:, pivot]
@@ -202,13 +233,16 @@ class _Best:
 
     def result(self) -> pa.RecordBatch:
         query, score, vec_id = self.found
-        rank = self.rank if len(query) else query
+        # The largest float below 2^63 of either type converts without overflow.
+        top = np.nextafter(score.dtype.type(2.0 ** 63), score.dtype.type(0))
+        score = np.clip(score, score.dtype.type(-2.0 ** 63), top)
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.ids[query]), pa.array(rank, pa.int32()), pa.array(vec_id), pa.array(score.astype(np.int64))],
+            [pa.array(self.ids[query]), pa.array(self.rank, pa.int32()), pa.array(vec_id), pa.array(score.astype(np.int64))],
             ["query_id", "rank", "vec_id", "score"])
 
 
-def _search(pivots: np.ndarray, width: int, longest: float, k: int):
+def _search(pivots: np.ndarray, width: int, longest: float, k: int, outcome: Callable[[_Best], pa.RecordBatch]):
+    """Search the blocks that follow each block of queries, and give its ``outcome``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = None
@@ -218,14 +252,14 @@ def _search(pivots: np.ndarray, width: int, longest: float, k: int):
                 if turn >= 0 and turn > best.radius().max():
                     continue
                 ids = np.frombuffer(batch.column("ids")[r].as_py(), np.int64)
-                vectors = _queries(batch.column("vectors")[r].as_py(), width)
+                vectors = _vectors(batch.column("vectors")[r].as_py(), width, longest)
                 if turn < 0:
                     if best:
-                        yield best.result()
-                    best = _Best(ids, vectors, pivots, longest, k)
+                        yield outcome(best)
+                    best = _Best(batch.column("asking")[r].as_py(), ids, vectors, pivots, longest, k)
                 else:
                     best.visit(batch.column("pivot")[r].as_py(), ids, vectors, np.frombuffer(batch.column("distances")[r].as_py()))
         if best:
-            yield best.result()
+            yield outcome(best)
 
     return search

@@ -252,6 +252,18 @@ def test_vectors_of_each_length_are_searched_among_themselves(spark):
     assert sorted(tuple(r) for r in got) == [(0, 1, 1, 1), (0, 2, 2, 1), (10, 1, 11, 1), (10, 2, 12, 1)]
 
 
+def test_large_components_are_searched_exactly(spark):
+    points = np.random.default_rng(3).integers(-40, 40, (120, 5)).tolist()
+    points[7][2], points[20][1], points[33][0], points[34][0] = 3_000_000_000, -(1 << 40), (1 << 31) + 1, 1 << 31
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in topk.top_k(table, F.col("vec_id") % 3 == 0, k=4, factor=1).collect()}
+    for q in range(0, 120, 3):
+        scores = sorted((-sum(a * b for a, b in zip(points[q], p, strict=True)), i) for i, p in enumerate(points) if i != q)[:4]
+        assert [got[q, n + 1] for n in range(4)] == [(i, -s) for s, i in scores]
+    huge = spark.createDataFrame([(0, [1e300]), (1, [1e300]), (2, [-1e300])], "vec_id long, embedding array<double>")
+    assert [r["vec_id"] for r in topk.top_k(huge, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2]
+
+
 def test_unlabelled_texts_with_letters_stay(spark):
     docs = docs_of(spark, [(1, "Some words"), (2, "!? 12"), (3, None), (4, "mehr Text")]).withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in language.with_language(docs, language.fit(docs)).collect()} == {1, 4}
