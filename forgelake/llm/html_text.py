@@ -20,18 +20,22 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.tokens import text_groups
 
+# What follows a tag's name.  A value in quotes may hold ``>``; a stray quote is part of a name or a bare value.  Where a
+# value's end is missing, the next ``>`` ends the tag.
+_ATTRIBUTES = r"(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+(?=>)|[^>]*"
 # Elements whose whole content is no text of the page.  A head holds only such elements, and may be left open.
 _UNREAD = "script|style|noscript|template|iframe|svg|title|textarea|select|button|object|canvas"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
-_MARKS = re.compile(r"\b(class|id|role|style)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S+))?")
 _MARK_WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog".split())
 WHOLE_PAGE = frozenset("html head body".split())
+NAMING = frozenset("class id role".split())
 ARTICLE_TAGS = frozenset("article main".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 #: Words in class, id and role that mark parts around an article.
@@ -41,13 +45,15 @@ BOILERPLATE_WORDS = frozenset(
     "popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: A name that starts so, as ``has-sidebar``, tells what else the page has.
 STATE_WORDS = frozenset("has no not with without".split())
+#: An element so named first is an article, whatever its further names count or style.
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 #: These mark page heads, but also the head of an article.
 HEAD_WORDS = frozenset("header masthead".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li"}), "dd": frozenset({"dd", "dt"}), "dt": frozenset({"dd", "dt"}),
                   "td": frozenset({"td", "th"}), "th": frozenset({"td", "th"}), "tr": frozenset({"tr", "td", "th"})}
 
 # Classifier weights: positive for content.
-IN_BOILERPLATE, IN_ARTICLE, IN_PARAGRAPH, PER_WORD, MOST_WORDS, SENTENCE, LINKED = -9.0, 3.0, 1.0, 0.1, 20, 0.5, -4.0
+IN_BOILERPLATE, IN_ARTICLE, IN_PARAGRAPH, PER_WORD, MOST_WORDS, SENTENCE, LINKED, OUTSIDE = -9.0, 3.0, 1.0, 0.1, 20, 0.5, -4.0, -4.5
 FOLLOWS, SAME_PARENT = 0.6, 0.6  # smoothness edges
 
 
@@ -59,16 +65,19 @@ class Block:
     article: bool
     paragraph: bool
     parent: int
+    title: bool = False
     wrappers: tuple[int, ...] = ()  # elements around it that look like boilerplate by name, or are forms
+    outside: bool = False  # beside the article element with most of the page's text
 
     def preference(self) -> float:
         words = min(self.text.count(" ") + 1, MOST_WORDS)
         return (IN_BOILERPLATE * self.boilerplate + IN_ARTICLE * self.article + IN_PARAGRAPH * self.paragraph
-                + PER_WORD * words + SENTENCE * (self.text[-1] in ".!?…\"”»") + LINKED * self.linked - 0.3)
+                + PER_WORD * words + SENTENCE * (self.text[-1] in ".!?…\"”»") + LINKED * self.linked + OUTSIDE * self.outside - 0.3)
 
 
-def _named_boilerplate(names: str, article: bool) -> bool:
-    for name in names.lower().strip("\"'").split():
+def _named_boilerplate(value: str, article: bool) -> bool:
+    names = value.lower().strip("\"'").split()
+    for name in names if names and names[0] not in ARTICLE_NAMES else ():
         words = _MARK_WORD.findall(name)
         if words and words[0] not in STATE_WORDS and (
                 not BOILERPLATE_WORDS.isdisjoint(words) or (not article and not HEAD_WORDS.isdisjoint(words))):
@@ -77,7 +86,7 @@ def _named_boilerplate(names: str, article: bool) -> bool:
 
 
 def _judge_wrappers(blocks: list[Block], articles: list[int]) -> None:
-    """Mark what lies in elements named like boilerplate, except those that hold the article or nearly all text.
+    """Mark what lies beside the article, and in elements named like boilerplate but for those that hold it or nearly all text.
 
     ``articles``: for each block, the number of the outermost article element around it, or 0.
     """
@@ -101,7 +110,10 @@ def _judge_wrappers(blocks: list[Block], articles: list[int]) -> None:
         if held[main] > outside if wrapper in around else inside[wrapper] > max(10 * outside, total / 2):
             free.add(wrapper)
             outside = sum(size for b, size in zip(blocks, sizes, strict=True) if free.issuperset(b.wrappers))
-    for b in blocks:
+    # Notices, comments and footers lie beside the article in any language; with little text in it, it may be a teaser.
+    beside = main and held[main] >= total / 4
+    for b, article in zip(blocks, articles, strict=True):
+        b.outside = beside and not article and not b.title
         b.boilerplate |= not free.issuperset(b.wrappers)
 
 
@@ -121,7 +133,7 @@ def text_blocks(html: str) -> list[Block]:
             tag, boilerplate, article, parent, wrappers = stack[-1]
             if tag in CLOSED_BY_NEXT or tag in PARAGRAPHS:
                 parent = stack[-2][3]
-            out.append(Block(text, min(linked / len(text), 1.0), boilerplate, article > 0, tag in PARAGRAPHS, parent, wrappers))
+            out.append(Block(text, min(linked / len(text), 1.0), boilerplate, article > 0, tag in PARAGRAPHS, parent, tag == "h1", wrappers))
             articles.append(article)
         held.clear()
         linked = 0
@@ -150,13 +162,15 @@ def text_blocks(html: str) -> list[Block]:
         _, boilerplate, article, _, wrappers = stack[-1]
         marks = m[4]
         hit, named = tag in BOILERPLATE_TAGS or (tag == "header" and not article), tag == "form"
-        if "=" in marks or "hidden" in marks:
-            for name, value in _MARKS.findall(marks):
-                if name.lower() == "style":
+        if marks and not marks.isspace():
+            for name, value in _ATTRIBUTE.findall(marks):
+                name = name.lower()
+                if name == "style":
                     hit |= "display:none" in value.replace(" ", "").lower()
-                else:
+                elif name in NAMING:
                     named |= _named_boilerplate(value, article > 0)
-            hit |= re.search(r"(?:^|\s)hidden(?:\s|=|$)", marks) is not None
+                else:
+                    hit |= name == "hidden"
         if tag in WHOLE_PAGE:
             hit = named = False
         if tag in VOID:

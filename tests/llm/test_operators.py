@@ -309,3 +309,21 @@ def test_wrapped_pages_keep_their_article(page):
     around = '<nav><a href=/>Home</a></nav>{}<div class="site-footer"><p>All rights are reserved.</p></div>'
     text = html_text.main_text(page.format(around.format(article)))
     assert text.removesuffix(" Below.") == "A first sentence of the text, long enough to count. A second sentence follows here."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<img alt='it's big'><article><p>The dog's bone is here, in a long sentence.</p></article>", "The dog's bone is here, in a long sentence."),
+    ('<article><p title="a"b">Some words of an article.</p></article>', "Some words of an article."),
+    ('<article><p title="a > b">Some words.</p><p class="x>Unclosed value.</p></article>', "Some words. Unclosed value."),
+    ('<div class="post share-count-3"><p>The text itself is in here.</p></div>', "The text itself is in here."),
+    ('<article data-role="comment"><p>The text itself is in here.</p></article>', "The text itself is in here."),
+])
+def test_attributes_are_read_with_stray_quotes(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_surroundings_go_whatever_their_names():
+    page = ('<div class="hinweis">Diese Seite verwendet Kekse, wie fast alle Seiten.</div><h1>Titel</h1><article><p>Der Artikel hat einen langen Satz, '
+            'der alles sagt.</p><p>Noch ein Satz.</p></article><div class="kommentare"><b>Anna</b><p>Das sehe ich ganz anders als der Autor.</p></div>'
+            '<div class="fusszeile">Alle Rechte vorbehalten. <a href="/i">Impressum</a></div>')
+    assert html_text.main_text(page) == "Titel Der Artikel hat einen langen Satz, der alles sagt. Noch ein Satz."
