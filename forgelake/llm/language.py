@@ -9,27 +9,27 @@ whole word is covered.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.tokens import load_tokenizer, piece_encoder, text_groups
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
 #: Words whose scores a task keeps; others are scored again when they come again.
 KEPT_WORDS = 150_000
 
 
 def letters(text: str) -> list[str]:
-    """Runs of letters, lower-cased; none if the text has only signs such as ``²`` or ``½``, which the pattern takes for letters."""
-    return _WORD.findall(text.lower()) if any(map(str.isalpha, text)) else []
+    """Runs of letters with their vowel signs and accents, lower-cased."""
+    return _WORD.findall(text.lower())
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -72,16 +72,21 @@ def _tables(counts: dict[str, Counter], languages: list[str], least: int) -> tup
 
 def fit(labelled: DataFrame, sample_rows: int = 8_000, least: int = 3, longest: int = 4,
         text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on at most about ``sample_rows`` labelled rows, chosen by a hash of their text.
+    """Fit on about ``sample_rows`` labelled rows at most, an equal share for every language, chosen by a hash of their text.
 
-    Rows without text or language are not used.  ``least``: occurrences that
-    make a word known; ``longest``: of the character n-grams.  Word and
-    n-gram counts are summed by Spark; only those of the sample reach the driver.
+    A language with fewer rows than its share is used whole, so a rare one stays
+    in the model however large the table.  Rows without text or language are not
+    used.  ``least``: occurrences that make a word known; ``longest``: of the
+    character n-grams.  Word and n-gram counts are summed by Spark; only those of
+    the sample reach the driver.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    sizes = rows.groupBy(F.col("lang").alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    share = sample_rows / max(sizes.count(), 1)
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    # At least one row in a million stays of any language; the join only drops rows, before their texts are counted.
+    rows = rows.join(sizes, F.col("lang") == F.col("code")).where(place < F.ceil(F.lit(share * 1_000_000) / F.col("n"))).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()

@@ -327,3 +327,13 @@ def test_surroundings_go_whatever_their_names():
             'der alles sagt.</p><p>Noch ein Satz.</p></article><div class="kommentare"><b>Anna</b><p>Das sehe ich ganz anders als der Autor.</p></div>'
             '<div class="fusszeile">Alle Rechte vorbehalten. <a href="/i">Impressum</a></div>')
     assert html_text.main_text(page) == "Titel Der Artikel hat einen langen Satz, der alles sagt. Noch ein Satz."
+
+
+def test_rare_languages_stay_in_the_model(spark):
+    rows = [(f"common words number w{i} and more", "en") for i in range(3000)] + [("selten seltene worte worte worte", "de")] * 3 + [("x", None), (None, "fr")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample_rows=200)
+    assert model.languages == ["de", "en"] and "worte" in model.words and len(model.words) < 50
+
+
+def test_words_keep_their_vowel_signs():
+    assert language.letters("हिन्दी में ½ ² ① Été x2") == ["हिन्दी", "में", "été", "x"]
