@@ -9,7 +9,9 @@ word, which lets a passage differ here and there.
 The first document of a seed need not hold the rest of a passage.  Exact
 repeats are therefore also looked up as a whole: where a longer word sequence
 recurs, every sequence of the least length around it is linked to its own
-first document.
+first document.  Seeds that no passage found so far covers are then linked to
+the nearest earlier document that holds them, which finds edited repeats whose
+parts first occur in different documents.
 """
 
 from __future__ import annotations
@@ -115,6 +117,25 @@ def _first_places(seeds: DataFrame) -> DataFrame:
     return found.where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos"))
 
 
+def _nearest_places(places: DataFrame) -> DataFrame:
+    """For each document with a seed, the nearest earlier document that holds it too.
+
+    ``places``: ``seed``, ``turn``, ``doc_id``, ``pos``, ``open``.  Result: ``doc_id``,
+    ``first_id``, ``pos``, ``first_pos`` of the open ones.  Places are sorted by
+    range, so that the documents of a frequent seed spread over many tasks; the
+    last document of a range precedes the first of the next.
+    """
+    held = places.groupBy("seed", "turn", "doc_id").agg(F.min("pos").alias("pos"), F.max("open").alias("open"))
+    ranged = written(held.repartitionByRange("seed", "turn", "doc_id").withColumn("part", F.spark_partition_id()), "seed-places")
+    place = F.struct("doc_id", "pos")
+    lasts = ranged.groupBy("seed", "part").agg(F.max_by(place, F.struct("turn", "doc_id")).alias("last"))
+    before = (lasts.withColumn("before", F.lag("last").over(Window.partitionBy("seed").orderBy("part")))
+              .where("before is not null").select("seed", "part", "before"))
+    near = F.coalesce(F.lag(place).over(Window.partitionBy("seed", "part").orderBy("turn", "doc_id")), F.col("before"))
+    return (ranged.join(before, ["seed", "part"], "left").withColumn("near", near).where("open and near is not null")
+            .select("doc_id", F.col("near.doc_id").alias("first_id"), "pos", F.col("near.pos").alias("first_pos")))
+
+
 def _exact_repeats(docs: DataFrame, seeds: DataFrame, least_words: int) -> DataFrame:
     """Runs of words that an earlier document holds unchanged; ``seeds``: the long ones.
 
@@ -282,8 +303,27 @@ def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
     docs = docs.where("doc_id is not null and text is not null")
     found = written(find_seeds(docs, least_words), "seeds")
     seeds = found.where("not long")
-    linked = (seeds.join(_first_places(seeds), "seed").where("doc_id <> first_id").groupBy("doc_id", "first_id")
-              .agg(F.collect_list(F.struct("pos", "first_pos")).alias("links")).where(F.size("links") > 1))
+    linked = seeds.join(_first_places(seeds), "seed")
+    near = _aligned_links(docs, linked.where("doc_id <> first_id"), least_words, similarity)
+    exact = _exact_repeats(docs, found.where("long").drop("long"), least_words)
+    held = near.select(F.col("doc_id").alias("id"), F.col("source_id").alias("source"), F.col("start").alias("a"), (F.col("start") + F.col("n_words")).alias("b"))
+    inside = ((F.col("doc_id") == F.col("id")) & (F.col("source_id") == F.col("source")) & (F.col("start") >= F.col("a"))
+              & (F.col("start") + F.col("n_words") <= F.col("b")))
+    passages = written(near.union(exact.join(held, inside, "left_anti")), "first-passages")
+
+    covered = passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "n_words")).alias("spans"))
+    within = F.exists("spans", lambda s: (F.col("pos") >= s["start"]) & (F.col("pos") + SEED_WORDS <= s["start"] + s["n_words"]))
+    places = written(linked.join(covered, F.col("doc_id") == F.col("id"), "left")
+                     .select("seed", "turn", "doc_id", "pos", ((F.col("doc_id") != F.col("first_id")) & ~F.coalesce(within, F.lit(False))).alias("open")),
+                     "repeated-seeds")
+    nearest = _nearest_places(places.join(places.where("open").select("seed").distinct(), "seed", "left_semi"))
+    return passages.union(_aligned_links(docs, nearest, least_words, similarity)).distinct()
+
+
+def _aligned_links(docs: DataFrame, linked: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Passages along the chains of links (``doc_id``, ``first_id``, ``pos``, ``first_pos``), aligned word by word."""
+    linked = (linked.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("pos", "first_pos")).alias("links"))
+              .where(F.size("links") > 1))
     spans = written(_chains(linked), "chains")
 
     own = spans.select(F.col("doc_id").alias("id"), F.col("start").alias("a"), F.col("end").alias("b"))
@@ -307,13 +347,8 @@ def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(alike)], names)
 
     names = ["doc_id", "start", "n_words", "source_id", "source_start", "source_words", "similarity"]
-    near = written(pairs.select(*SPAN.split(", "), "left", "first_left", "words", "first_words").mapInArrow(
+    return written(pairs.select(*SPAN.split(", "), "left", "first_left", "words", "first_words").mapInArrow(
         aligned, ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)).distinct(), "aligned-passages")
-    exact = _exact_repeats(docs, found.where("long").drop("long"), least_words)
-    held = near.select(F.col("doc_id").alias("id"), F.col("source_id").alias("source"), F.col("start").alias("a"), (F.col("start") + F.col("n_words")).alias("b"))
-    inside = ((F.col("doc_id") == F.col("id")) & (F.col("source_id") == F.col("source")) & (F.col("start") >= F.col("a"))
-              & (F.col("start") + F.col("n_words") <= F.col("b")))
-    return near.union(exact.join(held, inside, "left_anti"))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

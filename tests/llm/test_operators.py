@@ -278,6 +278,28 @@ def test_exact_repeats_are_found_where_their_parts_occur_earlier(spark):
     assert {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).where("doc_id in (4, 31)").collect()} == {4: "x", 31: "y"}
 
 
+def test_edited_repeats_are_found_where_their_parts_occur_earlier(spark):
+    a, b = words(81, 30, 9_000), words(82, 30, 9_000)
+    edited = [*a, *b]
+    edited[14], edited[47] = "changed", "words"
+    docs = docs_of(spark, [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(a + b)), (4, " ".join(edited))])
+    got = [(r["doc_id"], r["source_id"], r["n_words"]) for r in passages.repeated_passages(docs).collect()]
+    assert got == [(4, 3, 60)]
+
+
+def test_most_edited_repeats_are_found(spark):
+    """Passages made of earlier halves, each copied with some words changed, among texts of their own."""
+    rng, texts, copied = random.Random(5), [], {}
+    for i in range(60):
+        halves = [words(1000 + 2 * i, 40, 50_000), words(1001 + 2 * i, 40, 50_000)]
+        edited = [w if rng.random() > 0.05 else "other" for w in halves[0] + halves[1]]
+        for n, text in enumerate([*halves, halves[0] + halves[1], edited]):
+            texts.append((i + 100 * n, " ".join(words(i + 100 * n, 30, 50_000) + text + words(5000 + i + 100 * n, 30, 50_000))))
+        copied[i + 300] = i + 200
+    got = {(r["doc_id"], r["source_id"]) for r in passages.repeated_passages(docs_of(spark, texts)).collect()}
+    assert len(got & set(copied.items())) >= 0.9 * len(copied) and {d for d, _ in got} <= set(copied)
+
+
 @pytest.mark.parametrize("held", [2_000_000, 5])
 def test_scores_count_every_pair_however_few_workers_hold(spark, monkeypatch, held):
     monkeypatch.setattr(scoring, "FILTER_PAIRS", held)
