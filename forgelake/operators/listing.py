@@ -72,23 +72,30 @@ def received_feed(events: DataFrame, links: DataFrame, user_id: int) -> DataFram
 # --------------------------------------------------------------------------- repositories
 
 def repositories(events: DataFrame) -> DataFrame:
-    """Every repository known from the log: repo_id, full_name, is_fork, pushed_at.
+    """Every repository known from the log: repo_id, full_name, is_fork, pushed_at, is_public, created_at, updated_at.
 
-    Repositories with events are named by their latest event; forks seen
-    only as a ForkEvent's new repository are named by that payload.
+    Repositories with events are named by their latest event, which also
+    tells whether they are public; forks seen only as a ForkEvent's new
+    repository are named by that payload.  A repository is created with its
+    first event, or when it was forked, and updated with its latest.
     """
     with_events = (events.filter(F.col("repo_id") != 0)
                    .groupBy("repo_id")
                    .agg(F.max_by("repo_name", event_order()).alias("full_name"),
+                        F.max_by("public", event_order()).alias("is_public"),
+                        F.min("created_at").alias("first_event"), F.max("created_at").alias("last_event"),
                         F.max(F.when(F.col("type") == "PushEvent", F.col("created_at"))).alias("pushed_at")))
     forks = (P.of_types(events, P.PAYLOADS["ForkEvent"], "ForkEvent")
              .select(F.col("p.forkee.id").alias("repo_id"), F.col("p.forkee.full_name").alias("fork_name"),
-                     event_order().alias("_o"))
+                     event_order().alias("_o"), F.col("public").alias("fork_public"), F.col("created_at").alias("forked_at"))
              .filter(F.col("repo_id").isNotNull())
-             .groupBy("repo_id").agg(F.min_by("fork_name", "_o").alias("fork_name")))
+             .groupBy("repo_id").agg(F.min_by("fork_name", "_o").alias("fork_name"), F.min_by("fork_public", "_o").alias("fork_public"),
+                                     F.min("forked_at").alias("forked_at")))
     return (with_events.join(forks, "repo_id", "full_outer")
             .select("repo_id", F.coalesce("full_name", "fork_name").alias("full_name"),
-                    F.col("fork_name").isNotNull().alias("is_fork"), "pushed_at"))
+                    F.col("fork_name").isNotNull().alias("is_fork"), "pushed_at",
+                    F.coalesce("is_public", "fork_public").alias("is_public"),
+                    F.least("first_event", "forked_at").alias("created_at"), F.coalesce("last_event", "forked_at").alias("updated_at")))
 
 
 def repository_records(repos: DataFrame, forks: DataFrame, stars: DataFrame, issues: DataFrame, pulls: DataFrame,
@@ -119,9 +126,14 @@ def owner_of(full_name: Column) -> Column:
     return F.substring_index(full_name, "/", 1)
 
 
-def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all", sort: str = "full_name") -> DataFrame:
-    """An owner's repositories ('all', 'sources' or 'forks'), by full name
-    (ascending) or by last push ('pushed', latest first)."""
+def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all", sort: str = "full_name",
+               visibility: str = "all", direction: str | None = None) -> DataFrame:
+    """An owner's repositories ('all', 'sources' or 'forks'; 'all', 'public' or 'private').
+
+    Sorts: 'full_name' (ascending), 'created', 'updated' and 'pushed' (latest
+    first); ``direction`` ('asc' or 'desc') overrides a sort's own.  A
+    repository that no event tells to be public counts as private.
+    """
     df = repos
     if owner is not None:
         df = df.filter(simple_lower(owner_of(F.col("full_name"))) == owner.lower())
@@ -129,9 +141,11 @@ def list_repos(repos: DataFrame, owner: str | None = None, kind: str = "all", so
         df = df.filter(~F.col("is_fork"))
     elif kind == "forks":
         df = df.filter(F.col("is_fork"))
-    if sort == "pushed":
-        return numbered(df, [F.col("pushed_at").desc_nulls_last(), F.col("repo_id").asc()])
-    return numbered(df, [F.col("full_name").asc_nulls_last(), F.col("repo_id").asc()])
+    if visibility != "all":
+        df = df.filter(F.coalesce(F.col("is_public"), F.lit(False)) == (visibility == "public"))
+    key = F.col({"full_name": "full_name", "created": "created_at", "updated": "updated_at", "pushed": "pushed_at"}[sort])
+    rising = (direction or ("asc" if sort == "full_name" else "desc")) == "asc"
+    return numbered(df, [key.asc_nulls_last() if rising else key.desc_nulls_last(), F.col("repo_id").asc()])
 
 
 # --------------------------------------------------------------------------- issues, pulls, comments

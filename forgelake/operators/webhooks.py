@@ -183,8 +183,10 @@ def store_deliveries(deliveries: DataFrame, secret: str, dest: str) -> None:
     try:
         stored = spark.read.parquet(f"{dest}/accepted").select("delivery_id")
         accepted = accepted.join(stored, "delivery_id", "left_anti")
-        rejected = rejected.join(spark.read.parquet(f"{dest}/rejected").select("delivery_id", "received_at"),
-                                 ["delivery_id", "received_at"], "left_anti")
+        # A rejected delivery may lack its id or time.
+        known = spark.read.parquet(f"{dest}/rejected").select(F.col("delivery_id").alias("_id"), F.col("received_at").alias("_at"))
+        same = F.col("delivery_id").eqNullSafe(F.col("_id")) & F.col("received_at").eqNullSafe(F.col("_at"))
+        rejected = rejected.join(known, same, "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.text import occurrences
 from forgelake.operators import listing as L
+from forgelake.operators.envelope import event_store
 from forgelake.operators.ordering import numbered, paginate
+from tests.rows import envelope, lines
 
 
 def test_numbered_matches_a_sort(spark):
@@ -127,3 +129,35 @@ def test_search_within_each_repository(spark):
                                    "repo_id bigint, label_id bigint, name string")
     found = L.search(labels, "name", ["bug"], [F.col("score").desc(), F.col("label_id").asc()], within="repo_id")
     assert sorted((r.repo_id, r.position, r.label_id, r.total_count) for r in found.collect()) == [(1, 1, 6, 3), (1, 2, 5, 3), (1, 3, 7, 3), (2, 1, 9, 1)]
+
+
+def test_repositories_by_visibility_and_time(spark):
+    fork = {"forkee": {"id": 9, "full_name": "o/fork"}}
+    rows = [envelope(1, repo=(1, "o/old"), created="2019-01-01T00:00:00Z"),
+            envelope(2, "WatchEvent", repo=(2, "O/new"), created="2019-01-02T00:00:00Z", public=False),
+            envelope(3, "ForkEvent", repo=(1, "o/named"), created="2019-01-03T00:00:00Z", payload=fork),
+            envelope(4, repo=(3, "other/x"), created="2019-01-04T00:00:00Z"),
+            envelope(5, repo=(4, "o/tie"), created="2019-01-02T00:00:00Z")]
+    repos = L.repositories(event_store(lines(spark, [("2019-01-01-0.json.gz", i, r) for i, r in enumerate(rows)])))
+
+    def listed(**kw):
+        return [r["repo_id"] for r in L.list_repos(repos, owner="o", **kw).orderBy("position").collect()]
+
+    assert listed(sort="created") == [9, 2, 4, 1]
+    assert listed(sort="created", direction="asc") == [1, 2, 4, 9]
+    assert listed(sort="updated") == [1, 9, 2, 4]
+    assert listed(visibility="private") == [2] and listed(visibility="public") == [9, 1, 4]
+    assert listed(kind="forks") == [9] and listed(kind="sources", sort="pushed") == [4, 1, 2]
+
+
+def test_dashboard_and_received_feed(spark):
+    rows = [envelope(1, actor=(10, "a"), org=(7, "org")), envelope(2, "WatchEvent", actor=(11, "b"), repo=(5, "o/w")),
+            envelope(3, actor=(10, "a"), repo=(5, "o/w")), envelope(4, actor=(10, "a"), public=False), envelope(5, actor=(12, "c"))]
+    events = event_store(lines(spark, [("2019-01-01-0.json.gz", i, r) for i, r in enumerate([*rows, rows[0]])]))
+    links = spark.createDataFrame([(1, "follow", 10, None, None), (1, "follow", 10, None, None), (1, "watch", None, 5, None),
+                                   (2, "follow", 12, None, None), (1, "member", None, None, 7)],
+                                  "user_id long, kind string, target_user_id long, target_repo_id long, target_org_id long")
+    got = [(r["event_id"], r["via"]) for r in L.received_feed(events, links, 1).orderBy("position").collect()]
+    assert got == [(3, "both"), (2, "watch"), (1, "follow")]
+    assert [r["event_id"] for r in L.org_dashboard(events, links, 1, 7).collect()] == [1]
+    assert L.org_dashboard(events, links, 2, 7).count() == 0

@@ -114,6 +114,17 @@ def test_store_keeps_earliest_copy_and_quarantines_the_rest(spark):
     assert rejected == {"b": "mismatch", "c": "unknown_event", "d": "unsupported_content_type"}
 
 
+def test_a_second_load_stores_nothing_again(spark, tmp_dir):
+    good = b'{"action":"created","repository":{"id":7},"sender":{"login":"u"}}'
+    rows = deliveries(spark, [("a", "star", "application/json", sign(good), good), ("b", "star", "text/plain", sign(good), good),
+                              (None, "star", "text/plain", sign(good), good)])
+    rows = rows.union(rows.selectExpr("'c'", "event", "'text/plain'", "signature", "body", "null").limit(1))
+    for _ in range(2):
+        W.store_deliveries(rows, "s3cret", f"{tmp_dir}/hooks")
+    stored = [sorted(str(r[0]) for r in spark.read.parquet(f"{tmp_dir}/hooks/{part}").collect()) for part in ("accepted", "rejected")]
+    assert stored == [["a"], ["None", "b", "c"]]
+
+
 @pytest.mark.parametrize("value, expected", [
     ('"2006-01-02T15:04:05Z"', dt.datetime(2006, 1, 2, 15, 4, 5)),
     ('"2006-01-02T15:04:05.000Z"', dt.datetime(2006, 1, 2, 15, 4, 5)),
