@@ -112,9 +112,12 @@ def find_seeds(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def _first_places(seeds: DataFrame) -> DataFrame:
-    """``seed``, ``first_id`` and ``first_pos`` of the seeds that several documents hold."""
+    """``seed``, ``first_id`` and ``first_pos`` of the seeds that several documents hold.
+
+    Written, so that joins with it know its size and can split a frequent seed.
+    """
     found = seeds.groupBy("seed").agg(F.min(F.struct("turn", "doc_id", "pos")).alias("first"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    return found.where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos"))
+    return written(found.where("a <> b").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.pos").alias("first_pos")), "first-places")
 
 
 def _nearest_places(places: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def _exact_repeats(docs: DataFrame, seeds: DataFrame, least_words: int) -> DataF
     with all of it; links that follow each other are one run.
     """
     _, window = _long_seed(least_words)
-    wanted = seeds.join(_first_places(seeds).select("seed"), "seed").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("pos").alias("found"))
+    wanted = seeds.join(_first_places(seeds), "seed").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("pos").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
