@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.common import written
+from forgelake.operators.joins import shuffled
 
 
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """One contraction of links ``(a, b)`` with a > b: larger neighbours, then smaller ones, move to the smallest."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    large = both.join(shuffled(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
     least = large.groupBy("a").agg(F.min("b").alias("root"))
-    small = large.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    small = large.join(shuffled(least), "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return small.union(least).distinct()
 
 

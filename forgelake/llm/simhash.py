@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from forgelake.llm.common import numbered_rows, written
 from forgelake.llm.components import connected_components
 from forgelake.llm.tokens import text_groups
+from forgelake.operators.joins import shuffled
 
 BITS = 64
 
@@ -146,7 +147,7 @@ def near_pairs(prints: DataFrame, distance: int = 3, groups: int = 2) -> DataFra
                       .select(F.lit(g).alias("g"), F.col("own").bitwiseXOR(F.col("flip")).alias("key"), F.col("fp").alias("a"), "own")
                       .where("key >= own").drop("own"))
     close = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance) & (F.col("a") != F.col("b"))
-    found = reduce(DataFrame.union, probes).join(reduce(DataFrame.union, index), ["g", "key"]).where(close)
+    found = reduce(DataFrame.union, probes).join(shuffled(reduce(DataFrame.union, index)), ["g", "key"]).where(close)
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -161,10 +162,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, doc_id
     prints = written(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     distinct = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(near_pairs(distinct, distance))
-    rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    rooted = distinct.join(shuffled(roots), F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = written(rooted.join(names, "root").select("fp", "component_id"), "fingerprint-components")
-    return prints.join(named, "fp").select(
+    named = written(rooted.join(shuffled(names), "root").select("fp", "component_id"), "fingerprint-components")
+    return prints.join(shuffled(named), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

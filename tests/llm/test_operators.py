@@ -359,3 +359,9 @@ def test_rare_languages_stay_in_the_model(spark):
 
 def test_words_keep_their_vowel_signs():
     assert language.letters("हिन्दी में ½ ² ① Été x2") == ["हिन्दी", "में", "été", "x"]
+
+
+def test_fingerprint_links_pass_no_table_through_the_driver(spark):
+    """The planner takes the flipped keys for as small as the fingerprints, and would broadcast them."""
+    prints = spark.range(200).select(F.xxhash64("id").alias("fp"))
+    assert "Broadcast" not in simhash.near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
