@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.common import numbered_rows, written
 from forgelake.llm.tokens import text_groups
+from forgelake.operators.joins import shuffled
 
 SEED_WORDS = 5
 WINDOW = 12  # of so many neighbouring word sequences, the one with the smallest hash is a seed
@@ -111,6 +112,17 @@ def find_seeds(docs: DataFrame, least_words: int) -> DataFrame:
     return docs.select("doc_id", "turn", "text").mapInArrow(find, "doc_id long, turn long, pos int, seed long, long boolean")
 
 
+def _recurring(seeds: DataFrame) -> DataFrame:
+    """The rows of ``seeds`` whose seed several documents hold.
+
+    Most seeds occur once.  Two ids each are enough to tell, so only the few
+    others are moved and stored again with their places.
+    """
+    held = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    shared = written(held.where("a <> b").select("seed"), "shared-seeds")
+    return written(seeds.join(shuffled(shared), "seed", "left_semi"), "recurring-seeds")
+
+
 def _first_places(seeds: DataFrame) -> DataFrame:
     """``seed``, ``first_id`` and ``first_pos`` of the seeds that several documents hold.
 
@@ -140,13 +152,13 @@ def _nearest_places(places: DataFrame) -> DataFrame:
 
 
 def _exact_repeats(docs: DataFrame, seeds: DataFrame, least_words: int) -> DataFrame:
-    """Runs of words that an earlier document holds unchanged; ``seeds``: the long ones.
+    """Runs of words that an earlier document holds unchanged; ``seeds``: the long ones that recur.
 
     Each sequence of ``least_words`` words is linked to the first document
     with all of it; links that follow each other are one run.
     """
     _, window = _long_seed(least_words)
-    wanted = seeds.join(_first_places(seeds), "seed").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("pos").alias("found"))
+    wanted = seeds.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("pos").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +178,7 @@ def _exact_repeats(docs: DataFrame, seeds: DataFrame, least_words: int) -> DataF
 
     sequences = written(docs.join(wanted, docs["doc_id"] == wanted["id"]).select("doc_id", "turn", "text", "found")
                         .mapInArrow(cut, "doc_id long, turn long, pos int, seed long"), "repeated-sequences")
-    linked = (sequences.join(_first_places(sequences), "seed").where("doc_id <> first_id")
+    linked = (sequences.join(shuffled(_first_places(sequences)), "seed").where("doc_id <> first_id")
               .select("doc_id", "first_id", "pos", (F.col("first_pos") - F.col("pos")).alias("shift")))
     in_turn = Window.partitionBy("doc_id", "first_id", "shift").orderBy("pos")
     runs = (linked.withColumn("run", F.col("pos") - F.dense_rank().over(in_turn)).groupBy("doc_id", "first_id", "shift", "run")
@@ -305,10 +317,10 @@ def _repeats(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """``repeated_passages`` of ``docs`` (``doc_id``, ``turn``, ``text``); a smaller ``turn``, then a smaller id, is earlier."""
     docs = docs.where("doc_id is not null and text is not null")
     found = written(find_seeds(docs, least_words), "seeds")
-    seeds = found.where("not long")
-    linked = seeds.join(_first_places(seeds), "seed")
+    seeds = _recurring(found.where("not long").drop("long"))
+    linked = seeds.join(shuffled(_first_places(seeds)), "seed")
     near = _aligned_links(docs, linked.where("doc_id <> first_id"), least_words, similarity)
-    exact = _exact_repeats(docs, found.where("long").drop("long"), least_words)
+    exact = _exact_repeats(docs, _recurring(found.where("long").drop("long")), least_words)
     held = near.select(F.col("doc_id").alias("id"), F.col("source_id").alias("source"), F.col("start").alias("a"), (F.col("start") + F.col("n_words")).alias("b"))
     inside = ((F.col("doc_id") == F.col("id")) & (F.col("source_id") == F.col("source")) & (F.col("start") >= F.col("a"))
               & (F.col("start") + F.col("n_words") <= F.col("b")))

@@ -365,3 +365,9 @@ def test_fingerprint_links_pass_no_table_through_the_driver(spark):
     """The planner takes the flipped keys for as small as the fingerprints, and would broadcast them."""
     prints = spark.range(200).select(F.xxhash64("id").alias("fp"))
     assert "Broadcast" not in simhash.near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_seeds_of_several_documents_are_kept(spark):
+    seeds = spark.createDataFrame([(1, 1, 0, 10), (1, 1, 9, 10), (2, 2, 4, 20), (3, 3, 5, 20), (3, 3, 7, 20), (3, 3, 8, 30)],
+                                  "doc_id long, turn long, pos int, seed long")
+    assert sorted(tuple(r) for r in passages._recurring(seeds).select("doc_id", "pos", "seed").collect()) == [(2, 4, 20), (3, 5, 20), (3, 7, 20)]
