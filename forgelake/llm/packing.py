@@ -9,6 +9,7 @@ of the others.
 from __future__ import annotations
 
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,24 +23,27 @@ from forgelake.llm.common import written
 from forgelake.llm.tokens import piece_encoder, text_groups
 
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
-_CLOSING_MARK = re.compile(r"(?<=[A-Za-z])([.,])(?=\s)")
+_NOT_PLAIN_LATIN = re.compile("[^\x00-\x1b\x20-\u024f]")
+_CLOSING_MARK = re.compile(r"[.,](?<=[A-Za-z].)(?=\s)")
+_CLOSING_MARKS = re.compile(r"[!-&(-/:-@\[-^`{-~](?<=[^\W\d_].)[!-&(-/:-@\[-^`{-~]*(?!\S)")
 _PLAIN_SPACES = re.compile(r"[ \t\n\r]+")
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def spaced_pieces(text: str) -> list[str]:
-    """Cut at white space, which lower-casing word tokenizers drop, and before a full stop or comma that ends a word.
+    """Cut at white space, which lower-casing word tokenizers drop, and before marks that end a word.
 
     ``str.split`` also cuts at four control characters that those tokenizers
-    keep.  Lower-casing plain texts first leaves fewer different pieces; special
-    tokens (``<|...|>``) are told apart by case.
+    keep.  Lower-casing Latin texts first leaves fewer different pieces; other
+    scripts have letters whose small form depends on their neighbours, and
+    marks that join a letter.  Special tokens (``<|...|>``) are told apart by case.
     """
-    if text.isascii() and "<|" not in text:
-        text = text.lower()
-    text = _CLOSING_MARK.sub(r" \1", text)
+    if "<|" not in text and not _NOT_PLAIN_LATIN.search(text):
+        return _CLOSING_MARKS.sub(r" \g<0>", text.lower()).split()
+    text = _CLOSING_MARK.sub(r" \g<0>", text)
     return text.split() if not _CONTROL_SEPARATORS.search(text) else _PLAIN_SPACES.split(text)
 
 

@@ -37,11 +37,24 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def plain_letters(tokenizer) -> dict[int, str]:
+    """What the merges see of each small Latin letter beyond ASCII, by code point; letters that are no single unit are left out."""
+    out = {}
+    for c in map(chr, range(0x80, 0x250)):
+        if c.isalpha() and c.islower():
+            shown = tokenizer.normalizer.normalize_str(c) if tokenizer.normalizer else c
+            units = tokenizer.pre_tokenizer.pre_tokenize_str(shown) if tokenizer.pre_tokenizer else [(shown, None)]
+            if len(units) == 1:
+                out[ord(c)] = units[0][0]
+    return out
+
+
 class PieceEncoder:
     """Maps pieces to ``value(ids)`` and keeps those seen first."""
 
     def __init__(self, path: str, value: Callable):
         self.tokenizer, self.value, self.kept = load_tokenizer(path), value, {}
+        self.letters = plain_letters(self.tokenizer)
 
     def of(self, pieces: Iterable[str]) -> dict:
         """A mapping that has every one of ``pieces``."""
@@ -62,11 +75,13 @@ class PieceEncoder:
         return {p: self.kept[p] if p in self.kept else fresh[p] for p in pieces}
 
     def _encode(self, batch: list[str]):
-        # A run of small ASCII letters passes normalisation unchanged and is one unit: the merges alone encode it.
-        merge = self.tokenizer.model.tokenize
-        whole = [p for p in batch if not (p.isascii() and p.isalpha() and p.islower())]
-        for p in set(batch).difference(whole):
-            yield p, self.value([t.id for t in merge(p)])
+        # A run of small Latin letters is one unit: the merges alone encode it.
+        merge, whole = self.tokenizer.model.tokenize, []
+        for p in batch:
+            if p.isalpha() and p.islower() and (p.isascii() or self.letters.keys() >= {ord(c) for c in p if c > "\x7f"}):
+                yield p, self.value([t.id for t in merge(p if p.isascii() else p.translate(self.letters))])
+            else:
+                whole.append(p)
         encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
         yield from zip(whole, map(self.value, (e.ids for e in encoded)), strict=True)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from forgelake.llm import decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk, web_archives
+from forgelake.llm import common, decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk, web_archives
 from forgelake.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans string, word string"
@@ -371,3 +373,32 @@ def test_only_seeds_of_several_documents_are_kept(spark):
     seeds = spark.createDataFrame([(1, 1, 0, 10), (1, 1, 9, 10), (2, 2, 4, 20), (3, 3, 5, 20), (3, 3, 7, 20), (3, 3, 8, 30)],
                                   "doc_id long, turn long, pos int, seed long")
     assert sorted(tuple(r) for r in passages._recurring(seeds).select("doc_id", "pos", "seed").collect()) == [(2, 4, 20), (3, 5, 20), (3, 7, 20)]
+
+
+def test_words_of_latin_texts_are_the_same_pieces_in_any_case_and_before_any_marks():
+    assert set(packing.spaced_pieces("Été ÉTÉ, été!! (Été). fin")) == {"été", ",", "!!", "(été", ").", "fin"}
+    # A mark that joins its letter, a final sigma and a special token stay as they are.
+    assert packing.spaced_pieces("Cafe\u0301, ΟΔΟΣ A<|endoftext|> b") == ["Cafe\u0301,", "ΟΔΟΣ", "A<|endoftext|>", "b"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_latin_letters_alone_have_the_tokens_of_the_whole_tokenizer(name):
+    path = tokenizer(name)
+    words = [a + chr(c) + b for c in range(0x80, 0x250) for a in ("", "é") for b in ("", "ñth")]
+    found = tokens.PieceEncoder(path, list).of(words)
+    assert [found[w] for w in words] == [tokens.load_tokenizer(path).encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")).split(",")
+
+    def files():
+        return {f for d in folders for f in glob.glob(f"{d}/**/blockmgr-*/*/shuffle_*", recursive=True)}
+
+    before = files()
+    rows = common.written(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+    end = time.monotonic() + 20
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not files() - before
+    assert rows.count() == 7
