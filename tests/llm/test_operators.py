@@ -393,7 +393,7 @@ def test_shuffle_files_go_once_a_table_is_written(spark):
     folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")).split(",")
 
     def files():
-        return {f for d in folders for f in glob.glob(f"{d}/**/blockmgr-*/*/shuffle_*", recursive=True)}
+        return {f for d in folders for own in ("", "spark-*/") for f in glob.glob(f"{d}/{own}blockmgr-*/*/shuffle_*")}
 
     before = files()
     rows = common.written(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
