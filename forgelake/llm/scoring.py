@@ -1,16 +1,16 @@
-"""Language-model scores from quantised n-gram counts in a Bloom filter.
-
-All words and word pairs of the training texts are counted and stay in tables.
-Workers hold the most frequent ones: words with exact counts, pairs in a Bloom
-filter with counts quantised on a log scale.  A pair enters the filter once for
-each level up to its own; probing level after level until one is missing gives
-the count back.  Whatever workers do not hold is looked up by a join.
+"""Language-model scores from quantised n-gram counts in a partitioned Bloom filter.
+
+Every word pair of the training texts enters the filter, with its count quantised
+on a log scale: once for each level up to its own, so that probing level after
+level until one is missing gives the count back.  The filter is split by a hash of
+the pair into as many parts as the texts need, and scored texts send their pairs to
+the parts as compact probes.  Words have exact counts: workers hold those of
+frequent words, the parts those of all.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.common import written
 from forgelake.llm.tokens import text_groups
+from forgelake.operators.joins import shuffled
 
 END = b""  # closes every text; no word is empty
-EXACT_WORDS = 1_000_000  # most words whose exact counts workers hold; others are joined
-FILTER_PAIRS = 2_000_000  # most pairs in the filter; others are joined
-FILTER_BITS = 32  # for each level of a pair; fewer let more unseen pairs pass as seen
+EXACT_WORDS = 1_000_000  # most words whose counts workers hold; others are looked up in the parts
+FILTER_PAIRS = 2_000_000  # about so many word pairs share a part of the filter
+WORD_BYTES = 6  # of text for each word, about; for the number of parts
+FILTER_BITS = 24  # for each level of a pair; fewer let more unseen pairs pass as seen
+PROBES = 5  # bits that a level of a pair sets, all in one 64-bit word
 BASE = 1.3  # ratio of the counts on neighbouring levels
 DISCOUNT = 0.95  # weight of pair frequencies; single words have the rest
-FLUSH_ENTRIES = 1_000_000
+FLUSH_ENTRIES = 2_000_000
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -44,221 +47,255 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """Bloom filter of quantised counts; a count of ``least`` is level 1.  ``words`` holds a power of two of bits."""
+    """Bloom filter of quantised counts; a count of ``least`` is level 1.  ``words`` holds the bits."""
 
     words: np.ndarray
     least: int
     levels: int
 
-    def positions(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        """Three bits for every key on a level."""
+    def used_levels(self) -> np.ndarray:
+        """The levels that whole counts can have; small ones skip some."""
+        return np.unique(level_of(np.ceil(self.least * BASE ** np.arange(self.levels) - 1e-6), self.least))
+
+    def bits(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every key on a level, the word that holds its bits and these bits."""
         x = keys + np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         x = (x ^ (x >> np.uint64(29))) * np.uint64(0xA0761D6478BD642F)
-        step = (x >> np.uint64(17)) | np.uint64(1)
-        for i in range(3):
-            yield ((x >> np.uint64(5)) + np.uint64(i) * step) & np.uint64(64 * len(self.words) - 1)
+        mask = np.zeros(len(keys), np.uint64)
+        for i in range(PROBES):
+            mask |= np.uint64(1) << ((x >> np.uint64(6 * i)) & np.uint64(63))
+        return ((x >> np.uint64(32)) * np.uint64(len(self.words))) >> np.uint64(32), mask
 
     def add(self, keys: np.ndarray, levels: np.ndarray) -> None:
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in self.positions(keys[levels >= level], level):
-                np.bitwise_or.at(self.words, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
+        for level in self.used_levels().tolist():
+            np.bitwise_or.at(self.words, *self.bits(keys[levels >= level], level))
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 for keys that are not in the filter."""
         found, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-        for level in range(1, self.levels + 1):
-            held = np.ones(len(left), dtype=bool)
-            for at in self.positions(keys[left], level):
-                held &= (self.words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) != 0
-            left = left[held]
+        for level in self.used_levels().tolist():
+            at, mask = self.bits(keys[left], level)
+            left = left[self.words[at] & mask == mask]
             if not len(left):
                 break
             found[left] = level
         return found
 
-    def count(self, levels: np.ndarray) -> np.ndarray:
-        """The middle of the counts on each level, on the log scale; 0 on level 0."""
-        return np.where(levels > 0, self.least * BASE ** (levels - 0.5), 0.0)
-
 
 def level_of(counts: np.ndarray, least: int) -> np.ndarray:
     return 1 + np.floor(np.log(np.maximum(counts / least, 1)) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
+def count_of(levels: np.ndarray, least: int) -> np.ndarray:
+    """The middle of the counts on each level, on the log scale; 0 on level 0."""
+    return np.where(levels > 0, least * BASE ** (levels - 0.5), 0.0)
+
+
+def exact_count(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Count of each wanted key, 0 for those not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0)
+
+
 @dataclass
 class LanguageModel:
-    """What workers need to score texts.  ``counts`` goes by the numbers in ``frequent``."""
+    """What workers hold to score texts: the counts of frequent words, by sorted key."""
 
     total: int  # training tokens
     distinct: int
-    filter: CountFilter
-    frequent: dict[bytes, int]
+    parts: int  # of the filter
+    keys: np.ndarray
     counts: np.ndarray
 
-    @property
-    def scale(self) -> float:
-        """log10 of the smoothed number of tokens."""
-        return math.log10(self.total + 0.5 * (self.distinct + 1))
 
+def word_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the different words, the end token first; every token's number among them; and the tokens of each text."""
+    tokens = [tokens_of(t) for t in texts]
+    words = [END, *set().union(*tokens).difference([END])]
+    place = dict(zip(words, range(len(words)), strict=True))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, int(sizes.sum()))
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)), at, sizes
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (binary) and ``n`` over the whole ``text`` column, end tokens included."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+def neighbours(at: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different pairs of neighbouring words (first, second), and every token's pair.  A text starts after an end token."""
+    before = np.roll(at, 1)
+    before[np.cumsum(sizes) - sizes] = 0
+    codes, pair = np.unique(before * words + at, return_inverse=True)
+    return codes // words, codes % words, pair
 
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
-        for batch in batches:
-            for _, group in text_groups(batch):
-                for text in group:
-                    held.update(tokens_of(text))
-                if len(held) > FLUSH_ENTRIES:
-                    yield flush()
-                    held.clear()
-        yield flush()
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by their part of the filter, and where each part begins and ends in it."""
+    part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column with the values between each two neighbouring ends."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
-def word_numbers(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Different words, then for every token its word's number and that of the token before, and the tokens of each text.
 
-    A text starts after an end token.
-    """
-    tokens = [tokens_of(t) for t in texts]
-    words = list({END}.union(*tokens))
-    place = dict(zip(words, range(len(words)), strict=True))
-    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    at = np.fromiter(map(place.__getitem__, chain.from_iterable(tokens)), np.int64, int(sizes.sum()))
-    before = np.roll(at, 1)
-    before[np.cumsum(sizes) - sizes] = place[END]
-    return words, at, before, sizes
+def joined(column: pa.Array, kind: str) -> np.ndarray:
+    """All values of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def rows_of(batch: pa.RecordBatch) -> Iterator[list]:
+    """The rows of a batch as Python values, one at a time: packed ones are large."""
+    for row in zip(*batch.columns, strict=True):
+        yield [value.as_py() for value in row]
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """The values that Spark's ``xxhash64`` gives."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, and the sum of ``n`` for each."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, weights=n, minlength=len(keys)).astype(np.int64)
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``first``, ``second`` (word keys) and ``n`` of all neighbouring words."""
+def _partial_counts(texts: DataFrame, parts: int) -> DataFrame:
+    """Counts of words (64-bit keys) and pairs (the lower 32 bits of theirs), packed for each part of the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            first, second, n = map(np.concatenate, zip(*held, strict=True))
-            _, index, at = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
-            total = np.bincount(at, weights=n).astype(np.int64)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(first[index].view(np.int64)), pa.array(second[index].view(np.int64)), pa.array(total)], ["first", "second", "n"])
+            words, word_n, pairs, pair_n = map(np.concatenate, zip(*held, strict=True))
+            columns = [pa.array(range(parts), pa.int32())]
+            for (keys, n), kind in ((summed(words, word_n), "<u8"), (summed(pairs, pair_n), "<u4")):
+                order, ends = by_part(keys, parts)
+                columns += [packed(keys[order].astype(kind), ends), packed(n[order].astype("<u4"), ends)]
+            return pa.RecordBatch.from_arrays(columns, ["part", "words", "word_n", "pairs", "pair_n"])
 
         for batch in batches:
             for _, group in text_groups(batch):
-                words, at, before, _ = word_numbers(group)
-                codes, n = np.unique(before * len(words) + at, return_counts=True)
-                keys = word_keys(words)
-                held.append((keys[codes // len(words)], keys[codes % len(words)], n))
-                size += len(n)
-                if size > 2 * FLUSH_ENTRIES:
+                keys, at, sizes = word_numbers(group)
+                first, second, pair = neighbours(at, sizes, len(keys))
+                held.append((keys, np.bincount(at, minlength=len(keys)), pair_keys(keys[first], keys[second]), np.bincount(pair)))
+                size += len(first)
+                if size > FLUSH_ENTRIES:
                     yield flush()
                     held, size = [], 0
         if held:
             yield flush()
 
-    return texts.select("text").mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "part int, words binary, word_n binary, pairs binary, pair_n binary")
 
 
-def _pair_filter(pairs: DataFrame) -> CountFilter:
-    """A filter of the most frequent ``pairs``, set bit by bit on the workers."""
-    steps = pairs.groupBy(F.floor(F.log("n") / math.log(BASE)).alias("step")).agg(F.count(F.lit(1)).alias("pairs"), F.max("n").alias("top")).collect()
-    least, held, top = 1, 0, max((r["top"] for r in steps), default=0)
-    for r in sorted(steps, reverse=True):
-        held += r["pairs"]
-        if held > FILTER_PAIRS:
-            least = math.floor(BASE ** (r["step"] + 1)) + 1
-            break
-    kept = pairs.where(F.col("n") >= least)
-    entries = kept.agg(F.sum(1 + F.floor(F.log(F.col("n") / least) / math.log(BASE) + 1e-9))).first()[0] or 0
-    size = 1 << max(6, math.ceil(math.log2(FILTER_BITS * entries + 1)))
+def _filter_part(counts: pa.Table) -> pa.Table:
+    """One part of the filter, with the exact counts of its words, from all partial counts."""
+    words, word_n = summed(joined(counts["words"], "<u8"), joined(counts["word_n"], "<u4"))
+    pairs, pair_n = summed(joined(counts["pairs"], "<u4"), joined(counts["pair_n"], "<u4"))
+    levels = level_of(pair_n, 1)
+    held = CountFilter(np.zeros(0, np.uint64), 1, int(levels.max(initial=0)))
+    entries = int(np.searchsorted(held.used_levels(), levels, "right").sum())
+    held.words = np.zeros(1 + FILTER_BITS * entries // 64, np.uint64)
+    held.add(pairs.astype(np.uint64), levels)
+    return pa.table({"part": counts["part"][:1], "words": [words.tobytes()], "counts": [word_n.tobytes()], "pairs": [held.words.tobytes()],
+                     "levels": pa.array([held.levels], pa.int32()), "tokens": [int(word_n.sum())], "distinct": [len(words)]})
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = CountFilter(np.zeros(size // 64, dtype=np.uint64), least, 0)
+
+def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
+    """Train on every row's ``text`` (null: empty).  Returns what workers hold and the table of the filter's parts."""
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (WORD_BYTES * FILTER_PAIRS)
+    table = written(_partial_counts(texts, parts).groupBy("part").applyInArrow(
+        _filter_part, "part int, words binary, counts binary, pairs binary, levels int, tokens long, distinct long"), "count-filter")
+    total, distinct = table.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    least = max(1, -(-total // EXACT_WORDS))  # at most EXACT_WORDS different words can occur so many times each
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second, n = (c.to_numpy() for c in batch.columns)
-            own.add(pair_keys(first.view(np.uint64), second.view(np.uint64)), level_of(n, least))
-        slots = np.flatnonzero(own.words)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(own.words[slots].view(np.int64))], ["slot", "bits"])
+            keys, counts = joined(batch.column(0), "<i8"), joined(batch.column(1), "<i8")
+            yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= least]), pa.array(counts[counts >= least])], ["key", "n"])
 
-    bits = kept.select("first", "second", "n").mapInArrow(fill, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = np.zeros(size // 64, dtype=np.uint64)
-    out[bits.column("slot").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
-    return CountFilter(out, least, int(level_of(np.array([top]), least)[0]) if top else 0)
+    held = table.select("words", "counts").mapInArrow(frequent, "key long, n long").toArrow()
+    keys, counts = held["key"].to_numpy().view(np.uint64), held["n"].to_numpy()
+    order = np.argsort(keys)
+    return LanguageModel(total, distinct, parts, keys[order], counts[order]), table
 
 
-def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame]:
-    """Train on every row's ``text`` (null: empty).  Returns the model and the tables of all word and pair counts."""
-    counts = written(word_counts(texts), "word-counts")
-    pairs = written(pair_counts(texts), "pair-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = counts.where(F.col("n") >= _least_exact(total)).orderBy(F.desc("n"), "word").toArrow()
-    words = table.column("word").to_pylist()
-    frequent = dict(zip(words, range(len(words)), strict=True))
-    return LanguageModel(total, distinct, _pair_filter(pairs), frequent, table.column("n").to_numpy()), counts, pairs
+def _numbered_texts(docs: DataFrame) -> DataFrame:
+    """Groups of texts (``texts``: the number of the first row) as word keys and numbers, with the ids of their rows."""
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_groups(batch):
+                keys, at, sizes = word_numbers(texts)
+                values = keys, at.astype(np.min_scalar_type(len(keys))), sizes
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row")[:1], pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), part.column("doc_id")),
+                     *(pa.array([v.tobytes()], pa.binary()) for v in values)], ["texts", "doc_ids", "words", "at", "sizes"])
 
-def _least_exact(total: int) -> int:
-    """Of ``total`` tokens, at most ``EXACT_WORDS`` different words can occur so many times each."""
-    return max(1, -(-total // EXACT_WORDS))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(number, f"texts long, doc_ids array<{kind}>, words binary, at binary, sizes binary")
 
 
-def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score rows (``row``, ``doc_id``, ``text``); words and pairs that workers do not hold are listed.
+class _Wanted:
+    """The counts that a group of texts needs from the parts of the filter, in the order of the parts."""
 
-    ``gain`` is what the held pairs add to the log10 probability of single words.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    def __init__(self, model: LanguageModel, words: bytes, at: bytes, sizes: bytes):
+        self.keys, self.sizes = np.frombuffer(words, np.uint64), np.frombuffer(sizes, np.int64)
+        numbers = np.frombuffer(at, np.min_scalar_type(len(self.keys))).astype(np.int64)
+        self.first, self.second, self.pair = neighbours(numbers, self.sizes, len(self.keys))
+        self.counts = exact_count(model.keys, model.counts, self.keys)
+        rare = np.flatnonzero(self.counts == 0)
+        order, self.word_ends = by_part(self.keys[rare], model.parts)
+        self.rare = rare[order]
+        self.pair_keys = pair_keys(self.keys[self.first], self.keys[self.second])
+        self.order, self.pair_ends = by_part(self.pair_keys, model.parts)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        exact = np.append(m.counts, 0)  # number -1: not held
+
+def _probes(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each group of texts and part of the filter, the rare words and the pairs to look up."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_groups(batch):
-                words, at, before, n = word_numbers(texts)
-                starts = np.cumsum(n) - n
-                keys = word_keys(words)
-                count = exact[np.fromiter((m.frequent.get(w, -1) for w in words), np.int64, len(words))]
-                known = count[at] > 0
-                base = np.where(known, np.log10(count[at] + 0.5), 0.0)
-                # Pairs of held words are looked for in the filter first.
-                both = np.flatnonzero(known & (count[before] > 0))
-                level = m.filter.level(pair_keys(keys[before[both]], keys[at[both]]))
-                both, level = both[level > 0], level[level > 0]
-                first, second = count[before[both]], count[at[both]]
-                alone = (1 - DISCOUNT) * (second + 0.5) / 10 ** m.scale
-                gain, open_pair = np.zeros(len(at)), np.ones(len(at), dtype=bool)
-                gain[both] = np.log10(1 + DISCOUNT * np.minimum(m.filter.count(level), np.minimum(first, second)) / first / alone)
-                open_pair[both] = False
-
-                def listed(chosen: np.ndarray, values: pa.Array, starts: np.ndarray = starts) -> pa.Array:
-                    ends = np.concatenate([[0], np.cumsum(np.add.reduceat(chosen, starts, dtype=np.int64))])
-                    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            for group, *values in rows_of(batch):
+                own = _Wanted(shared.value, *values)
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(range(shared.value.parts), pa.int32()), pa.array([group] * shared.value.parts, pa.int64()),
+                     packed(own.keys[own.rare], own.word_ends), packed(own.pair_keys[own.order].astype("<u4"), own.pair_ends)],
+                    ["part", "texts", "words", "pairs"])
+                yield rows.filter(pa.array(np.diff(own.word_ends) + np.diff(own.pair_ends) > 0))
+
+    return texts.select("texts", "words", "at", "sizes").mapInArrow(probe, "part int, texts long, words binary, pairs binary")
+
 
+def _looked_up(probes: DataFrame, table: DataFrame) -> DataFrame:
+    """Counts of words and levels of pairs for all probes: ``texts``, ``part``, ``counts``, ``levels``.
+
+    Each part of the filter is sorted before its probes, so a task holds one
+    part at a time and the probes stream past it.
+    """
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            for part, texts, words, pairs, counts, levels in rows_of(batch):
+                if texts is None:
+                    held, keys, exact = part, np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64)
+                    seen = CountFilter(np.frombuffer(pairs, np.uint64), 1, levels)
+                    continue
+                words, pairs = np.frombuffer(words, np.uint64), np.frombuffer(pairs, "<u4").astype(np.uint64)
+                # Nothing of the training texts may have fallen into a part.
+                counts = exact_count(keys, exact, words) if part == held else np.zeros(len(words), np.int64)
+                levels = seen.level(pairs) if part == held else np.zeros(len(pairs), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), pa.array(n), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(gain, starts)),
-                     listed(~known, pa.array(words, pa.binary()).take(pa.array(at[~known]))),
-                     *(listed(open_pair, pa.array(keys[x[open_pair]].view(np.int64))) for x in (before, at))],
-                    ["row", "doc_id", "n_tokens", "n_known", "base", "gain", "rare", "first", "second"])
+                    [pa.array([texts]), pa.array([part], pa.int32()), pa.array([counts.tobytes()]), pa.array([levels.astype(np.uint8).tobytes()])],
+                    ["texts", "part", "counts", "levels"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, gain double, rare array<binary>, first array<long>, second array<long>")
+    rows = probes.unionByName(table.drop("tokens", "distinct"), allowMissingColumns=True).select("part", "texts", "words", "pairs", "counts", "levels")
+    return (rows.repartition("part").sortWithinPartitions("part", F.col("texts").asc_nulls_first())
+            .mapInArrow(look_up, "texts long, part int, counts binary, levels binary"))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, pairs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, table: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``score`` is the log10 probability of the text when each word depends on
@@ -267,24 +304,32 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, pairs:
     also with a repeated or null id; other columns are ignored.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    parts = written(_scored(rows, model), "scored-texts")
-    # Rarer words and pairs meet their exact counts in joins.
-    seen = F.col("n").isNotNull()
-    no_id, none = F.lit(None).cast(parts.schema["doc_id"].dataType).alias("doc_id"), F.lit(0.0)
-    words = (parts.select("row", F.explode("rare").alias("word"))
-             .join(counts.where(F.col("n") < _least_exact(model.total)), "word", "left")
-             .select("row", no_id, F.lit(0).alias("n_tokens"), F.when(seen, 1).otherwise(0).alias("n_known"),
-                     F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("base"), none.alias("gain")))
-    known = counts.select(F.xxhash64("word").alias("key"), F.col("n").alias("count"))
-    alone = (1 - DISCOUNT) * (F.col("second_n") + 0.5) / 10 ** model.scale
-    gains = (pairs.join(known.toDF("first", "first_n"), "first").join(known.toDF("second", "second_n"), "second")
-             .select("first", "second", F.log10(1 + DISCOUNT * F.col("n") / F.col("first_n") / alone).alias("gain")))
-    met = (parts.select("row", F.explode(F.arrays_zip("first", "second")).alias("pair")).select("row", "pair.first", "pair.second")
-           .join(gains, ["first", "second"]).select("row", no_id, F.lit(0).alias("n_tokens"), F.lit(0).alias("n_known"), none.alias("base"), "gain"))
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "gain")]
-    base_score = F.col("base") - F.col("n_tokens") * model.scale
-    # Single words keep their whole weight only after a word that training never saw.
-    score = base_score + F.col("n_known") * math.log10(1 - DISCOUNT) + F.col("gain")
-    return (parts.drop("rare", "first", "second").union(words).union(met).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"), F.least(score, F.lit(0.0)).alias("score")))
+    texts = written(_numbered_texts(rows), "numbered-texts")
+    found = written(_looked_up(_probes(texts, model), table), "looked-up-counts")
+    found = found.groupBy("texts").agg(F.sort_array(F.collect_list(F.struct("part", "counts", "levels"))).alias("found"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        smooth = m.total + 0.5 * (m.distinct + 1)
+        for batch in batches:
+            for i, (*values, answers) in enumerate(rows_of(batch.select(range(1, batch.num_columns)))):
+                own = _Wanted(m, *values)
+                count, levels = own.counts, np.empty(len(own.order), np.int64)
+                count[own.rare] = np.frombuffer(b"".join(a["counts"] for a in answers), np.int64)
+                levels[own.order] = np.frombuffer(b"".join(a["levels"] for a in answers), np.uint8)
+                alone, before = (count + 0.5) / smooth, count[own.first]
+                pair_n = np.minimum(count_of(levels, 1), np.minimum(before, count[own.second]))
+                # Single words keep their whole weight only after a word that training never saw.
+                chance = np.where(before > 0, DISCOUNT * pair_n / np.maximum(before, 1) + (1 - DISCOUNT) * alone[own.second], alone[own.second])
+                starts, word = np.cumsum(own.sizes) - own.sizes, own.second[own.pair]
+                known, base, whole = (np.add.reduceat(v, starts) for v in (
+                    (count > 0).astype(np.int64)[word], np.log10(alone)[word], np.log10(chance)[own.pair]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[i:i + 1].flatten(), pa.array(own.sizes), pa.array(known), pa.array(np.full(len(known), m.total)),
+                     pa.array(base), pa.array(np.minimum(whole, 0.0))],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return texts.join(shuffled(found), "texts").select("doc_ids", "words", "at", "sizes", "found").mapInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

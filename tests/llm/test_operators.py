@@ -186,6 +186,14 @@ def test_count_filter_returns_every_level():
     assert held.level(keys).tolist() == levels.tolist() and held.level(np.array([99], np.uint64)).tolist() == [0]
 
 
+def test_pair_counts_are_stored_as_a_few_bytes_each(spark):
+    texts = [(i, " ".join(words(i, 3_000, 50_000))) for i in range(20)]
+    pairs = {p for _, t in texts for p in zip(t.split(), t.split()[1:], strict=False)}
+    model, table = scoring.fit(docs_of(spark, texts))
+    assert table.count() == model.parts == 1
+    assert table.select(F.octet_length("pairs")).first()[0] < 4 * len(pairs)
+
+
 def test_article_text_without_what_surrounds_it(spark):
     page = ('<head><title>T</title></head><header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice"><p>We use cookies here.</p></div>'
             '<article><h1>Head</h1><p>First <b>pa</b>ra&amp;graph.<p>Second\n one.</p></article><div id=comments><p>Nice text, thank you.</p></div>'
