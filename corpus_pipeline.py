@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.llm import decontamination, language, packing, passages, simhash
 from forgelake.llm.common import documents, written
 from forgelake.llm.jobs import tokenizer_file
+from forgelake.session import bound_batches
 from forgelake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language, such as rows of symbols."""
+    bound_batches(spark)  # for the later stages too
     return language.with_language(docs, language.fit(docs))
 
 

@@ -86,7 +86,8 @@ def fit(labelled: DataFrame, sample_rows: int = 8_000, least: int = 3, longest:
     share = sample_rows / max(sizes.count(), 1)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     # At least one row in a million stays of any language; the join only drops rows, before their texts are counted.
-    rows = rows.join(sizes, F.col("lang") == F.col("code")).where(place < F.ceil(F.lit(share * 1_000_000) / F.col("n"))).select("text", "lang")
+    # The sizes, a row for each language, go to the texts, which would all be shuffled otherwise.
+    rows = rows.join(F.broadcast(sizes), F.col("lang") == F.col("code")).where(place < F.ceil(F.lit(share * 1_000_000) / F.col("n"))).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()

@@ -10,10 +10,12 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forgelake.llm import common, decontamination, html_text, language, packing, passages, scoring, simhash, tokens, topk, web_archives
 from forgelake.llm.components import connected_components
 
@@ -410,3 +412,20 @@ def test_shuffle_files_go_once_a_table_is_written(spark):
         time.sleep(0.2)
     assert not files() - before
     assert rows.count() == 7
+
+
+def test_pipeline_hands_long_texts_to_python_in_small_batches(spark):
+    docs = docs_of(spark, [(i, "some long text " * 20_000) for i in range(60)]).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+
+    try:
+        kept = corpus_pipeline.known_language(spark, docs, "")
+        assert kept.count() == 60
+        assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 6 << 20
+    finally:
+        spark.conf.set(setting, before)
